@@ -47,6 +47,20 @@ def payload_schema(extra_fields=()) -> T.StructType:
 BROKER_COLUMNS = ["kafka_timestamp", "partition", "offset"]
 BRONZE_COLUMNS = PAYLOAD_NAMES + BROKER_COLUMNS + ["event_timestamp", "ingested_at"]
 
+
+def bronze_schema(extra_fields=()) -> T.StructType:
+    """The 19 Bronze columns, plus any declared extra payload fields at the end."""
+    return T.StructType([
+        *payload_schema().fields,
+        T.StructField("kafka_timestamp", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("event_timestamp", T.TimestampType()),
+        T.StructField("ingested_at", T.TimestampType()),
+        *[T.StructField(n, t) for n, t in extra_fields],
+    ])
+
+
 REQUIRED_FIELDS = ["event_id", "user_id", "event_type", "event_timestamp"]
 
 PAGE_VIEW = "page_view"

@@ -15,6 +15,7 @@ deployment with a transactional table format can swap in its native merge.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,10 +103,16 @@ def write_table(df: DataFrame, table_path: str) -> str:
     return target
 
 
-def validate_keys(updates: DataFrame, key: str) -> None:
+def _keys(key: str | list[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def validate_keys(updates: DataFrame, key: str | list[str]) -> None:
     """Reject an update batch with a null or repeated key (one aggregation)."""
-    stats = (updates.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.count_if(F.col(key).isNull()).alias("null_keys"),
+    keys = _keys(key)
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    stats = (updates.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.count_if(any_null).alias("null_keys"),
                   F.count_if(F.col("n") > 1).alias("repeated_keys"))
              .first())
     if stats["null_keys"] or stats["repeated_keys"]:
@@ -114,14 +121,15 @@ def validate_keys(updates: DataFrame, key: str) -> None:
             f"{stats['repeated_keys']} repeated values of {key}")
 
 
-def merge_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def merge_by_key(target: DataFrame, updates: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows of ``updates`` replace target rows with the same key; the rest are
     inserted; no target row is deleted."""
-    kept = target.join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates.select(*target.columns), allowMissingColumns=False)
+    keys = _keys(key)
+    kept = target.join(updates.select(*keys), keys, "left_anti").select(*target.columns)
+    return kept.unionByName(updates.select(*target.columns))
 
 
-def upsert_table(spark: SparkSession, table_path: str, updates: DataFrame, key: str,
+def upsert_table(spark: SparkSession, table_path: str, updates: DataFrame, key: str | list[str],
                  validate: bool = True) -> str:
     """Create the table from ``updates`` when absent, else merge them in by key.
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from shopstream.schemas import REQUIRED_FIELDS
 
-SURVIVOR_ORDER = [F.col("kafka_timestamp").desc(), F.col("partition").desc(),
-                  F.col("offset").desc()]
+
+def survivor_order():
+    """Latest broker time first, then highest partition, then highest offset."""
+    return [F.col("kafka_timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
 
 
 def has_required_fields():
@@ -35,7 +37,7 @@ def dedup_events(valid: DataFrame) -> DataFrame:
     A top-1 ``row_number`` lets Spark insert a partial group limit before the
     shuffle on ``event_id``, so repeated copies are dropped map-side.
     """
-    w = Window.partitionBy("event_id").orderBy(*SURVIVOR_ORDER)
+    w = Window.partitionBy("event_id").orderBy(*survivor_order())
     return (valid.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 

@@ -15,14 +15,12 @@ from shopstream.functions import money
 def total_revenue_trend(fct: DataFrame) -> DataFrame:
     """Daily revenue of successful orders, with the grand total on every row.
 
-    The total is one more aggregate over the (small) daily result, joined back
-    as a single row.
+    The total is a window over the daily result, which has one row per day.
     """
     daily = fct.groupBy("order_date").agg(F.sum(money("revenue")).alias("_rev"))
-    total = daily.agg(F.sum("_rev").alias("_total"))
-    return daily.crossJoin(F.broadcast(total)).select(
-        "order_date", F.col("_rev").cast("double").alias("revenue"),
-        F.col("_total").cast("double").alias("total_revenue"))
+    everything = Window.partitionBy()
+    return daily.select("order_date", F.col("_rev").cast("double").alias("revenue"),
+                        F.sum("_rev").over(everything).cast("double").alias("total_revenue"))
 
 
 def revenue_by_category(fct: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import analytics, approx, audit, cleaning, dashboard, marts, sessions
+from shopstream.operators import (analytics, approx, audit, cleaning, dashboard, marts, models,
+                                  sessions)
 from shopstream.operators.quality import DataCheckError, run_checks
 from shopstream.operators.staging import register_staging_views
 from shopstream.plans import refresh
@@ -278,6 +279,36 @@ def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_viewed_products(_layers(spark, data_dir).staging["stg_page_views"])
 
 
+# Models ----------------------------------------------------------------------------------
+
+# Orders before this day train the payment-failure model; later orders are scored.
+FAILURE_CUTOFF = _dt.date(2025, 2, 24)
+
+
+def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    model_path = new_work_dir(spark, "payment_failure_model")
+    return models.failure_model_job(layers.staging["stg_orders"], FAILURE_CUTOFF, model_path)
+
+
+def purchase_propensity_model(spark: SparkSession, data_dir: str,
+                              scored_days: int = 7) -> DataFrame:
+    """Train on all but the last ``scored_days`` view days, score those days."""
+    layers = _layers(spark, data_dir)
+    last = layers.staging["stg_page_views"].agg(F.max("view_date")).first()[0]
+    cutoff = last - _dt.timedelta(days=scored_days - 1)
+    model_path = new_work_dir(spark, "purchase_propensity_model")
+    return models.propensity_job(layers.staging, layers.fct_orders, cutoff, model_path)
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.category_demand_forecast(_layers(spark, data_dir).fct_orders)
+
+
+def crawler_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.crawler_traffic_detection(_layers(spark, data_dir).cleaned)
+
+
 # Stored-table refreshes ---------------------------------------------------------------
 
 class Lake:

@@ -135,15 +135,12 @@ def merge_metrics(target: DataFrame, batch: DataFrame, key: str = "event_id") ->
     """
     t = _row_digest(target, key).withColumnRenamed("_digest", "_old")
     b = _row_digest(batch, key).withColumnRenamed("_digest", "_new")
-    j = b.join(t, key, "left")
-    stats = j.agg(F.count_if(F.col("_old").isNull()).alias("n_inserted"),
-                  F.count_if(F.col("_old").isNotNull() & (F.col("_old") != F.col("_new")))
-                  .alias("n_updated"),
-                  F.count_if(F.col("_old") == F.col("_new")).alias("n_unchanged"))
-    before = target.agg(F.count(F.lit(1)).alias("_before"))
-    return stats.crossJoin(before).select(
-        "n_inserted", "n_updated", "n_unchanged",
-        (F.col("_before") + F.col("n_inserted")).alias("n_rows_after"))
+    j = b.join(t, key, "full_outer")
+    matched = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    return j.agg(F.count_if(F.col("_old").isNull()).alias("n_inserted"),
+                 F.count_if(matched & (F.col("_old") != F.col("_new"))).alias("n_updated"),
+                 F.count_if(matched & (F.col("_old") == F.col("_new"))).alias("n_unchanged"),
+                 F.count(F.lit(1)).alias("n_rows_after"))
 
 
 def changed_days(target: DataFrame, batch: DataFrame, key: str = "event_id") -> DataFrame:

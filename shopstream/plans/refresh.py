@@ -30,7 +30,7 @@ from shopstream.operators.silver import route_all
 from shopstream.operators.staging import register_staging_views, staging_relations
 from shopstream.schemas import AUDIT_COLUMNS, GOLD_TABLES, SILVER_TABLES
 from shopstream.sources.tables import (read_table, table_exists, upsert_table,
-                                       write_table)
+                                       validate_keys, write_table)
 
 
 def _now() -> _dt.datetime:
@@ -69,8 +69,10 @@ def silver_refresh(spark: SparkSession, bronze: DataFrame, silver_root: str,
     """
     cleaned = clean_events(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # every batch is a subset of the cleaned rows, so one check covers all three
+        validate_keys(cleaned, "event_id")
         for name, batch in route_all(cleaned, run_time or _now()).items():
-            upsert_table(spark, f"{silver_root}/{name}", batch, "event_id")
+            upsert_table(spark, f"{silver_root}/{name}", batch, "event_id", validate=False)
     finally:
         cleaned.unpersist()
     return table_counts(read_silver(spark, silver_root))

@@ -103,8 +103,9 @@ def run_silver_upsert_stream(spark: SparkSession, bronze_path: str, silver_root:
     """Clean each micro-batch, route it and upsert the three Silver tables.
 
     Within a batch one survivor per event_id is kept (latest broker time);
-    across batches a later batch replaces earlier rows.  A batch already
-    applied (a replay after a failure) is skipped.
+    across batches a row is replaced only by a copy with a broker time at least
+    as late, so the result does not depend on the order in which deliveries
+    arrive.  A batch already applied (a replay after a failure) is skipped.
     """
     ledger = BatchLedger(spark, silver_root)
 
@@ -116,7 +117,8 @@ def run_silver_upsert_stream(spark: SparkSession, bronze_path: str, silver_root:
         try:
             run_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
             for name, rows in route_all(cleaned, run_time).items():
-                upsert_table(session, f"{silver_root}/{name}", rows, "event_id")
+                upsert_table(session, f"{silver_root}/{name}", rows, "event_id",
+                             newest_by="kafka_timestamp")
         finally:
             cleaned.unpersist()
         ledger.record(batch_id)

@@ -29,13 +29,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Batch jobs run unattended, so the web UI stays off unless a caller enables it.
+BUILD_DEFAULTS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+
+
 def build_session(app_name: str = "shopstream", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the required settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_SETTINGS, **(conf or {})}.items():
+    for key, value in {**BUILD_DEFAULTS, **SESSION_SETTINGS, **(conf or {})}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 

@@ -45,7 +45,12 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.quarantine_reason(_layers(spark, data_dir).bronze_with_raw)
+    """Refused messages with their reason, written to their own table and read back."""
+    lake = Lake(spark, "quarantine")
+    rows = cleaning.quarantine_reason(_layers(spark, data_dir).bronze_with_raw)
+    path = f"{lake.root}/quarantine"
+    refresh.write_table(rows, path)
+    return refresh.read_table(spark, path)
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,16 +143,26 @@ def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_staging_views(spark, layers.silver)["stg_orders"]
 
 
+def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Build one mart in full, store it as a new table version and read it back."""
+    lake = Lake(spark, name)
+    path = f"{lake.gold}/{name}"
+    refresh.write_table(_layers(spark, data_dir).marts[name], path)
+    return refresh.read_table(spark, path)
+
+
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).fct_orders
+    return _stored_mart(spark, data_dir, "fct_orders")
 
 
 def fct_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.funnel_latest_first(_layers(spark, data_dir).marts["fct_conversion_funnel"])
+    """The stored funnel, served newest day first."""
+    return marts.funnel_latest_first(_stored_mart(spark, data_dir, "fct_conversion_funnel"))
 
 
 def dim_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.products_by_revenue(_layers(spark, data_dir).marts["dim_product_performance"])
+    """The stored product mart, served by revenue, highest first."""
+    return marts.products_by_revenue(_stored_mart(spark, data_dir, "dim_product_performance"))
 
 
 def daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,12 +386,6 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.gold_build(spark, lake.silver, lake.gold)
 
 
-def bronze_availability_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = Lake(spark)
-    lake.load_bronze(data_dir, SHOP_MESSAGES)
-    return audit.bronze_availability(spark, lake.bronze)
-
-
 def hourly_refresh(spark: SparkSession, data_dir: str, run_id: str = "hourly",
                    run_time: _dt.datetime | None = None) -> DataFrame:
     """One scheduled refresh over a fresh lake.

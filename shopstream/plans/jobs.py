@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import (analytics, approx, audit, cleaning, dashboard, marts, models,
-                                  sessions)
+from shopstream.operators import (analytics, approx, audit, cleaning, dashboard, graph, marts,
+                                  models, sessions)
 from shopstream.operators.quality import DataCheckError, run_checks
 from shopstream.operators.staging import register_staging_views
 from shopstream.plans import refresh
@@ -272,6 +272,10 @@ def product_performance_full_catalog(spark: SparkSession, data_dir: str) -> Data
         layers.staging["stg_cart_events"], layers.fct_orders)
 
 
+def product_coview_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.product_coview_components(_layers(spark, data_dir).staging["stg_page_views"])
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.user_sessions(_layers(spark, data_dir).staging)
 

@@ -63,9 +63,10 @@ def silver_refresh(spark: SparkSession, bronze: DataFrame, silver_root: str,
     """Clean and deduplicate all of Bronze, then upsert the three Silver tables.
 
     The cleaned rows are persisted once and routed three ways, so Bronze is
-    parsed, filtered and deduplicated a single time per run.  Returns the row
-    count of each Silver table after the run (computed lazily from the new
-    versions).
+    parsed, filtered and deduplicated a single time per run.  They are already
+    hash-partitioned by ``event_id`` from the deduplication, so the key check
+    aggregates them in place without another shuffle.  Returns the row count
+    of each Silver table after the run (computed lazily from the new versions).
     """
     cleaned = clean_events(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -10,8 +10,8 @@ partitioned by (user, time bucket):
 2. an event starts a session when the gap to the previous event exceeds the
    limit (a gap of exactly the limit stays in the session);
 3. session starts only increase with time, so an event's session start is the
-   running maximum of starts inside its bucket, else the maximum start of the
-   user's earlier buckets, again carried through the per-bucket summary;
+   running maximum of starts inside its bucket, else the latest start of the
+   user's earlier buckets, carried through the same summary;
 4. sessions are aggregated per (user, session start) with map-side partial
    counts, so even a session spanning days is combined in parallel.
 """
@@ -32,31 +32,36 @@ def _events(staging: dict[str, DataFrame]) -> DataFrame:
 
 
 def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 900) -> DataFrame:
-    """Add ``session_start`` to events with ``user_id`` and ``ts`` columns."""
+    """Add ``session_start`` to events with ``user_id`` and ``ts`` columns.
+
+    Three shuffles in all: events by (user, bucket), the per-bucket summary by
+    user (one row per active bucket), and the final grouping by session.
+    """
     gap = gap_seconds * 1_000_000
     e = events.withColumn("_us", F.unix_micros("ts")).withColumn(
         "_b", F.floor(F.col("_us") / (bucket_seconds * 1_000_000)))
     in_bucket = Window.partitionBy("user_id", "_b").orderBy("_us")
-    e = e.withColumn("_prev", F.lag("_us").over(in_bucket))
+    e = (e.withColumn("_prev", F.lag("_us").over(in_bucket))
+         .withColumn("_inner", F.when(F.col("_us") - F.col("_prev") > gap, F.col("_us"))))
 
     per_user = Window.partitionBy("user_id").orderBy("_b")
-    buckets = (e.groupBy("user_id", "_b").agg(F.max("_us").alias("_last"))
+    summary = (e.groupBy("user_id", "_b")
+               .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
+                    F.max("_inner").alias("_inner_last"))
                .withColumn("_prev_last", F.lag("_last").over(per_user))
-               .select("user_id", "_b", "_prev_last"))
-    e = e.join(buckets, ["user_id", "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    e = e.withColumn("_start", F.when(prev.isNull() | (F.col("_us") - prev > gap), F.col("_us")))
-
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    e = e.withColumn("_start_here", F.max("_start").over(running))
-    carried = (e.groupBy("user_id", "_b").agg(F.max("_start").alias("_bucket_start"))
-               .withColumn("_carried", F.max("_bucket_start").over(
+               .withColumn("_first_start",
+                           F.when(F.col("_prev_last").isNull()
+                                  | (F.col("_first") - F.col("_prev_last") > gap), F.col("_first")))
+               .withColumn("_carried", F.max(F.greatest("_inner_last", "_first_start")).over(
                    per_user.rowsBetween(Window.unboundedPreceding, -1)))
-               .select("user_id", "_b", "_carried"))
-    e = e.join(carried, ["user_id", "_b"])
+               .select("user_id", "_b", "_first_start", "_carried"))
+    e = e.join(summary, ["user_id", "_b"])
+    own_start = F.when(F.col("_prev").isNull(), F.col("_first_start")).otherwise(F.col("_inner"))
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    e = e.withColumn("_start_here", F.max(own_start).over(running))
     start = F.coalesce(F.col("_start_here"), F.col("_carried"))
     return (e.withColumn("session_start", F.timestamp_micros(start))
-            .drop("_us", "_b", "_prev", "_prev_last", "_start", "_start_here", "_carried"))
+            .drop("_us", "_b", "_prev", "_inner", "_first_start", "_carried", "_start_here"))
 
 
 def user_sessions(staging: dict[str, DataFrame], gap_seconds: int = 1800) -> DataFrame:

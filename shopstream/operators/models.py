@@ -153,7 +153,7 @@ def category_demand_forecast(fct: DataFrame, horizon_days: int = 7,
     last_day = sold.agg(F.max("order_date")).first()[0]
     if last_day is None:
         return sold.select("category", F.col("order_date").alias("forecast_date"),
-                           F.lit(0.0).alias("units_forecast")).limit(0)
+                           F.lit(0.0).alias("units_forecast")).where(F.lit(False))
     window_days = 7 * history_weeks
     recent = (sold.where(F.col("order_date") > F.date_sub(F.lit(last_day), window_days))
               .withColumn("dow", F.dayofweek("order_date")))

@@ -2,6 +2,7 @@
 
     python -m shopstream job fct_conversion_funnel /data/shop --output /lake/reports/funnel
     python -m shopstream refresh --bronze /lake/bronze --silver /lake/silver --gold /lake/gold
+    python -m shopstream checks --silver /lake/silver
     python -m shopstream ingest --source /landing/shop_events --bronze /lake/bronze
 """
 
@@ -37,6 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     ref.add_argument("--gold", required=True)
     ref.add_argument("--run-id", default=None)
 
+    chk = sub.add_parser("checks", help="run the data checks on stored Silver; exit 1 on failure")
+    chk.add_argument("--silver", required=True)
+
     ing = sub.add_parser("ingest", help="stream messages from a landing folder into Bronze")
     ing.add_argument("--source", required=True)
     ing.add_argument("--bronze", required=True)
@@ -59,6 +63,15 @@ def main(argv: list[str] | None = None) -> None:
         run_id = args.run_id or run_time.strftime("%Y-%m-%dT%H")
         refresh.hourly_refresh(spark, args.bronze, args.silver, args.gold, run_id,
                                run_time).show(truncate=False)
+    elif args.command == "checks":
+        from shopstream.operators.quality import DataCheckError, assert_checks_pass
+        from shopstream.plans import refresh
+        results = refresh.run_data_checks(spark, args.silver).cache()
+        results.show(truncate=False)
+        try:
+            assert_checks_pass(results)
+        except DataCheckError as err:
+            raise SystemExit(f"data checks failed: {err}") from err
     else:
         from shopstream.streaming import ingest
         if args.once:

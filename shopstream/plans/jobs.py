@@ -25,9 +25,11 @@ from shopstream.sources.messages import read_messages
 from shopstream.sources.publish import encode_silver_events
 
 
-def _layers(spark: SparkSession, data_dir: str, late: bool = False) -> Layers:
+def _layers(spark: SparkSession, data_dir: str, late: bool = False,
+            share: bool = False) -> Layers:
+    """The layers over a folder; ``share`` for reports reading several Silver tables."""
     tables = (SHOP_MESSAGES, LATE_MESSAGES) if late else (SHOP_MESSAGES,)
-    return Layers.from_folder(spark, data_dir, tables)
+    return Layers.from_folder(spark, data_dir, tables, share=share)
 
 
 # Bronze and cleaning ------------------------------------------------------------
@@ -93,7 +95,7 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.silver_row_counts(_layers(spark, data_dir).silver)
+    return audit.silver_row_counts(_layers(spark, data_dir, share=True).silver)
 
 
 def order_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,21 +111,21 @@ def order_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_attribute_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.product_attribute_variants(_layers(spark, data_dir).silver)
+    return audit.product_attribute_variants(_layers(spark, data_dir, share=True).silver)
 
 
 def unknown_product_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _layers(spark, data_dir, share=True)
     return audit.unknown_product_events(layers.silver, read_catalog(spark, data_dir))
 
 
 def catalog_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _layers(spark, data_dir, share=True)
     return audit.catalog_price_deviation(layers.silver, read_catalog(spark, data_dir))
 
 
 def event_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode_silver_events(_layers(spark, data_dir).silver)
+    return encode_silver_events(_layers(spark, data_dir, share=True).silver)
 
 
 # Staging and Gold ------------------------------------------------------------------
@@ -147,7 +149,8 @@ def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Build one mart in full, store it as a new table version and read it back."""
     lake = Lake(spark, name)
     path = f"{lake.gold}/{name}"
-    refresh.write_table(_layers(spark, data_dir).marts[name], path)
+    share = name != "fct_orders"  # the funnel and product marts read all three tables
+    refresh.write_table(_layers(spark, data_dir, share=share).marts[name], path)
     return refresh.read_table(spark, path)
 
 
@@ -196,7 +199,7 @@ def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight check results; ``quality.assert_checks_pass`` signals failure."""
-    return run_checks(_layers(spark, data_dir).staging)
+    return run_checks(_layers(spark, data_dir, share=True).staging)
 
 
 # Dashboards -------------------------------------------------------------------------
@@ -210,11 +213,11 @@ def dash_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dash_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.funnel_stages(_layers(spark, data_dir).marts["fct_conversion_funnel"])
+    return dashboard.funnel_stages(_layers(spark, data_dir, share=True).marts["fct_conversion_funnel"])
 
 
 def dash_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.product_ranking(_layers(spark, data_dir).marts["dim_product_performance"])
+    return dashboard.product_ranking(_layers(spark, data_dir, share=True).marts["dim_product_performance"])
 
 
 # Analytics ---------------------------------------------------------------------------
@@ -236,7 +239,7 @@ def revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_7day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.rolling_7day_active_users(_layers(spark, data_dir).staging)
+    return analytics.rolling_7day_active_users(_layers(spark, data_dir, share=True).staging)
 
 
 def payment_method_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,25 +251,25 @@ def repeat_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _layers(spark, data_dir, share=True)
     return analytics.user_daily_activity(layers.staging, layers.fct_orders)
 
 
 def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _layers(spark, data_dir, share=True)
     return analytics.funnel_by_category(layers.staging["stg_page_views"],
                                         layers.staging["stg_cart_events"], layers.fct_orders)
 
 
 def user_sequential_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _layers(spark, data_dir, share=True)
     return analytics.user_sequential_funnel(layers.staging["stg_page_views"],
                                             layers.staging["stg_cart_events"],
                                             layers.fct_orders)
 
 
 def product_performance_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    layers = _layers(spark, data_dir)
+    layers = _layers(spark, data_dir, share=True)
     return analytics.product_performance_full_catalog(
         read_catalog(spark, data_dir), layers.staging["stg_page_views"],
         layers.staging["stg_cart_events"], layers.fct_orders)
@@ -277,7 +280,7 @@ def product_coview_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.user_sessions(_layers(spark, data_dir).staging)
+    return sessions.user_sessions(_layers(spark, data_dir, share=True).staging)
 
 
 # Estimates ---------------------------------------------------------------------------
@@ -313,7 +316,7 @@ def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_propensity_model(spark: SparkSession, data_dir: str,
                               scored_days: int = 7) -> DataFrame:
     """Train on all but the last ``scored_days`` view days, score those days."""
-    layers = _layers(spark, data_dir)
+    layers = _layers(spark, data_dir, share=True)
     last = layers.staging["stg_page_views"].agg(F.max("view_date")).first()[0]
     cutoff = last - _dt.timedelta(days=scored_days - 1)
     model_path = new_work_dir(spark, "purchase_propensity_model")

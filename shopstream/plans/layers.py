@@ -17,7 +17,7 @@ from shopstream.operators.cleaning import clean_events
 from shopstream.operators.marts import gold_marts
 from shopstream.operators.silver import route_all
 from shopstream.operators.staging import staging_relations
-from shopstream.session import configure
+from shopstream.session import configure, shared_dir
 from shopstream.sources.messages import read_message_tables
 
 SHOP_MESSAGES = "shop_messages"
@@ -33,9 +33,10 @@ class Layers:
     """The pipeline's layers over a set of messages, derived on demand."""
 
     def __init__(self, messages: DataFrame | None = None, run_time: _dt.datetime | None = None,
-                 bronze: DataFrame | None = None):
+                 bronze: DataFrame | None = None, share: bool = False):
         self.messages = messages
         self.run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        self.share = share
         if bronze is not None:
             self.__dict__["bronze"] = bronze
 
@@ -47,10 +48,17 @@ class Layers:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str,
                     tables: tuple[str, ...] = (SHOP_MESSAGES,),
-                    run_time: _dt.datetime | None = None) -> "Layers":
+                    run_time: _dt.datetime | None = None, share: bool = False) -> "Layers":
+        """Layers over the message tables of a folder.
+
+        With ``share``, the cleaned events are materialized once (a reliable
+        checkpoint in the session's checkpoint folder) on first use, so a
+        report that reads several Silver tables parses and deduplicates the
+        messages once instead of once per table.
+        """
         configure(spark)
         paths = [table_path(data_dir, t) for t in tables]
-        return cls(read_message_tables(spark, paths), run_time)
+        return cls(read_message_tables(spark, paths), run_time, share=share)
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -62,7 +70,11 @@ class Layers:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return clean_events(self.bronze)
+        cleaned = clean_events(self.bronze)
+        if self.share:
+            shared_dir(cleaned.sparkSession)
+            cleaned = cleaned.checkpoint(eager=True)
+        return cleaned
 
     @cached_property
     def silver(self) -> dict[str, DataFrame]:

@@ -29,7 +29,7 @@ def test_plan_is_jvm_only_and_pairs_nothing(spark, sf001, name):
 
 
 def test_message_scan_reads_only_needed_columns(spark, sf001):
-    plan = jobs.fct_conversion_funnel(spark, sf001)._jdf.queryExecution().toString()
+    plan = jobs.daily_orders(spark, sf001)._jdf.queryExecution().toString()
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
     assert schemas == {"struct<value:binary,partition:int,offset:bigint,timestamp:timestamp>"}
 

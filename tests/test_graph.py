@@ -5,7 +5,6 @@ import itertools
 import random
 
 import pandas as pd
-import pytest
 
 from shopstream.operators.graph import coview_links, product_coview_components
 from shopstream.plans.layers import Layers

@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from shopstream.functions import conversion_rate, event_time, is_failed, line_total
 
 

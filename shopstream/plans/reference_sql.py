@@ -66,6 +66,11 @@ bronze AS (
 )"""
 
 
+def layers_sql(source: str = "shop_messages") -> str:
+    """The WITH clause deriving bronze, cleaned, staging and fct_orders from ``source``."""
+    return _layers(source)
+
+
 def _layers(source: str = "shop_messages") -> str:
     return "WITH " + _bronze(source) + """,
 valid AS (
@@ -485,7 +490,8 @@ APPROX_TOP_VIEWED_SQL = LAYERS + """
 SELECT product_id, count(*) AS est_views FROM stg_page_views WHERE product_id IS NOT NULL
 GROUP BY 1 ORDER BY est_views DESC, product_id LIMIT 20"""
 
-_BOTH = _layers("(SELECT * FROM shop_messages UNION ALL SELECT * FROM late_messages)")
+BOTH_TABLES = "(SELECT * FROM shop_messages UNION ALL SELECT * FROM late_messages)"
+_BOTH = _layers(BOTH_TABLES)
 
 
 def _funnel_of(layers_sql: str, name: str) -> str:

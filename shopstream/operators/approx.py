@@ -1,9 +1,10 @@
 """Estimates in bounded memory: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), whose
-size is fixed by the relative error, and quantiles use Spark's mergeable
-quantile summaries (``percentile_approx``).  Both merge map-side partial
-sketches, so a hot group costs one sketch, not its rows.
+Distinct counts use HyperLogLog sketches (Spark's DataSketches ``hll_sketch_agg``),
+whose size is fixed by ``lg_config_k``; the sketch travels as one compact binary
+buffer per group.  Quantiles use Spark's mergeable quantile summaries
+(``percentile_approx``).  Both merge map-side partial sketches, so a hot group
+costs one sketch, not its rows.
 """
 
 from __future__ import annotations
@@ -11,23 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ estimates; 1% keeps the
-# error of every group well inside 5% with a sketch of a few kilobytes.
-DISTINCT_RSD = 0.01
+# HyperLogLog size: 2^14 registers, at most 16 KB per group, about 0.8%
+# relative standard error, so every group stays well inside 5%.
+LG_CONFIG_K = 14
 # Accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_estimate(column, lg_config_k: int = LG_CONFIG_K):
+    """Estimated number of distinct non-null values, from a bounded HLL sketch."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)),
+                      F.lit(0)).cast("long")
+
+
 def approx_daily_viewers(stg_page_views: DataFrame) -> DataFrame:
     return (stg_page_views.groupBy(F.col("view_date").alias("event_date"))
-            .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long")
-                 .alias("est_viewers")))
+            .agg(distinct_estimate(F.col("user_id")).alias("est_viewers")))
 
 
 def approx_product_unique_viewers(stg_page_views: DataFrame) -> DataFrame:
     return (stg_page_views.groupBy("product_id")
-            .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long")
-                 .alias("est_viewers")))
+            .agg(distinct_estimate(F.col("user_id")).alias("est_viewers")))
 
 
 def approx_order_value_quantiles(fct: DataFrame) -> DataFrame:

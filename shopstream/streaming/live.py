@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstream.operators.approx import distinct_estimate
 from shopstream.operators.cleaning import clean_events
 from shopstream.operators.silver import route_all
 from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW, bronze_schema
@@ -156,11 +157,11 @@ def run_dedup_stream(spark: SparkSession, bronze_path: str, output_path: str,
 
 # Approximate live funnel -----------------------------------------------------------------
 
-DISTINCT_RSD = 0.01
-
-
 def approx_daily_funnel(bronze: DataFrame) -> DataFrame:
-    """Per UTC day, estimated distinct viewers, carters and buyers (HLL++ state)."""
+    """Per UTC day, estimated distinct viewers, carters and buyers.
+
+    The streaming state per day is three fixed-size HyperLogLog sketches.
+    """
     base = (F.col("event_id").isNotNull() & F.col("user_id").isNotNull()
             & F.col("event_timestamp").isNotNull())
     view = base & (F.col("event_type") == PAGE_VIEW)
@@ -170,12 +171,9 @@ def approx_daily_funnel(bronze: DataFrame) -> DataFrame:
              & F.col("total_amount").isNotNull())
     rows = bronze.where(view | cart | order)
     return (rows.groupBy(F.to_date("event_timestamp").alias("event_date"))
-            .agg(F.approx_count_distinct(F.when(view, F.col("user_id")), DISTINCT_RSD)
-                 .alias("est_viewers"),
-                 F.approx_count_distinct(F.when(cart, F.col("user_id")), DISTINCT_RSD)
-                 .alias("est_carters"),
-                 F.approx_count_distinct(F.when(order, F.col("user_id")), DISTINCT_RSD)
-                 .alias("est_buyers")))
+            .agg(distinct_estimate(F.when(view, F.col("user_id"))).alias("est_viewers"),
+                 distinct_estimate(F.when(cart, F.col("user_id"))).alias("est_carters"),
+                 distinct_estimate(F.when(order, F.col("user_id"))).alias("est_buyers")))
 
 
 def run_approx_daily_funnel(spark: SparkSession, bronze_path: str, result_path: str,

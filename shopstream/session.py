@@ -44,10 +44,7 @@ def build_session(app_name: str = "shopstream", master: str | None = None,
     return configure(builder.getOrCreate())
 
 
-def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     return jdir.get() if jdir.isDefined() else None
 
@@ -55,21 +52,24 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local-mode session without
-    that setting gets a private temporary folder, which is then registered as
-    the checkpoint directory so that ``DataFrame.checkpoint`` uses it too.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder) and registered for ``DataFrame.checkpoint`` when only the setting
+    is present.  Only a local-mode session with neither gets a private
+    temporary folder, registered as the context's checkpoint folder.
     """
-    root = _configured_checkpoint_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    in_context = _context_checkpoint_dir(spark)
+    if configured and not in_context:
+        spark.sparkContext.setCheckpointDir(configured)
+    root = configured or in_context
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="shopstream-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopstream-"))
+    return _context_checkpoint_dir(spark).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

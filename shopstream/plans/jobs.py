@@ -35,14 +35,17 @@ def _layers(spark: SparkSession, data_dir: str, late: bool = False,
 # Bronze and cleaning ------------------------------------------------------------
 
 def bronze_batch_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message decoded and parsed into the 19 Bronze columns, bad rows kept."""
     return _layers(spark, data_dir).bronze
 
 
 def cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows with all required fields, one latest-delivered copy per event id."""
     return _layers(spark, data_dir).cleaned
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many Bronze rows the required-field filter and deduplication remove."""
     return cleaning.cleaning_audit(_layers(spark, data_dir).bronze)
 
 
@@ -56,91 +59,111 @@ def malformed_message_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids delivered more than once, and whether the copies differ."""
     return audit.duplicate_delivery_report(_layers(spark, data_dir).bronze_with_raw)
 
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset gaps and repeated rows per topic partition: nothing lost or doubled."""
     configure(spark)
     return audit.partition_offset_audit(read_messages(spark, table_path(data_dir, SHOP_MESSAGES)))
 
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay between event time and broker time per broker day, with late and future rows."""
     return audit.ingest_lag_profile(_layers(spark, data_dir).bronze)
 
 
 def schema_drift_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload fields outside the declared schema, over both deliveries."""
     return audit.schema_drift_fields(_layers(spark, data_dir, late=True).messages)
 
 
 def unrouted_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned event types that reach no Silver table, such as misspelled types."""
     return audit.unrouted_event_types(_layers(spark, data_dir).cleaned)
 
 
 def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and users per UTC hour of day and event type, for capacity planning."""
     return analytics.hourly_traffic_profile(_layers(spark, data_dir).cleaned)
 
 
 # Silver ---------------------------------------------------------------------------
 
 def silver_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver page-view rows of one refresh."""
     return _layers(spark, data_dir).silver["page_views"]
 
 
 def silver_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver cart rows of one refresh, with exact line totals."""
     return _layers(spark, data_dir).silver["cart_events"]
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver order rows of one refresh, with the payment-failure flag."""
     return _layers(spark, data_dir).silver["orders"]
 
 
 def silver_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each Silver table receives in one refresh."""
     return audit.silver_row_counts(_layers(spark, data_dir, share=True).silver)
 
 
 def order_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful and failed Silver orders."""
     return audit.order_outcome_counts(_layers(spark, data_dir).silver["orders"])
 
 
 def revenue_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact revenue of non-failed orders, rounded to cents."""
     return audit.revenue_snapshot(_layers(spark, data_dir).silver["orders"])
 
 
 def order_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose amount differs from quantity times price."""
     return audit.order_total_mismatch(_layers(spark, data_dir).silver["orders"])
 
 
 def product_attribute_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids seen with several names or categories (renames, bad data)."""
     return audit.product_attribute_variants(_layers(spark, data_dir, share=True).silver)
 
 
 def unknown_product_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed events whose product is missing or unknown to the catalog."""
     layers = _layers(spark, data_dir, share=True)
     return audit.unknown_product_events(layers.silver, read_catalog(spark, data_dir))
 
 
 def catalog_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged prices that differ from catalog list prices, per product."""
     layers = _layers(spark, data_dir, share=True)
     return audit.catalog_price_deviation(layers.silver, read_catalog(spark, data_dir))
 
 
 def event_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver events encoded back into JSON messages for replay."""
     return encode_silver_events(_layers(spark, data_dir, share=True).silver)
 
 
 # Staging and Gold ------------------------------------------------------------------
 
 def stg_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged page views, registered as a view named stg_page_views."""
     layers = _layers(spark, data_dir)
     return register_staging_views(spark, layers.silver)["stg_page_views"]
 
 
 def stg_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged cart events, registered as a view named stg_cart_events."""
     layers = _layers(spark, data_dir)
     return register_staging_views(spark, layers.silver)["stg_cart_events"]
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged orders, registered as a view named stg_orders."""
     layers = _layers(spark, data_dir)
     return register_staging_views(spark, layers.silver)["stg_orders"]
 
@@ -155,6 +178,7 @@ def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored order fact: one row per order, revenue excluding failed payments."""
     return _stored_mart(spark, data_dir, "fct_orders")
 
 
@@ -169,30 +193,37 @@ def dim_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct viewing users per day."""
     return marts.daily_viewers(_layers(spark, data_dir).staging["stg_page_views"])
 
 
 def daily_carters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users adding to cart per day."""
     return marts.daily_carters(_layers(spark, data_dir).staging["stg_cart_events"])
 
 
 def daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering users, orders and revenue per day."""
     return marts.daily_orders(_layers(spark, data_dir).fct_orders)
 
 
 def product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and distinct viewers per product id, name and category."""
     return marts.product_views(_layers(spark, data_dir).staging["stg_page_views"])
 
 
 def product_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart adds and units per product id."""
     return marts.product_carts(_layers(spark, data_dir).staging["stg_cart_events"])
 
 
 def product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, revenue and mean order amount per product id."""
     return marts.product_orders(_layers(spark, data_dir).fct_orders)
 
 
 def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids found on more than one staged order."""
     from shopstream.operators.quality import check_unique
     return check_unique(_layers(spark, data_dir).staging["stg_orders"], "order_id")
 
@@ -205,63 +236,79 @@ def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboards -------------------------------------------------------------------------
 
 def dash_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with the grand total, for the revenue chart."""
     return dashboard.total_revenue_trend(_layers(spark, data_dir).fct_orders)
 
 
 def dash_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category, for the category chart."""
     return dashboard.revenue_by_category(_layers(spark, data_dir).fct_orders)
 
 
 def dash_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.funnel_stages(_layers(spark, data_dir, share=True).marts["fct_conversion_funnel"])
+    """Users at each funnel stage with drop-off, for the funnel chart."""
+    layers = _layers(spark, data_dir, share=True)
+    return dashboard.funnel_stages(layers.marts["fct_conversion_funnel"])
 
 
 def dash_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.product_ranking(_layers(spark, data_dir, share=True).marts["dim_product_performance"])
+    """Product rows ranked by revenue, for the product table."""
+    layers = _layers(spark, data_dir, share=True)
+    return dashboard.product_ranking(layers.marts["dim_product_performance"])
 
 
 # Analytics ---------------------------------------------------------------------------
 
 def category_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, failed orders and revenue per day and category."""
     return analytics.category_daily_revenue(_layers(spark, data_dir).fct_orders)
 
 
 def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units sold and revenue per product and day."""
     return analytics.product_daily_sales(_layers(spark, data_dir).fct_orders)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best-earning products of each category, ties kept."""
     return analytics.top_products_per_category(_layers(spark, data_dir).fct_orders)
 
 
 def revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue and its running total."""
     return analytics.revenue_running_total(_layers(spark, data_dir).fct_orders)
 
 
 def rolling_7day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users per day and over the trailing week."""
     return analytics.rolling_7day_active_users(_layers(spark, data_dir, share=True).staging)
 
 
 def payment_method_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, failure rate and revenue per payment method."""
     return analytics.payment_method_outcomes(_layers(spark, data_dir).fct_orders)
 
 
 def repeat_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer order history and repeat-buyer flag."""
     return analytics.repeat_customer_stats(_layers(spark, data_dir).fct_orders)
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, cart adds, orders and revenue per user and day."""
     layers = _layers(spark, data_dir, share=True)
     return analytics.user_daily_activity(layers.staging, layers.fct_orders)
 
 
 def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily conversion funnel split by category."""
     layers = _layers(spark, data_dir, share=True)
     return analytics.funnel_by_category(layers.staging["stg_page_views"],
                                         layers.staging["stg_cart_events"], layers.fct_orders)
 
 
 def user_sequential_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily funnel counting only view, then cart, then order of one product."""
     layers = _layers(spark, data_dir, share=True)
     return analytics.user_sequential_funnel(layers.staging["stg_page_views"],
                                             layers.staging["stg_cart_events"],
@@ -269,6 +316,7 @@ def user_sequential_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_performance_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity for every catalog product, zero-filled."""
     layers = _layers(spark, data_dir, share=True)
     return analytics.product_performance_full_catalog(
         read_catalog(spark, data_dir), layers.staging["stg_page_views"],
@@ -276,28 +324,34 @@ def product_performance_full_catalog(spark: SparkSession, data_dir: str) -> Data
 
 
 def product_coview_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of products linked by shared same-day viewers."""
     return graph.product_coview_components(_layers(spark, data_dir).staging["stg_page_views"])
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per user, split at gaps over 30 minutes."""
     return sessions.user_sessions(_layers(spark, data_dir, share=True).staging)
 
 
 # Estimates ---------------------------------------------------------------------------
 
 def approx_daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct viewers per day, in bounded memory."""
     return approx.approx_daily_viewers(_layers(spark, data_dir).staging["stg_page_views"])
 
 
 def approx_product_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct viewers per product, in bounded memory."""
     return approx.approx_product_unique_viewers(_layers(spark, data_dir).staging["stg_page_views"])
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 order amount per category."""
     return approx.approx_order_value_quantiles(_layers(spark, data_dir).fct_orders)
 
 
 def approx_top_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most viewed products with their view counts."""
     return approx.approx_top_viewed_products(_layers(spark, data_dir).staging["stg_page_views"])
 
 
@@ -308,6 +362,7 @@ FAILURE_CUTOFF = _dt.date(2025, 2, 24)
 
 
 def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure probability for orders from the cutoff on, by a model trained on earlier ones."""
     layers = _layers(spark, data_dir)
     model_path = new_work_dir(spark, "payment_failure_model")
     return models.failure_model_job(layers.staging["stg_orders"], FAILURE_CUTOFF, model_path)
@@ -324,10 +379,12 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str,
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per category forecast for the next seven days."""
     return models.category_demand_forecast(_layers(spark, data_dir).fct_orders)
 
 
 def crawler_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user activity profile with a crawler flag, so funnels can drop bots."""
     return models.crawler_traffic_detection(_layers(spark, data_dir).cleaned)
 
 
@@ -354,12 +411,14 @@ class Lake:
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full Silver refresh over a fresh Bronze; returns the table sizes."""
     lake = Lake(spark)
     lake.load_bronze(data_dir, SHOP_MESSAGES)
     return lake.refresh_silver()
 
 
 def silver_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver orders after a second delivery is upserted by event id."""
     lake = Lake(spark)
     lake.load_bronze(data_dir, SHOP_MESSAGES)
     lake.refresh_silver()
@@ -387,6 +446,7 @@ def silver_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver refresh, then all three marts rebuilt and stored; returns their sizes."""
     lake = Lake(spark)
     lake.load_bronze(data_dir, SHOP_MESSAGES)
     lake.refresh_silver()
@@ -424,6 +484,7 @@ def _funnel_before_after(spark: SparkSession, data_dir: str):
 
 
 def late_event_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel days a late backlog changes once Silver and Gold are refreshed."""
     before, after = _funnel_before_after(spark, data_dir)
     return restated_days(before, after)
 

@@ -388,6 +388,17 @@ def crawler_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.crawler_traffic_detection(_layers(spark, data_dir).cleaned)
 
 
+def shopper_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily conversion funnel with detected crawler users left out."""
+    layers = _layers(spark, data_dir, share=True)
+    crawlers = (models.crawler_traffic_detection(layers.cleaned)
+                .where(F.col("is_crawler")).select("user_id"))
+    shoppers = {name: models.exclude_users(df, crawlers) for name, df in layers.staging.items()}
+    return marts.funnel_latest_first(marts.conversion_funnel(
+        shoppers["stg_page_views"], shoppers["stg_cart_events"],
+        marts.fct_orders(shoppers["stg_orders"])))
+
+
 # Stored-table refreshes ---------------------------------------------------------------
 
 class Lake:

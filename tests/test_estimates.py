@@ -110,3 +110,16 @@ def test_crawler_is_flagged_and_shoppers_are_not(spark, layers):
     assert bool(top["is_crawler"])
     assert (flagged[flagged["is_crawler"]]["n_orders"] == 0).all()
     assert flagged["is_crawler"].sum() <= 3
+
+
+def test_shopper_funnel_drops_only_crawler_users(spark, sf001):
+    from shopstream.operators.marts import conversion_funnel, fct_orders
+    layers = Layers.from_folder(spark, sf001)
+    crawlers = [r["user_id"] for r in models.crawler_traffic_detection(layers.cleaned)
+                .where("is_crawler").collect()]
+    assert crawlers
+    keep = {k: v.where(~F.col("user_id").isin(crawlers)) for k, v in layers.staging.items()}
+    expected = conversion_funnel(keep["stg_page_views"], keep["stg_cart_events"],
+                                 fct_orders(keep["stg_orders"]))
+    got = jobs.shopper_conversion_funnel(spark, sf001)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())

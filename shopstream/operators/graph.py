@@ -37,7 +37,7 @@ def _memberships(stg_page_views: DataFrame) -> DataFrame:
 
 
 def coview_links(stg_page_views: DataFrame, min_users: int = 3,
-                 max_group: int = 100) -> DataFrame:
+                 max_group: int = 64) -> DataFrame:
     """Links (a, b), a < b, between products co-viewed by enough users.
 
     Every returned link is a true link, and together they connect exactly the
@@ -114,7 +114,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def product_coview_components(stg_page_views: DataFrame, min_users: int = 3,
-                              max_group: int = 100) -> DataFrame:
+                              max_group: int = 64) -> DataFrame:
     """One row per linked product: its component (least product id) and size."""
     comps = connected_components(coview_links(stg_page_views, min_users, max_group))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))

@@ -73,8 +73,9 @@ def test_chain_needs_many_hops(spark):
     assert got == {f"P{i:02d}": ("P00", 30) for i in range(30)}
 
 
-def test_matches_brute_force_on_the_data(spark, sf001):
-    views = Layers.from_folder(spark, sf001).staging["stg_page_views"]
+def test_matches_brute_force_on_the_data(spark, data_root):
+    # at this scale the crawler's day-sets exceed the light bound
+    views = Layers.from_folder(spark, f"{data_root}/sf0.1").staging["stg_page_views"]
     pdf = views.select("user_id", "view_date", "product_id").toPandas()
     _, want = brute_force(pdf, 3)
     got = {r["product_id"]: (r["component_id"], r["component_size"])

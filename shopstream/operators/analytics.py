@@ -34,8 +34,10 @@ def product_daily_sales(fct: DataFrame) -> DataFrame:
 def top_products_per_category(fct: DataFrame, top_n: int = 3) -> DataFrame:
     """Products ranked by revenue within their category; ties share a rank.
 
-    The window is partitioned by category over per-product sums, so each task
-    ranks at most one category's products, never its orders.
+    The window is partitioned by category over per-product sums, never over
+    orders, and Spark's partial rank limit keeps only each map partition's top
+    ``top_n`` (ties included) per category before the shuffle, so a category
+    holding a large share of the products still sends only a few rows.
     """
     per_product = (fct.groupBy("category", "product_id")
                    .agg(F.sum(money("revenue")).alias("_rev")))

@@ -39,7 +39,8 @@ class KeyViolationError(ValueError):
 # Hadoop FileSystem access, so the same code works on HDFS, object stores and
 # local disks ---------------------------------------------------------------
 
-def _path(spark: SparkSession, path: str):
+def filesystem_path(spark: SparkSession, path: str):
+    """The Hadoop FileSystem and Path for ``path`` (any supported scheme)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,13 +48,13 @@ def _path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _path(spark, path)
+    fs, p = filesystem_path(spark, path)
     return bool(fs.exists(p))
 
 
 def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries of a folder; empty if it is missing."""
-    fs, p = _path(spark, path)
+    fs, p = filesystem_path(spark, path)
     if not fs.exists(p):
         return []
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]

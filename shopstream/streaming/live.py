@@ -20,7 +20,7 @@ from shopstream.operators.cleaning import clean_events
 from shopstream.operators.silver import route_all
 from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW, bronze_schema
 from shopstream.session import configure
-from shopstream.sources.tables import _path, path_exists, upsert_table
+from shopstream.sources.tables import filesystem_path, path_exists, upsert_table
 
 
 def bronze_as_stream(spark: SparkSession, bronze_path: str,
@@ -58,7 +58,7 @@ class BatchLedger:
         return path_exists(self.spark, self._marker(batch_id))
 
     def record(self, batch_id: int) -> None:
-        fs, p = _path(self.spark, self._marker(batch_id))
+        fs, p = filesystem_path(self.spark, self._marker(batch_id))
         fs.create(p, False).close()
 
 

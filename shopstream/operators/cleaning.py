@@ -20,6 +20,7 @@ def survivor_order():
 
 
 def has_required_fields():
+    """True when event id, user id, event type and parsed event time are all present."""
     cond = F.lit(True)
     for name in REQUIRED_FIELDS:
         cond = cond & F.col(name).isNotNull()

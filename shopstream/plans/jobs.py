@@ -66,7 +66,8 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset gaps and repeated rows per topic partition: nothing lost or doubled."""
     configure(spark)
-    return audit.partition_offset_audit(read_messages(spark, table_path(data_dir, SHOP_MESSAGES)))
+    messages = read_messages(spark, table_path(data_dir, SHOP_MESSAGES), spread=False)
+    return audit.partition_offset_audit(messages)
 
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,17 +15,18 @@ from shopstream.schemas import ENVELOPE
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """All messages stored at ``path`` (a Parquet file, folder or glob).
 
     JSON parsing is the costliest per-row step, so a scan that yields fewer
     splits than the cluster has cores (a small file written as one row group)
     is spread round-robin before parsing.  Large inputs already arrive in many
-    splits and are left as they are.
+    splits and are left as they are.  Jobs that never parse pass
+    ``spread=False``.
     """
     df = spark.read.parquet(path).select(*ENVELOPE_COLUMNS)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if spread and df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
     return df
 

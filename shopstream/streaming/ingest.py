@@ -55,10 +55,15 @@ def start_bronze_ingest(spark: SparkSession, source: str | DataFrame, bronze_pat
 
 
 def run_bronze_ingest(spark: SparkSession, source: str, bronze_path: str,
-                      checkpoint: str | None = None, extra_fields=()) -> None:
-    """Process all available input once and wait for it (scheduled or test runs)."""
+                      checkpoint: str | None = None, extra_fields=(),
+                      max_files_per_trigger: int | None = None) -> None:
+    """Process all available input and wait for it (scheduled or test runs).
+
+    ``max_files_per_trigger`` splits a large backlog into bounded micro-batches.
+    """
     query = start_bronze_ingest(spark, source, bronze_path, checkpoint, extra_fields,
-                                available_now=True)
+                                available_now=True,
+                                max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     if query.exception():
         raise query.exception()

@@ -2,7 +2,8 @@
 
 Each job reads the Bronze folder as a file stream (the file sink's log makes
 only committed files visible) and keeps a result table current through
-``foreachBatch``.  Result tables are versioned (``sources.tables``), so every
+``foreachBatch``.  ``max_files_per_trigger`` splits a large backlog into
+bounded micro-batches, also when a run processes everything available.  Result tables are versioned (``sources.tables``), so every
 micro-batch publishes all-or-nothing.  Batches already applied are recorded
 next to the result, so a batch replayed after a failure changes nothing.
 """
@@ -75,7 +76,8 @@ def hourly_event_counts(bronze: DataFrame) -> DataFrame:
 
 def run_hourly_event_counts(spark: SparkSession, bronze_path: str, result_path: str,
                             checkpoint: str, available_now: bool = True,
-                            processing_time: str = "1 minute") -> StreamingQuery:
+                            processing_time: str = "1 minute",
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep a table of hourly counts current; late rows update their hour.
 
     Update mode emits only the hours a batch changed, with their new totals,
@@ -90,7 +92,8 @@ def run_hourly_event_counts(spark: SparkSession, bronze_path: str, result_path:
         upsert_table(batch.sparkSession, result_path, batch, ["window_start", "event_type"])
         ledger.record(batch_id)
 
-    writer = (hourly_event_counts(bronze_as_stream(spark, bronze_path)).writeStream
+    stream = bronze_as_stream(spark, bronze_path, max_files_per_trigger)
+    writer = (hourly_event_counts(stream).writeStream
               .outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(apply))
     return _run(writer, available_now, processing_time)
@@ -100,7 +103,8 @@ def run_hourly_event_counts(spark: SparkSession, bronze_path: str, result_path:
 
 def run_silver_upsert_stream(spark: SparkSession, bronze_path: str, silver_root: str,
                              checkpoint: str, available_now: bool = True,
-                             processing_time: str = "1 minute") -> StreamingQuery:
+                             processing_time: str = "1 minute",
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean each micro-batch, route it and upsert the three Silver tables.
 
     Within a batch one survivor per event_id is kept (latest broker time);
@@ -124,7 +128,7 @@ def run_silver_upsert_stream(spark: SparkSession, bronze_path: str, silver_root:
             cleaned.unpersist()
         ledger.record(batch_id)
 
-    writer = (bronze_as_stream(spark, bronze_path).writeStream
+    writer = (bronze_as_stream(spark, bronze_path, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(apply))
     return _run(writer, available_now, processing_time)
 
@@ -148,8 +152,10 @@ def dedup_within_watermark(bronze: DataFrame, delay: str = "1 day") -> DataFrame
 
 def run_dedup_stream(spark: SparkSession, bronze_path: str, output_path: str,
                      checkpoint: str, delay: str = "1 day", available_now: bool = True,
-                     processing_time: str = "1 minute") -> StreamingQuery:
-    writer = (dedup_within_watermark(bronze_as_stream(spark, bronze_path), delay).writeStream
+                     processing_time: str = "1 minute",
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    stream = bronze_as_stream(spark, bronze_path, max_files_per_trigger)
+    writer = (dedup_within_watermark(stream, delay).writeStream
               .format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
               .option("path", output_path))
     return _run(writer, available_now, processing_time)
@@ -178,7 +184,8 @@ def approx_daily_funnel(bronze: DataFrame) -> DataFrame:
 
 def run_approx_daily_funnel(spark: SparkSession, bronze_path: str, result_path: str,
                             checkpoint: str, available_now: bool = True,
-                            processing_time: str = "1 minute") -> StreamingQuery:
+                            processing_time: str = "1 minute",
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     ledger = BatchLedger(spark, result_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -187,7 +194,8 @@ def run_approx_daily_funnel(spark: SparkSession, bronze_path: str, result_path:
         upsert_table(batch.sparkSession, result_path, batch, "event_date")
         ledger.record(batch_id)
 
-    writer = (approx_daily_funnel(bronze_as_stream(spark, bronze_path)).writeStream
+    stream = bronze_as_stream(spark, bronze_path, max_files_per_trigger)
+    writer = (approx_daily_funnel(stream).writeStream
               .outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(apply))
     return _run(writer, available_now, processing_time)

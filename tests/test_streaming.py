@@ -85,3 +85,15 @@ def test_dedup_within_watermark_drops_redelivery(spark, workdir):
     live.run_dedup_stream(spark, bronze, out, f"{workdir}/ck")
     ids = [r["event_id"] for r in spark.read.parquet(out).collect()]
     assert sorted(ids) == sorted(set(ids)) and len(ids) == 12
+
+
+def test_backlog_in_bounded_batches_equals_one_batch(spark, workdir):
+    landing, bronze, counts = f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/counts"
+    for i in range(0, 19, 5):
+        _land(spark, landing, GOLDEN[i:i + 5], i, f"part{i:02d}")
+    ingest.run_bronze_ingest(spark, f"{landing}/*", bronze, max_files_per_trigger=1)
+    assert _rows(ingest.read_bronze(spark, bronze)) == _rows(parse_messages(messages_df(spark, GOLDEN)))
+    live.run_hourly_event_counts(spark, bronze, counts, f"{workdir}/ck", max_files_per_trigger=1)
+    total = read_table(spark, counts).agg(F.sum("n_events")).first()[0]
+    assert total == ingest.read_bronze(spark, bronze).where(
+        "event_type IS NOT NULL AND event_timestamp IS NOT NULL").count()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import (analytics, approx, audit, cleaning, dashboard, graph, marts,
                                   models, sessions)
-from shopstream.operators.quality import DataCheckError, run_checks
+from shopstream.operators.quality import DataCheckError, check_suite
 from shopstream.operators.staging import register_staging_views
 from shopstream.plans import refresh
 from shopstream.plans.layers import (LATE_MESSAGES, SHOP_MESSAGES, Layers, read_catalog,
@@ -230,8 +230,9 @@ def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight check results; ``quality.assert_checks_pass`` signals failure."""
-    return run_checks(_layers(spark, data_dir, share=True).staging)
+    """The eight check results, every check reported; failures also raise a
+    ``DataCheckWarning`` so the caller is told without losing the report."""
+    return check_suite(spark, _layers(spark, data_dir, share=True).staging, on_failure="warn")
 
 
 # Dashboards -------------------------------------------------------------------------

@@ -6,7 +6,7 @@ import pytest
 
 from shopstream.operators import audit, cleaning, dashboard, quality
 from shopstream.plans.layers import Layers
-from tests.messages import GOLDEN, messages_df
+from tests.messages import GOLDEN, event, messages_df
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
@@ -78,7 +78,6 @@ def test_all_checks_pass(layers):
 
 
 def test_repeated_order_id_fails_the_unique_check(spark):
-    from tests.messages import event
     extra = event("order_placed", "e16", "u2", "2024-01-01T15:00:00", "A", 1, 19.99, "o1", 19.99,
                   "success")
     layers = Layers(messages_df(spark, GOLDEN + [extra]))
@@ -94,3 +93,14 @@ def test_quarantine_reasons(layers):
                for r in cleaning.quarantine_reason(layers.bronze_with_raw).collect()}
     assert reasons == {11: "missing_required", 12: "missing_required", 13: "bad_event_time",
                        14: "unparseable_payload", 18: "missing_required"}
+
+
+def test_check_suite_reports_then_signals(spark):
+    extra = event("order_placed", "e16", "u2", "2024-01-01T15:00:00", "A", 1, 19.99, "o1", 19.99,
+                  "success")
+    layers = Layers(messages_df(spark, GOLDEN + [extra]))
+    with pytest.warns(quality.DataCheckWarning):
+        report = quality.check_suite(spark, layers.staging, on_failure="warn")
+    assert report.count() == 8
+    with pytest.raises(quality.DataCheckError):
+        quality.check_suite(spark, layers.staging)

@@ -527,9 +527,11 @@ def incremental_gold_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     before = refresh.read_silver(spark, lake.silver)
     lake.load_bronze(data_dir, LATE_MESSAGES)
     batches = Layers.from_bronze(spark.read.parquet(lake.bronze)).silver
+    new_ids = (Layers.from_folder(spark, data_dir, (LATE_MESSAGES,)).bronze
+               .where(F.col("event_id").isNotNull()).select("event_id"))
     days = None
     for name in before:
-        d = refresh.changed_days(before[name], batches[name])
+        d = refresh.changed_days(before[name], batches[name], candidates=new_ids)
         days = d if days is None else days.unionByName(d)
     touched_path = f"{lake.root}/touched_days"
     days.distinct().write.parquet(touched_path)

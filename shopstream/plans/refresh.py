@@ -146,8 +146,18 @@ def merge_metrics(target: DataFrame, batch: DataFrame, key: str = "event_id") ->
                  F.count(F.lit(1)).alias("n_rows_after"))
 
 
-def changed_days(target: DataFrame, batch: DataFrame, key: str = "event_id") -> DataFrame:
-    """UTC days holding a row that the upsert inserts or changes, before or after."""
+def changed_days(target: DataFrame, batch: DataFrame, key: str = "event_id",
+                 candidates: DataFrame | None = None) -> DataFrame:
+    """UTC days holding a row that the upsert inserts or changes, before or after.
+
+    ``candidates`` (keys of the newly delivered rows) limits the comparison:
+    only a key with a new delivery can be inserted or changed, so both sides
+    are semi-joined to those keys first and the rest of history is not compared.
+    """
+    if candidates is not None:
+        keys = candidates.select(key).distinct()
+        target = target.join(keys, key, "left_semi")
+        batch = batch.join(keys, key, "left_semi")
     t = _row_digest(target, key, F.to_date("event_timestamp").alias("_day_old"))
     b = _row_digest(batch, key, F.to_date("event_timestamp").alias("_day_new"))
     j = b.join(t.withColumnRenamed("_digest", "_old"), key, "left")

@@ -25,3 +25,11 @@ def test_refresh_then_checks(spark, workdir):
     refresh.silver_refresh(spark, spark.read.parquet(bronze), silver)
     with pytest.raises(SystemExit):
         main(["checks", "--silver", silver])
+
+
+def test_ingest_once_appends_landed_messages(spark, workdir):
+    landing, bronze = f"{workdir}/landing", f"{workdir}/bronze"
+    messages_df(spark, GOLDEN).coalesce(1).write.parquet(f"{landing}/part1")
+    main(["ingest", "--source", f"{landing}/*", "--bronze", bronze, "--once"])
+    main(["ingest", "--source", f"{landing}/*", "--bronze", bronze, "--once"])
+    assert spark.read.parquet(bronze).count() == len(GOLDEN)

@@ -139,17 +139,21 @@ def propensity_job(staging: dict[str, DataFrame], fct: DataFrame, cutoff: _dt.da
 # Category demand forecast ---------------------------------------------------------
 
 def category_demand_forecast(fct: DataFrame, horizon_days: int = 7,
-                             history_weeks: int = 4) -> DataFrame:
+                             history_weeks: int = 4,
+                             as_of: _dt.date | None = None) -> DataFrame:
     """Units sold per category for each of the next ``horizon_days`` days.
 
     Seasonal mean: the forecast for a day is the average of the units sold on
-    the same weekday over the last ``history_weeks`` weeks before the last
-    order day (days without sales count as zero).  Built from a per-(category,
-    weekday) aggregate joined to the forecast dates on the weekday.
+    the same weekday over the last ``history_weeks`` weeks up to the last
+    order day, or up to ``as_of`` for a backtest (days without sales count as
+    zero).  Built from a per-(category, weekday) aggregate joined to the
+    forecast dates on the weekday.
     """
     sold = (fct.where(~F.col("is_failed") & F.col("quantity").isNotNull())
             .groupBy("category", "order_date")
             .agg(F.sum(F.col("quantity").cast("long")).alias("units")))
+    if as_of is not None:
+        sold = sold.where(F.col("order_date") <= F.lit(as_of))
     last_day = sold.agg(F.max("order_date")).first()[0]
     if last_day is None:
         return sold.select("category", F.col("order_date").alias("forecast_date"),

@@ -123,3 +123,17 @@ def test_shopper_funnel_drops_only_crawler_users(spark, sf001):
                                  fct_orders(keep["stg_orders"]))
     got = jobs.shopper_conversion_funnel(spark, sf001)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_demand_forecast_beats_zero_on_the_held_out_week(spark, data_root):
+    import datetime as dt
+    fct = Layers.from_folder(spark, f"{data_root}/sf0.1").fct_orders
+    sold = (fct.where(~F.col("is_failed") & F.col("quantity").isNotNull())
+            .groupBy("category", "order_date").agg(F.sum("quantity").alias("units")).toPandas())
+    last = sold["order_date"].max()
+    as_of = last - dt.timedelta(days=7)
+    fc = models.category_demand_forecast(fct, as_of=as_of).toPandas()
+    actual = sold[sold["order_date"] > as_of].rename(columns={"order_date": "forecast_date"})
+    merged = fc.merge(actual, on=["category", "forecast_date"], how="left").fillna({"units": 0})
+    error = (merged["units_forecast"] - merged["units"]).abs().mean()
+    assert error < merged["units"].abs().mean()

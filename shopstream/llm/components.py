@@ -1,0 +1,38 @@
+"""Connected components of a distributed edge list."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopstream.llm.storage import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b); component is the least node reachable.
+
+    Nodes may be of any orderable type.  A round gives each node the least label
+    among its own and its neighbours', then follows that label to its own label,
+    so the number of rounds grows with the logarithm of the longest path.  Both
+    joins read stored tables: a hub's rows meet in a join whose skewed partitions
+    Spark can split, never in a window or a collected list.  Edges with a null end
+    and loops are ignored; an empty edge list gives an empty result.
+    """
+    edges = edges.where(F.col("a") != F.col("b")).select("a", "b")
+    turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = stored(edges.unionByName(turned).distinct(), "component-edges")
+    labels = stored(both.groupBy(F.col("a").alias("node"))
+                    .agg(F.least(F.min("b"), F.col("a")).alias("label")), "component-labels")
+    while True:
+        near = both.join(labels, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "label")
+        least = stored(labels.withColumn("old", F.col("label"))
+                       .unionByName(near, allowMissingColumns=True)
+                       .groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old")),
+                       "component-least")
+        further = least.select(F.col("node").alias("at"), F.col("label").alias("next"))
+        labels = stored(least.join(further, F.col("label") == F.col("at"))
+                        .select("node", "old", F.least("label", "next").alias("label")),
+                        "component-labels")
+        if labels.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        labels = labels.select("node", "label")

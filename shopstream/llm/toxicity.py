@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.words import BYTE_VALUES, FlatWords, as_bytes, pieces, run_hashes
 
-SAMPLE_PER_CLASS = 1500
+SAMPLE_TOXIC = 1500
+SAMPLE_CLEAN = 3000
 SAMPLE_CHARACTERS = 20_000  # longer texts are left out of the sample
-PREFIX_BYTES = (None, 6, 5, 4)
+PREFIX_BYTES = (None, 7, 6, 5, 4)
 SLOT_BITS = 18
 CHAIN_WORDS = 256  # longer texts are several chains
-STEPS = 40
+STEPS = 30
+MIN_RATIO = 2.0  # toxic to clean texts with a feature
+CHANCE = 0.01  # of one feature looking toxic by accident
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -132,15 +135,18 @@ def _unlike(words: FlatWords, hashes: np.ndarray) -> np.ndarray:
 
 
 def _token_labels(words: FlatWords, slots: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Tokens of toxic texts with a feature that many toxic and hardly any clean texts have."""
-    marked = np.zeros(len(words), bool)
-    enough = max(3, 0.01 * toxic.sum())
+    """Tokens of toxic texts with a feature that far more toxic than clean texts have, beyond chance."""
+    marked, share = np.zeros(len(words), bool), toxic.mean()
+    features = sum(len(np.unique(own)) for own in slots)
     for own in slots:
-        pairs = np.unique(own * len(toxic) + words.text)
-        slot, text = pairs // len(toxic), pairs % len(toxic)
-        bad = np.bincount(slot, toxic[text], 1 << SLOT_BITS)
-        good = np.bincount(slot, ~toxic[text], 1 << SLOT_BITS)
-        marked |= ((bad >= enough) & (good <= 0.02 * bad))[own]
+        pairs, times = np.unique(own * len(toxic) + words.text, return_counts=True)
+        for least in (1, 2):  # a beginning that clean texts have by accident seldom comes twice there
+            slot, text = np.divmod(pairs[times >= least], len(toxic))
+            bad = np.bincount(slot, toxic[text], 1 << SLOT_BITS)
+            good = np.bincount(slot, ~toxic[text], 1 << SLOT_BITS)
+            both = np.maximum(bad + good, 1)
+            surprise = bad * np.log(np.maximum(bad, 1) / both / share) + good * np.log(np.maximum(good, 1) / both / (1 - share))
+            marked |= ((bad > MIN_RATIO * good) & (surprise > np.log(features / CHANCE)))[own]
     return marked & toxic[words.text]
 
 
@@ -187,15 +193,15 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit a model on up to ``per_class`` toxic and as many clean rows of ``labels`` (id, label)."""
+          label_column: str = "toxic", clean: int = SAMPLE_CLEAN, toxic: int = SAMPLE_TOXIC) -> ToxicityModel:
+    """Fit a model on up to ``toxic`` toxic and ``clean`` clean rows of ``labels`` (id, label)."""
     label = F.col(label_column)
     picked = [labels.where((label == value) & F.col(id_column).isNotNull()).select(id_column, label.cast("int").alias("label"))
-              .orderBy(F.xxhash64(id_column), id_column).limit(per_class) for value in (0, 1)]
-    sample = F.broadcast(picked[0].unionByName(picked[1]))  # at most 2 * per_class rows
+              .orderBy(F.xxhash64(id_column), id_column).limit(most) for value, most in ((0, clean), (1, toxic))]
+    sample = F.broadcast(picked[0].unionByName(picked[1]))  # at most clean + toxic rows
     text = F.col(text_column)
     rows = (docs.where(F.length(text) <= SAMPLE_CHARACTERS).select(id_column, text.cast("binary").alias("text"))
-            .join(sample, id_column).orderBy(id_column).limit(2 * per_class).select("text", "label").collect())
+            .join(sample, id_column).orderBy(id_column).limit(clean + toxic).select("text", "label").collect())
     return fit([bytes(r["text"]) for r in rows], np.array([r["label"] == 1 for r in rows], bool))
 
 

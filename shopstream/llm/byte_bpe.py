@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # A character for each byte.  None of them is a blank or has a meaning to sentencepiece.
 BYTE_CHARACTERS = "".join(chr(0x4E00 + b) for b in range(256))
 REMEMBERED = 1 << 18
+DECODED_IDS = 1 << 18
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
@@ -59,41 +60,37 @@ def serialise_model(tokens: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
-class Tokenizer:
-    """Encodes and decodes texts by one serialised model."""
+class Encoder:
+    """Encodes texts by a serialised model, remembering matches it has seen."""
 
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        back = {ord(c): b for b, c in enumerate(BYTE_CHARACTERS)}
-        pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size() - 1)]
-        self.tokens = [p.translate(back).encode("latin-1") for p in pieces]
-        # a match that is a token itself has that one id, whatever merges lead to it
-        self.whole = {token: (i,) for i, token in enumerate(self.tokens)}
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, text: str) -> np.ndarray:
+        self.known: dict[str, bytes] = {}  # ids as the bytes of 32-bit numbers
+        ids = range(self.processor.get_piece_size() - 1)
+        self.whole = {self.processor.id_to_piece(i): array("i", [i]).tobytes() for i in ids}
+
+    def encode(self, text: str) -> bytes:
         words = self.split(text)
-        known = self.known
-        new = [w for w in set(words) if w not in known]
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = set(words)
         if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            as_tokens = [w.encode() for w in new]
-            known.update((w, self.whole[t]) for w, t in zip(new, as_tokens) if t in self.whole)
-            rest = [(w, t) for w, t in zip(new, as_tokens) if t not in self.whole]
-            ids = self.processor.encode([t.decode("latin-1").translate(BYTE_CHARACTERS) for _, t in rest], num_threads=1)
-            known.update((w, tuple(i)) for (w, _), i in zip(rest, ids))
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+            new = list(new)
+            pieces = "\n".join(new).encode().decode("latin-1").translate(BYTE_CHARACTERS).split(BYTE_CHARACTERS[10])
+            if len(pieces) > len(new):  # some hold line ends themselves
+                pieces = [w.encode().decode("latin-1").translate(BYTE_CHARACTERS) for w in new]
+            ids = self.processor.encode(pieces, num_threads=1)
+            # a match that is a token itself has that one id, whatever merges lead to it
+            whole = map(self.whole.get, pieces)
+            self.known.update((w, t or array("i", i).tobytes()) for w, t, i in zip(new, whole, ids))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(model: bytes, pattern: str) -> Tokenizer:
-    return Tokenizer(model, pattern)
+def _encoder(model: bytes, pattern: str) -> Encoder:
+    return Encoder(model, pattern)
 
 
 def encoder(tokens: list[bytes], pattern: str = SPLIT_PATTERN):
@@ -102,22 +99,31 @@ def encoder(tokens: list[bytes], pattern: str = SPLIT_PATTERN):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(model, pattern)
-        ids = [tokenizer.encode(text or "") for text in texts.to_pylist()]
-        edges = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(edges, np.concatenate([*ids, np.zeros(0, np.int32)]))
+        encode_text = _encoder(model, pattern).encode
+        ids = [encode_text(text or "") for text in texts.to_pylist()]
+        edges = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(edges, np.frombuffer(b"".join(ids), np.int32))
 
     return encode.asNondeterministic()
 
 
-def decoder(tokens: list[bytes], pattern: str = SPLIT_PATTERN):
+def decoder(tokens: list[bytes]):
     """A column function from token ids to the bytes they stand for."""
-    model = serialise_model(tokens)
+    joined = np.frombuffer(b"".join(tokens), np.uint8)
+    sizes = np.array([len(t) for t in tokens])
+    starts = np.cumsum(sizes) - sizes
+
+    def text_bytes(ids: np.ndarray) -> bytes:
+        parts = []
+        for k in range(0, len(ids), DECODED_IDS):
+            own = ids[k:k + DECODED_IDS]
+            size = sizes[own]
+            parts.append(joined[np.repeat(starts[own] - (np.cumsum(size) - size), size) + np.arange(size.sum())].tobytes())
+        return b"".join(parts)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(model, pattern)
-        return pa.array([tokenizer.decode(i.values.to_pylist() if i.is_valid else []) for i in ids], pa.binary())
+        return pa.array([text_bytes(i.values.to_numpy()) if i.is_valid else b"" for i in ids], pa.binary())
 
     return decode.asNondeterministic()
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_PATTERN = re.compile(r"^v(\d{8})$")
@@ -130,30 +130,12 @@ def merge_by_key(target: DataFrame, updates: DataFrame, key: str | list[str]) ->
     return kept.unionByName(updates.select(*target.columns))
 
 
-def merge_latest_by_key(target: DataFrame, updates: DataFrame, key: str | list[str],
-                        order_by: str) -> DataFrame:
-    """Like ``merge_by_key``, but an update replaces a row only if it is not older.
-
-    Rows are ranked per key by ``order_by`` (newest first, an update before the
-    stored row on ties), so applying deliveries in any order gives the same
-    table.  No row is deleted.
-    """
-    keys = _keys(key)
-    both = (target.withColumn("_incoming", F.lit(0))
-            .unionByName(updates.select(*target.columns).withColumn("_incoming", F.lit(1))))
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).desc_nulls_last(),
-                                          F.col("_incoming").desc())
-    return (both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .select(*target.columns))
-
-
 def upsert_table(spark: SparkSession, table_path: str, updates: DataFrame, key: str | list[str],
-                 validate: bool = True, newest_by: str | None = None) -> str:
+                 validate: bool = True) -> str:
     """Create the table from ``updates`` when absent, else merge them in by key.
 
     The merged result is written as a new version, so the previous contents stay
-    readable until the write has fully committed.  With ``newest_by`` an update
-    only replaces a row that is not newer than it.
+    readable until the write has fully committed.
     """
     if validate:
         validate_keys(updates, key)
@@ -161,14 +143,4 @@ def upsert_table(spark: SparkSession, table_path: str, updates: DataFrame, key:
         return write_table(updates, table_path)
     target = read_table(spark, table_path)
     updates = updates.select(*target.columns)
-    merged = (merge_latest_by_key(target, updates, key, newest_by) if newest_by
-              else merge_by_key(target, updates, key))
-    return write_table(merged, table_path)
-
-
-def count_data_files(spark: SparkSession, table_path: str) -> DataFrame:
-    """Data files and rows of the current version, counted by a Spark job."""
-    df = read_table(spark, table_path)
-    return df.select(F.input_file_name().alias("f")).agg(
-        F.count_distinct("f").cast("long").alias("n_files"),
-        F.count(F.lit(1)).cast("long").alias("n_rows"))
+    return write_table(merge_by_key(target, updates, key), table_path)

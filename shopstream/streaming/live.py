@@ -3,9 +3,9 @@
 Each job reads the Bronze folder as a file stream (the file sink's log makes
 only committed files visible) and keeps a result table current through
 ``foreachBatch``.  ``max_files_per_trigger`` splits a large backlog into
-bounded micro-batches, also when a run processes everything available.  Result tables are versioned (``sources.tables``), so every
-micro-batch publishes all-or-nothing.  Batches already applied are recorded
-next to the result, so a batch replayed after a failure changes nothing.
+bounded micro-batches, also when a run processes everything available.  Applying a
+micro-batch again gives the same result, so neither a replay after a failure nor a
+new checkpoint over existing results loses or doubles anything.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from shopstream.operators.cleaning import clean_events
 from shopstream.operators.silver import route_all
 from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW, bronze_schema
 from shopstream.session import configure
-from shopstream.sources.tables import filesystem_path, path_exists, upsert_table
+from shopstream.sources.tables import upsert_table
 
 
 def bronze_as_stream(spark: SparkSession, bronze_path: str,
@@ -45,24 +45,6 @@ def _run(writer, available_now: bool, processing_time: str) -> StreamingQuery:
     return query
 
 
-class BatchLedger:
-    """Records which micro-batches have been applied to a set of tables."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = f"{root.rstrip('/')}/_applied_batches"
-
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/{batch_id:012d}"
-
-    def applied(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._marker(batch_id))
-
-    def record(self, batch_id: int) -> None:
-        fs, p = filesystem_path(self.spark, self._marker(batch_id))
-        fs.create(p, False).close()
-
-
 # Hourly event counts -------------------------------------------------------------
 
 def hourly_event_counts(bronze: DataFrame) -> DataFrame:
@@ -84,13 +66,8 @@ def run_hourly_event_counts(spark: SparkSession, bronze_path: str, result_path:
     which are upserted into the result table on (window_start, event_type).
     The per-hour state is one counter per hour and type.
     """
-    ledger = BatchLedger(spark, result_path)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.applied(batch_id):
-            return
         upsert_table(batch.sparkSession, result_path, batch, ["window_start", "event_type"])
-        ledger.record(batch_id)
 
     stream = bronze_as_stream(spark, bronze_path, max_files_per_trigger)
     writer = (hourly_event_counts(stream).writeStream
@@ -101,52 +78,48 @@ def run_hourly_event_counts(spark: SparkSession, bronze_path: str, result_path:
 
 # Silver kept current from the stream ---------------------------------------------------
 
-def run_silver_upsert_stream(spark: SparkSession, bronze_path: str, silver_root: str,
-                             checkpoint: str, available_now: bool = True,
-                             processing_time: str = "1 minute",
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Clean each micro-batch, route it and upsert the three Silver tables.
+def run_silver_stream(spark: SparkSession, bronze_path: str, events_path: str,
+                      checkpoint: str, available_now: bool = True,
+                      processing_time: str = "1 minute",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append each micro-batch's cleaned events to ``events_path``.
 
-    Within a batch one survivor per event_id is kept (latest broker time);
-    across batches a row is replaced only by a copy with a broker time at least
-    as late, so the result does not depend on the order in which deliveries
-    arrive.  A batch already applied (a replay after a failure) is skipped.
+    A batch costs what it holds, however large the history is.  Copies of an event
+    from several batches, or from a batch applied twice, stay side by side until
+    ``read_live_silver`` picks the survivor.
     """
-    ledger = BatchLedger(spark, silver_root)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.applied(batch_id):
-            return
-        session = batch.sparkSession
-        cleaned = clean_events(batch).cache()
-        try:
-            run_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            for name, rows in route_all(cleaned, run_time).items():
-                upsert_table(session, f"{silver_root}/{name}", rows, "event_id",
-                             newest_by="kafka_timestamp")
-        finally:
-            cleaned.unpersist()
-        ledger.record(batch_id)
+        clean_events(batch).write.mode("append").parquet(events_path)
 
     writer = (bronze_as_stream(spark, bronze_path, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(apply))
     return _run(writer, available_now, processing_time)
 
 
+def read_live_silver(spark: SparkSession, events_path: str,
+                     run_time: _dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The three Silver tables over all events streamed so far.
+
+    The survivor of an event id follows the same rule as in a scheduled refresh, so
+    both give the same rows whatever the order of deliveries.
+    """
+    return route_all(clean_events(spark.read.schema(bronze_schema()).parquet(events_path)), run_time)
+
+
 # Redelivery dropped on the stream ---------------------------------------------------------
 
 def dedup_within_watermark(bronze: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Valid events with repeated event ids dropped, remembering ids for ``delay``.
+    """Valid events with redelivered event ids dropped, remembering ids for ``delay``.
 
-    State holds the event ids seen within the event-time watermark; an id is
-    forgotten once the watermark passes it, so memory stays bounded, and a copy
-    arriving later than that is kept again.  Rows without event time cannot be
-    placed against the watermark and are left out, as cleaning would drop them.
+    The watermark follows broker time, which rises with delivery: an event that
+    happened long ago but arrives only now is new and kept, and an event dated far
+    ahead can't push others out.  An id is forgotten once the watermark has passed
+    it, so memory stays bounded; a copy delivered later than that is kept again.
     """
     valid = bronze.where(F.col("event_id").isNotNull() & F.col("user_id").isNotNull()
                          & F.col("event_type").isNotNull()
                          & F.col("event_timestamp").isNotNull())
-    return (valid.withWatermark("event_timestamp", delay)
+    return (valid.withWatermark("kafka_timestamp", delay)
             .dropDuplicatesWithinWatermark(["event_id"]))
 
 
@@ -186,13 +159,8 @@ def run_approx_daily_funnel(spark: SparkSession, bronze_path: str, result_path:
                             checkpoint: str, available_now: bool = True,
                             processing_time: str = "1 minute",
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    ledger = BatchLedger(spark, result_path)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.applied(batch_id):
-            return
         upsert_table(batch.sparkSession, result_path, batch, "event_date")
-        ledger.record(batch_id)
 
     stream = bronze_as_stream(spark, bronze_path, max_files_per_trigger)
     writer = (approx_daily_funnel(stream).writeStream

@@ -52,15 +52,3 @@ def test_bronze_gate_distinguishes_missing_and_empty(spark, workdir):
     spark.range(5).write.parquet(f"{workdir}/full")
     row = bronze_availability(spark, f"{workdir}/full").first()
     assert row["n_rows"] == 5 and row["n_files"] >= 1
-
-
-def test_latest_wins_upsert_ignores_arrival_order(spark, workdir):
-    import datetime as dt
-    t1, t2 = dt.datetime(2025, 1, 1, 10), dt.datetime(2025, 1, 1, 11)
-    newer = spark.createDataFrame([("a", "new", t2)], "k string, v string, ts timestamp")
-    older = spark.createDataFrame([("a", "old", t1), ("b", "only", t1)], "k string, v string, ts timestamp")
-    path = f"{workdir}/t"
-    tables.upsert_table(spark, path, newer, "k", newest_by="ts")
-    tables.upsert_table(spark, path, older, "k", newest_by="ts")
-    assert sorted((r["k"], r["v"]) for r in tables.read_table(spark, path).collect()) == [
-        ("a", "new"), ("b", "only")]

@@ -57,7 +57,8 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int =
                .select("user_id", "_b", "_first_start", "_carried"))
     e = e.join(summary, ["user_id", "_b"])
     own_start = F.when(F.col("_prev").isNull(), F.col("_first_start")).otherwise(F.col("_inner"))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    # by value, not by row: events of one instant may come in another order than above
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, 0)
     e = e.withColumn("_start_here", F.max(own_start).over(running))
     start = F.coalesce(F.col("_start_here"), F.col("_carried"))
     return (e.withColumn("session_start", F.timestamp_micros(start))

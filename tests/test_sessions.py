@@ -48,3 +48,20 @@ def test_sessions_match_a_plain_scan(spark):
     rows.append(("u0", rows[-1][1], "v"))
     got = sorted(tuple(r) for r in user_sessions(_staging(spark, rows)).collect())
     assert got == _expected(rows)
+
+
+def test_equal_times_give_whole_sessions_when_windows_spill(spark):
+    # made-up activity with many events at one instant
+    base, rng = dt.datetime(2025, 2, 3), random.Random(8)
+    rows = [(f"u{u}", base + dt.timedelta(minutes=40 * (i // 20)), rng.choice("vco")) for u in range(20) for i in range(120)]
+    spill = {"spark.shuffle.spill.numElementsForceSpillThreshold": "50", "spark.sql.windowExec.buffer.in.memory.threshold": "100000"}
+    for key, value in spill.items():
+        if spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
+    try:
+        got = sorted(tuple(r) for r in user_sessions(_staging(spark, rows)).collect())
+    finally:
+        for key in spill:
+            if spark.conf.isModifiable(key):
+                spark.conf.unset(key)
+    assert got == _expected(rows)

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 # Accepted event-time text: a date, ``T`` or a space, a time of day, an
 # optional fraction of 1-6 digits and an optional ``Z`` or +-HH:mm offset.
 EVENT_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
-# Money is summed as a decimal with two fraction digits, so sums do not depend
-# on the order in which partial sums are combined.
-MONEY_TYPE = "decimal(18,2)"
-# Exact type for products of a quantity and a price before rounding.
-EXACT_TYPE = "decimal(30,12)"
+# Money is summed as a decimal and rounded once, so sums do not depend on the
+# order in which partial sums are combined.
+MONEY_TYPE = "decimal(38,12)"
+# With a ten-digit quantity, products of prices of this type are exact.
+PRICE_TYPE = "decimal(27,12)"
 
 
 def _col(c) -> Column:
@@ -44,24 +44,38 @@ def day_of(ts) -> Column:
 
 
 def money(amount) -> Column:
-    """An amount as an exact two-decimal value."""
-    return _col(amount).cast(MONEY_TYPE)
+    """An amount as an exact decimal; null beyond 26 digits before the point."""
+    return _col(amount).try_cast(MONEY_TYPE)
+
+
+def cents(exact) -> Column:
+    """An exact decimal rounded half away from zero to cents, as a double."""
+    return F.round(_col(exact), 2).cast("double")
 
 
 def money_sum(amount) -> Column:
-    """Sum of amounts, exact at two decimals, returned as a double."""
-    return F.sum(money(amount)).cast("double")
+    """The exact sum of amounts, rounded to cents once.
+
+    If an amount or the sum is too large for a decimal, the sum is taken in
+    floating point, so no amount is left out and none stops the job.
+    """
+    amount = _col(amount)
+    inexact = F.count_if(amount.isNotNull() & money(amount).isNull()) > 0
+    return F.when(inexact, F.sum(amount)).otherwise(F.coalesce(cents(F.try_sum(money(amount))), F.sum(amount)))
 
 
 def round_money(value) -> Column:
     """Round to cents, halves away from zero, on the exact decimal value."""
-    return F.round(_col(value).cast(EXACT_TYPE), 2).cast("double")
+    return cents(money(value))
 
 
 def line_total(quantity, price) -> Column:
-    """quantity x price rounded half away from zero to cents, computed exactly."""
-    exact = _col(quantity).cast("decimal(10,0)") * _col(price).cast(EXACT_TYPE)
-    return F.round(exact, 2).cast("double")
+    """quantity x price rounded half away from zero to cents, computed exactly.
+
+    From 15 digits before the point on, a price has no cents left to round.
+    """
+    exact = _col(quantity).cast("decimal(10,0)") * _col(price).try_cast(PRICE_TYPE)
+    return F.coalesce(cents(exact), _col(quantity) * _col(price))
 
 
 def is_failed(status) -> Column:
@@ -91,8 +105,8 @@ def conversion_rate(numerator, denominator) -> Column:
     """
     n = F.coalesce(_col(numerator).cast("long"), F.lit(0))
     d = _col(denominator).cast("long")
-    hundredths = F.floor((n * 20000 + d).cast("decimal(38,0)") / (d * 2).cast("decimal(38,0)"))
-    return F.when(d != 0, hundredths.cast("double") / 100.0)
+    hundredths = F.call_function("div", n * 20000 + d, F.nullif(d * 2, F.lit(0)))
+    return hundredths.cast("double") / 100.0
 
 
 def processed_at(run_time: _dt.datetime | None = None) -> Column:

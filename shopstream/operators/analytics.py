@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions import conversion_rate, money, money_sum, zero_fill
+from shopstream.functions import cents, conversion_rate, money, money_sum, zero_fill
 
 
 def category_daily_revenue(fct: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def top_products_per_category(fct: DataFrame, top_n: int = 3) -> DataFrame:
     w = Window.partitionBy("category").orderBy(F.col("_rev").desc())
     return (per_product.withColumn("revenue_rank", F.rank().over(w).cast("int"))
             .where(F.col("revenue_rank") <= top_n)
-            .select("category", "product_id", F.col("_rev").cast("double").alias("revenue"),
+            .select("category", "product_id", cents("_rev").alias("revenue"),
                     "revenue_rank"))
 
 
@@ -56,8 +56,8 @@ def revenue_running_total(fct: DataFrame) -> DataFrame:
     """
     daily = fct.groupBy("order_date").agg(F.sum(money("revenue")).alias("_rev"))
     w = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.select("order_date", F.col("_rev").cast("double").alias("daily_revenue"),
-                        F.sum("_rev").over(w).cast("double").alias("cumulative_revenue"))
+    return daily.select("order_date", cents("_rev").alias("daily_revenue"),
+                        cents(F.sum("_rev").over(w)).alias("cumulative_revenue"))
 
 
 def _active_user_days(staging: dict[str, DataFrame]) -> DataFrame:
@@ -120,19 +120,19 @@ def user_daily_activity(staging: dict[str, DataFrame], fct: DataFrame) -> DataFr
     zero = F.lit(0)
     views = staging["stg_page_views"].select(
         "user_id", F.col("view_date").alias("event_date"), F.lit(1).alias("v"),
-        zero.alias("c"), zero.alias("o"), F.lit(None).cast("decimal(18,2)").alias("r"))
+        zero.alias("c"), zero.alias("o"), F.lit(None).cast("double").alias("r"))
     carts = staging["stg_cart_events"].select(
         "user_id", F.col("cart_date").alias("event_date"), zero.alias("v"), F.lit(1).alias("c"),
-        zero.alias("o"), F.lit(None).cast("decimal(18,2)").alias("r"))
+        zero.alias("o"), F.lit(None).cast("double").alias("r"))
     orders = fct.select(
         "user_id", F.col("order_date").alias("event_date"), zero.alias("v"), zero.alias("c"),
-        F.lit(1).alias("o"), money("revenue").alias("r"))
+        F.lit(1).alias("o"), F.col("revenue").alias("r"))
     rows = views.unionByName(carts).unionByName(orders)
     return (rows.groupBy("user_id", "event_date")
             .agg(F.sum("v").cast("long").alias("n_views"),
                  F.sum("c").cast("long").alias("n_cart_adds"),
                  F.sum("o").cast("long").alias("n_orders"),
-                 F.coalesce(F.sum("r").cast("double"), F.lit(0.0)).alias("revenue")))
+                 F.coalesce(money_sum("r"), F.lit(0.0)).alias("revenue")))
 
 
 def funnel_by_category(stg_page_views: DataFrame, stg_cart_events: DataFrame,

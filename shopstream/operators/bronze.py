@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.functions import event_time
 from shopstream.schemas import PAYLOAD_NAMES, payload_schema
@@ -27,6 +28,22 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
+def parse_object(text, schema) -> Column:
+    """JSON text as a struct; null unless it is one JSON object and nothing else.
+
+    As the only element of an array the object must end where the text ends, which
+    the parser would not check otherwise.  ``NaN`` and ``Infinity`` are not numbers.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
+                           {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(elements) == 1, elements[0])
+
+
+def is_json_object(text) -> Column:
+    """True when the text is one JSON object; false for null."""
+    return parse_object(text, T.StructType([T.StructField("event_id", T.StringType())])).isNotNull()
+
+
 def parse_event_json(decoded: DataFrame, extra_fields=()) -> DataFrame:
     """Parse the payload against the declared schema (permissive mode).
 
@@ -35,7 +52,7 @@ def parse_event_json(decoded: DataFrame, extra_fields=()) -> DataFrame:
     """
     schema = payload_schema(extra_fields)
     return decoded.select(
-        F.from_json("raw_json", schema, {"mode": "PERMISSIVE"}).alias("data"),
+        parse_object(F.col("raw_json"), schema).alias("data"),
         "raw_json", "kafka_timestamp", "partition", "offset",
     )
 

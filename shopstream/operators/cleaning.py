@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.operators.bronze import is_json_object
 from shopstream.schemas import REQUIRED_FIELDS
 
 
@@ -63,11 +64,9 @@ def quarantine_reason(bronze_with_raw: DataFrame) -> DataFrame:
     ``bad_event_time`` (event time null or unparseable).
     """
     raw = F.col("raw_json")
-    valid_object = F.coalesce(F.try_parse_json(raw).isNotNull()
-                              & F.trim(raw).startswith("{"), F.lit(False))
     missing = (F.col("event_id").isNull() | F.col("user_id").isNull()
                | F.col("event_type").isNull())
-    reason = (F.when(raw.isNull() | ~valid_object, F.lit("unparseable_payload"))
+    reason = (F.when(~is_json_object(raw), F.lit("unparseable_payload"))
               .when(missing, F.lit("missing_required"))
               .when(F.col("event_timestamp").isNull(), F.lit("bad_event_time")))
     return (bronze_with_raw.where(~has_required_fields())

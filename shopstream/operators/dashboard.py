@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions import money
+from shopstream.functions import cents, money, money_sum
+
+RANK_BANDS = 100  # for each factor e of revenue
 
 
 def total_revenue_trend(fct: DataFrame) -> DataFrame:
@@ -19,13 +21,13 @@ def total_revenue_trend(fct: DataFrame) -> DataFrame:
     """
     daily = fct.groupBy("order_date").agg(F.sum(money("revenue")).alias("_rev"))
     everything = Window.partitionBy()
-    return daily.select("order_date", F.col("_rev").cast("double").alias("revenue"),
-                        F.sum("_rev").over(everything).cast("double").alias("total_revenue"))
+    return daily.select("order_date", cents("_rev").alias("revenue"),
+                        cents(F.sum("_rev").over(everything)).alias("total_revenue"))
 
 
 def revenue_by_category(fct: DataFrame) -> DataFrame:
     """Revenue per exact category text (null is one), highest first."""
-    return (fct.groupBy("category").agg(F.sum(money("revenue")).cast("double").alias("revenue"))
+    return (fct.groupBy("category").agg(money_sum("revenue").alias("revenue"))
             .orderBy(F.col("revenue").desc(), F.col("category").asc_nulls_last()))
 
 
@@ -48,11 +50,20 @@ def funnel_stages(funnel: DataFrame) -> DataFrame:
 def product_ranking(products: DataFrame) -> DataFrame:
     """Every product-mart row with its revenue rank (ties share a rank).
 
-    The mart has one row per viewed product variant, so the global rank's
-    single ordering partition handles a product-sized, not an event-sized, input.
+    No task ranks all products: revenues are counted by value and put into bands of
+    similar size, of which there are a few thousand at most.  A value's rank is the
+    number of products in higher bands and above it in its own band, plus one.
     """
-    w = Window.orderBy(F.col("total_revenue").desc())
-    return products.select(
+    revenue = F.col("total_revenue")
+    band = F.floor(F.log(F.greatest(revenue, F.lit(0.0)) + 1) * RANK_BANDS).cast("int")
+    values = products.groupBy("total_revenue").agg(F.count(F.lit(1)).alias("n")).withColumn("band", F.coalesce(band, F.lit(-1)))
+    higher = Window.orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = (values.groupBy("band").agg(F.sum("n").alias("n"))
+             .select("band", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("above")))
+    own = Window.partitionBy("band").orderBy(revenue.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (values.withColumn("before", F.coalesce(F.sum("n").over(own), F.lit(0))).join(above, "band")
+             .select(revenue.alias("value"), (F.col("above") + F.col("before") + 1).alias("rank")))
+    return products.join(ranks, revenue.eqNullSafe(F.col("value"))).select(
         "product_id", "product_name", "category", "total_revenue", "total_views",
         "total_orders", "total_units_sold", "product_conversion_rate",
-        F.rank().over(w).cast("int").alias("revenue_rank"))
+        F.col("rank").cast("int").alias("revenue_rank"))

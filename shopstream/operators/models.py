@@ -77,47 +77,45 @@ def failure_model_job(stg_orders: DataFrame, cutoff: _dt.date, model_path: str)
 
 # Purchase propensity -----------------------------------------------------------
 
-PROPENSITY_NUMERIC = ["n_views", "n_products", "n_cart_adds", "carted_viewed", "prior_orders",
-                      "prior_active_days", "log_views"]
+PROPENSITY_NUMERIC = ["early_views", "early_cart_adds", "early_orders", "prior_views", "prior_cart_adds",
+                      "prior_orders", "prior_active_days"]
+REMINDER_MINUTES = 10
 
 
 def propensity_frame(staging: dict[str, DataFrame], fct: DataFrame) -> DataFrame:
     """One row per (user, view day) with features and the label.
 
-    The label says whether the user ordered within 24 hours after the day's
-    first view.  It is found from per-(user, day) first and last order times on
-    the same and the next day, so no user's orders are paired with their views.
+    The prediction is made ten minutes after the day's first view, when a reminder
+    could go out: will the user order within the next 24 hours?  Features count only
+    events up to that moment, on the day and on days before, so nothing that happens
+    later can reach them.  The label is found from order times of the same and the
+    next day.
     """
-    views = (staging["stg_page_views"].groupBy("user_id", F.col("view_date").alias("d"))
-             .agg(F.count(F.lit(1)).alias("n_views"),
-                  F.count_distinct("product_id").alias("n_products"),
-                  F.min("viewed_at").alias("first_view")))
-    carts = (staging["stg_cart_events"].groupBy("user_id", F.col("cart_date").alias("d"))
-             .agg(F.count(F.lit(1)).alias("n_cart_adds"),
-                  F.count_distinct("product_id").alias("n_cart_products")))
-    orders = (fct.groupBy("user_id", F.col("order_date").alias("od"))
-              .agg(F.count(F.lit(1)).alias("n_orders_day"), F.min("ordered_at").alias("o_min"),
-                   F.max("ordered_at").alias("o_max")))
-    same = orders.select("user_id", F.col("od").alias("d"), F.col("o_max").alias("same_max"),
-                         F.col("n_orders_day"))
-    nxt = orders.select("user_id", F.date_sub("od", 1).alias("d"), F.col("o_min").alias("next_min"))
-    frame = (views.join(carts, ["user_id", "d"], "left").join(same, ["user_id", "d"], "left")
-             .join(nxt, ["user_id", "d"], "left"))
-    horizon = F.col("first_view") + F.expr("INTERVAL 24 HOURS")
-    label = ((F.col("same_max") >= F.col("first_view"))
-             | (F.col("next_min") <= horizon))
-    # history before the day: orders and active days so far, per user
-    w = Window.partitionBy("user_id").orderBy("d").rowsBetween(Window.unboundedPreceding, -1)
-    frame = (frame.withColumn("prior_orders", F.coalesce(F.sum("n_orders_day").over(w), F.lit(0)))
-             .withColumn("prior_active_days", F.count(F.lit(1)).over(w)))
-    return frame.select(
-        "user_id", F.col("d").alias("event_date"),
-        F.col("n_views").cast("double"), F.col("n_products").cast("double"),
-        F.coalesce(F.col("n_cart_adds"), F.lit(0)).cast("double").alias("n_cart_adds"),
-        F.coalesce(F.col("n_cart_products"), F.lit(0)).cast("double").alias("carted_viewed"),
-        F.col("prior_orders").cast("double"), F.col("prior_active_days").cast("double"),
-        F.log1p("n_views").alias("log_views"),
-        F.coalesce(label, F.lit(False)).cast("double").alias("label"))
+    actions = (staging["stg_page_views"].select("user_id", F.col("view_date").alias("d"), F.col("viewed_at").alias("at"), F.lit("view").alias("kind"))
+               .unionByName(staging["stg_cart_events"].select("user_id", F.col("cart_date").alias("d"), F.col("added_at").alias("at"), F.lit("cart").alias("kind")))
+               .unionByName(fct.select("user_id", F.col("order_date").alias("d"), F.col("ordered_at").alias("at"), F.lit("order").alias("kind"))))
+    moments = (staging["stg_page_views"].groupBy("user_id", F.col("view_date").alias("d"))
+               .agg((F.min("viewed_at") + F.expr(f"INTERVAL {REMINDER_MINUTES} MINUTES")).alias("moment")))
+    kind, at = F.col("kind"), F.col("at")
+    early = at <= F.col("moment")
+    kinds = {"views": "view", "cart_adds": "cart", "orders": "order"}
+    days = (actions.join(moments, ["user_id", "d"], "left").groupBy("user_id", "d").agg(
+        F.max("moment").alias("moment"),
+        *(F.count_if(kind == k).alias(name) for name, k in kinds.items()),
+        *(F.count_if((kind == k) & early).cast("double").alias(f"early_{name}") for name, k in kinds.items()),
+        F.min(F.when(kind == "order", at)).alias("first_order"), F.max(F.when(kind == "order", at)).alias("last_order")))
+    by_day = Window.partitionBy("user_id").orderBy("d")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    next_day = F.lead(F.struct("d", "first_order", "last_order")).over(by_day)
+    moment, after = F.col("moment"), F.col("next_day")
+    label = ((F.col("last_order") > moment)
+             | ((after["d"] == F.date_add("d", 1)) & (after["last_order"] > moment)
+                & (after["first_order"] <= moment + F.expr("INTERVAL 24 HOURS"))))
+    prior = {f"prior_{name}": F.log1p(F.coalesce(F.sum(name).over(earlier), F.lit(0)).cast("double")) for name in kinds}
+    return (days.withColumns({"next_day": next_day, **prior, "prior_active_days": F.count(F.lit(1)).over(earlier).cast("double")})
+            .where(moment.isNotNull())
+            .select("user_id", F.col("d").alias("event_date"), *PROPENSITY_NUMERIC,
+                    F.coalesce(label, F.lit(False)).cast("double").alias("label")))
 
 
 def propensity_job(staging: dict[str, DataFrame], fct: DataFrame, cutoff: _dt.date,

@@ -9,13 +9,14 @@ under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import (analytics, approx, audit, cleaning, dashboard, graph, marts,
                                   models, sessions)
-from shopstream.operators.quality import DataCheckError, check_suite
+from shopstream.operators.quality import check_suite
 from shopstream.operators.staging import register_staging_views
 from shopstream.plans import refresh
 from shopstream.plans.layers import (LATE_MESSAGES, SHOP_MESSAGES, Layers, read_catalog,
@@ -26,8 +27,8 @@ from shopstream.sources.publish import encode_silver_events
 
 
 def _layers(spark: SparkSession, data_dir: str, late: bool = False,
-            share: bool = False) -> Layers:
-    """The layers over a folder; ``share`` for reports reading several Silver tables."""
+            share: bool | tuple[str, ...] = False) -> Layers:
+    """The layers over a folder; ``share`` for reports reading several Silver tables, with the columns they need."""
     tables = (SHOP_MESSAGES, LATE_MESSAGES) if late else (SHOP_MESSAGES,)
     return Layers.from_folder(spark, data_dir, tables, share=share)
 
@@ -66,7 +67,7 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset gaps and repeated rows per topic partition: nothing lost or doubled."""
     configure(spark)
-    messages = read_messages(spark, table_path(data_dir, SHOP_MESSAGES), spread=False)
+    messages = read_messages(spark, table_path(data_dir, SHOP_MESSAGES))
     return audit.partition_offset_audit(messages)
 
 
@@ -109,7 +110,7 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each Silver table receives in one refresh."""
-    return audit.silver_row_counts(_layers(spark, data_dir, share=True).silver)
+    return audit.silver_row_counts(_layers(spark, data_dir, share=()).silver)
 
 
 def order_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,18 +130,18 @@ def order_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_attribute_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ids seen with several names or categories (renames, bad data)."""
-    return audit.product_attribute_variants(_layers(spark, data_dir, share=True).silver)
+    return audit.product_attribute_variants(_layers(spark, data_dir, share=("product_id", "product_name", "category")).silver)
 
 
 def unknown_product_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed events whose product is missing or unknown to the catalog."""
-    layers = _layers(spark, data_dir, share=True)
+    layers = _layers(spark, data_dir, share=("product_id",))
     return audit.unknown_product_events(layers.silver, read_catalog(spark, data_dir))
 
 
 def catalog_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charged prices that differ from catalog list prices, per product."""
-    layers = _layers(spark, data_dir, share=True)
+    layers = _layers(spark, data_dir, share=("product_id",))
     return audit.catalog_price_deviation(layers.silver, read_catalog(spark, data_dir))
 
 
@@ -232,7 +233,7 @@ def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight check results, every check reported; failures also raise a
     ``DataCheckWarning`` so the caller is told without losing the report."""
-    return check_suite(spark, _layers(spark, data_dir, share=True).staging, on_failure="warn")
+    return check_suite(spark, _layers(spark, data_dir, share=()).staging, on_failure="warn")
 
 
 # Dashboards -------------------------------------------------------------------------
@@ -249,7 +250,7 @@ def dash_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users at each funnel stage with drop-off, for the funnel chart."""
-    layers = _layers(spark, data_dir, share=True)
+    layers = _layers(spark, data_dir, share=())
     return dashboard.funnel_stages(layers.marts["fct_conversion_funnel"])
 
 
@@ -283,7 +284,7 @@ def revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_7day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active users per day and over the trailing week."""
-    return analytics.rolling_7day_active_users(_layers(spark, data_dir, share=True).staging)
+    return analytics.rolling_7day_active_users(_layers(spark, data_dir, share=()).staging)
 
 
 def payment_method_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,20 +299,20 @@ def repeat_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, cart adds, orders and revenue per user and day."""
-    layers = _layers(spark, data_dir, share=True)
+    layers = _layers(spark, data_dir, share=())
     return analytics.user_daily_activity(layers.staging, layers.fct_orders)
 
 
 def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily conversion funnel split by category."""
-    layers = _layers(spark, data_dir, share=True)
+    layers = _layers(spark, data_dir, share=("category",))
     return analytics.funnel_by_category(layers.staging["stg_page_views"],
                                         layers.staging["stg_cart_events"], layers.fct_orders)
 
 
 def user_sequential_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily funnel counting only view, then cart, then order of one product."""
-    layers = _layers(spark, data_dir, share=True)
+    layers = _layers(spark, data_dir, share=("product_id",))
     return analytics.user_sequential_funnel(layers.staging["stg_page_views"],
                                             layers.staging["stg_cart_events"],
                                             layers.fct_orders)
@@ -319,7 +320,7 @@ def user_sequential_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_performance_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity for every catalog product, zero-filled."""
-    layers = _layers(spark, data_dir, share=True)
+    layers = _layers(spark, data_dir, share=("product_id",))
     return analytics.product_performance_full_catalog(
         read_catalog(spark, data_dir), layers.staging["stg_page_views"],
         layers.staging["stg_cart_events"], layers.fct_orders)
@@ -332,7 +333,7 @@ def product_coview_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per user, split at gaps over 30 minutes."""
-    return sessions.user_sessions(_layers(spark, data_dir, share=True).staging)
+    return sessions.user_sessions(_layers(spark, data_dir, share=()).staging)
 
 
 # Estimates ---------------------------------------------------------------------------
@@ -373,7 +374,7 @@ def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_propensity_model(spark: SparkSession, data_dir: str,
                               scored_days: int = 7) -> DataFrame:
     """Train on all but the last ``scored_days`` view days, score those days."""
-    layers = _layers(spark, data_dir, share=True)
+    layers = _layers(spark, data_dir, share=())
     last = layers.staging["stg_page_views"].agg(F.max("view_date")).first()[0]
     cutoff = last - _dt.timedelta(days=scored_days - 1)
     model_path = new_work_dir(spark, "purchase_propensity_model")
@@ -441,7 +442,7 @@ def silver_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of what a second upsert (after the late backlog) changes per table."""
+    """Counts of what a second upsert (after the late backlog) changes per table, stored with the run."""
     lake = Lake(spark)
     lake.load_bronze(data_dir, SHOP_MESSAGES)
     lake.refresh_silver()
@@ -451,11 +452,10 @@ def silver_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     # compare against the pinned previous versions, then apply the upsert
     parts = [refresh.merge_metrics(before[name], batches[name])
              .select(F.lit(name).alias("table_name"), "*") for name in before]
+    metrics = f"{lake.root}/merge_metrics"
+    refresh.write_table(reduce(DataFrame.unionByName, parts), metrics)
     lake.refresh_silver()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return refresh.read_table(spark, metrics)
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,17 +470,12 @@ def hourly_refresh(spark: SparkSession, data_dir: str, run_id: str = "hourly",
                    run_time: _dt.datetime | None = None) -> DataFrame:
     """One scheduled refresh over a fresh lake.
 
-    When a data check fails, the run publishes no Gold and its summary is empty.
+    When a data check fails, the run publishes no Gold and raises ``DataCheckError``.
     """
     lake = Lake(spark)
     lake.load_bronze(data_dir, SHOP_MESSAGES)
     run_time = run_time or refresh._now()
-    try:
-        return refresh.hourly_refresh(spark, lake.bronze, lake.silver, lake.gold, run_id,
-                                      run_time)
-    except DataCheckError:
-        return spark.createDataFrame(
-            [], "run_id string, run_time timestamp, table_name string, n_rows bigint")
+    return refresh.hourly_refresh(spark, lake.bronze, lake.silver, lake.gold, run_id, run_time)
 
 
 def _funnel_before_after(spark: SparkSession, data_dir: str):

@@ -11,19 +11,24 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators.bronze import parse_messages
 from shopstream.operators.cleaning import clean_events
 from shopstream.operators.marts import gold_marts
 from shopstream.operators.silver import route_all
 from shopstream.operators.staging import staging_relations
-from shopstream.session import configure, shared_dir
+from shopstream.session import configure, new_work_dir
 from shopstream.sources.messages import read_message_tables
 
 SHOP_MESSAGES = "shop_messages"
 LATE_MESSAGES = "late_messages"
 PRODUCT_CATALOG = "product_catalog"
 
+# What decides an event's Silver table, its day and its revenue.
+ROUTING_COLUMNS = ("event_id", "user_id", "event_type", "event_timestamp", "quantity", "price", "order_id",
+                   "total_amount", "status")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -33,7 +38,8 @@ class Layers:
     """The pipeline's layers over a set of messages, derived on demand."""
 
     def __init__(self, messages: DataFrame | None = None, run_time: _dt.datetime | None = None,
-                 bronze: DataFrame | None = None, share: bool = False):
+                 bronze: DataFrame | None = None,
+                 share: bool | tuple[str, ...] = False):
         self.messages = messages
         self.run_time = run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         self.share = share
@@ -48,13 +54,15 @@ class Layers:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str,
                     tables: tuple[str, ...] = (SHOP_MESSAGES,),
-                    run_time: _dt.datetime | None = None, share: bool = False) -> "Layers":
+                    run_time: _dt.datetime | None = None,
+                    share: bool | tuple[str, ...] = False) -> "Layers":
         """Layers over the message tables of a folder.
 
-        With ``share``, the cleaned events are materialized once (a reliable
-        checkpoint in the session's checkpoint folder) on first use, so a
-        report that reads several Silver tables parses and deduplicates the
-        messages once instead of once per table.
+        With ``share``, the cleaned events are written once, as Parquet in the
+        session's shared folder, so a report that reads several Silver tables
+        parses and deduplicates the messages once instead of once per table.
+        Given as column names, only these and the columns that routing needs are
+        parsed, shuffled and written; the others are null.
         """
         configure(spark)
         paths = [table_path(data_dir, t) for t in tables]
@@ -71,9 +79,13 @@ class Layers:
     @cached_property
     def cleaned(self) -> DataFrame:
         cleaned = clean_events(self.bronze)
-        if self.share:
-            shared_dir(cleaned.sparkSession)
-            cleaned = cleaned.checkpoint(eager=True)
+        if self.share is not False:
+            if self.share is not True:
+                cleaned = cleaned.select(*(c if c in ROUTING_COLUMNS + self.share else F.lit(None).cast(t).alias(c)
+                                           for c, t in cleaned.dtypes))
+            path = new_work_dir(cleaned.sparkSession, "cleaned-events")
+            cleaned.write.parquet(path)
+            cleaned = cleaned.sparkSession.read.schema(cleaned.schema).parquet(path)
         return cleaned
 
     @cached_property

@@ -29,8 +29,7 @@ from shopstream.operators.quality import assert_checks_pass, run_checks
 from shopstream.operators.silver import route_all
 from shopstream.operators.staging import register_staging_views, staging_relations
 from shopstream.schemas import AUDIT_COLUMNS, GOLD_TABLES, SILVER_TABLES
-from shopstream.sources.tables import (read_table, table_exists, upsert_table,
-                                       validate_keys, write_table)
+from shopstream.sources.tables import read_table, upsert_table, validate_keys, write_table
 
 
 def _now() -> _dt.datetime:
@@ -181,7 +180,3 @@ def refresh_funnel_days(funnel: DataFrame, staging: dict[str, DataFrame],
                               only(staging["stg_cart_events"], "cart_date"), fct)
     kept = funnel.join(days, "event_date", "left_anti")
     return kept.unionByName(fresh)
-
-
-def silver_exists(spark: SparkSession, silver_root: str) -> bool:
-    return all(table_exists(spark, f"{silver_root}/{n}") for n in SILVER_TABLES)

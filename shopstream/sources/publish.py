@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+REPLAY_TOPIC = "shop_events"
 COMMON_FIELDS = ["event_id", "user_id", "product_id", "product_name", "category"]
 TYPE_FIELDS = {
     "page_views": ("page_view", ["session_id"]),
@@ -43,10 +44,19 @@ def encode_silver_events(silver: dict[str, DataFrame]) -> DataFrame:
 
 def write_messages(events: DataFrame, path: str, topic: str | None = None,
                    bootstrap_servers: str | None = None) -> None:
-    """Write encoded events to a Kafka topic, or as Parquet messages to ``path``."""
+    """Write encoded events to a Kafka topic, or as Parquet messages to ``path``.
+
+    Stored messages have the whole broker envelope, numbered by partition, so they
+    can be read and ingested like any others.
+    """
     if bootstrap_servers:
         (events.select(F.col("event_id").cast("binary").alias("key"), "value").write
          .format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
          .option("topic", topic).save())
     else:
-        events.select("value").write.mode("errorifexists").parquet(path)
+        place = F.monotonically_increasing_id()  # the partition, and the row in it in the lower 33 bits
+        (events.select(
+            F.lit(None).cast("binary").alias("key"), "value", F.lit(topic or REPLAY_TOPIC).alias("topic"),
+            F.shiftright(place, 33).cast("int").alias("partition"), place.bitwiseAND((1 << 33) - 1).alias("offset"),
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+         .write.mode("errorifexists").parquet(path))

@@ -1,5 +1,6 @@
 """Bounded-memory estimates and models, checked against exact answers."""
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -89,6 +90,23 @@ def test_purchase_propensity_ranks_buyers_first(spark, sf001):
     assert _auc(scored["p_order"], scored["ordered_within_day"].astype(int)) >= 0.6
 
 
+def test_later_events_do_not_reach_the_propensity_features(spark):
+    # made-up activity of one shopper: two views, then after the reminder a cart add and an order
+    at = lambda minutes: dt.datetime(2025, 2, 3, 12) + dt.timedelta(minutes=minutes)
+
+    def features(carted, ordered):
+        table = lambda times, time, day: spark.createDataFrame([("u", t, t.date()) for t in times], f"user_id string, {time} timestamp, {day} date")
+        staging = {"stg_page_views": table([at(0), at(5)], "viewed_at", "view_date"), "stg_cart_events": table(carted, "added_at", "cart_date")}
+        return models.propensity_frame(staging, table(ordered, "ordered_at", "order_date")).first().asDict()
+
+    before, after = features([at(3)], []), features([at(3), at(20)], [at(30)])
+    assert (before.pop("label"), after.pop("label")) == (0.0, 1.0)
+    assert before == after and before["early_cart_adds"] == 1
+    assert features([], [at(9)])["label"] == 0.0
+    assert features([], [at(10 + 24 * 60)])["label"] == 1.0
+    assert features([], [at(11 + 24 * 60)])["label"] == 0.0
+
+
 def test_demand_forecast_is_the_weekday_mean(spark, layers):
     fc = models.category_demand_forecast(layers.fct_orders).toPandas()
     sold = (layers.fct_orders.where(~F.col("is_failed") & F.col("quantity").isNotNull())

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from shopstream.functions import conversion_rate, event_time, is_failed, line_total
+from shopstream.functions import conversion_rate, event_time, is_failed, line_total, money_sum
 
 
 def test_event_time_accepts_only_iso_text(spark):
@@ -35,3 +35,18 @@ def test_line_total_and_failure_flag(spark):
                                "q int, p double, s string")
     rows = df.select(line_total("q", "p").alias("t"), is_failed("s").alias("f")).collect()
     assert [(r["t"], r["f"]) for r in rows] == [(59.97, True), (2.01, False), (0.13, False)]
+
+
+def test_large_counts_and_amounts_stay_exact(spark):
+    df = spark.createDataFrame([(500, 10_000_001, 1, 1e20), (5, 0, 2, 0.005)], "n long, d long, q int, p double")
+    rows = df.select(conversion_rate("n", "d"), line_total("q", "p")).collect()
+    assert [tuple(r) for r in rows] == [(0.0, 1e20), (None, 0.01)]
+    totals = lambda amounts: spark.createDataFrame([(a,) for a in amounts], "a double").agg(money_sum("a")).first()[0]
+    assert totals([0.004] * 3) == 0.01
+    assert totals([1e20, 1.0]) == 1e20 and totals([1e40, 1.0]) == 1e40
+    assert totals([None]) is None
+
+
+def test_event_time_ends_where_the_text_ends(spark):
+    df = spark.createDataFrame([("2025-02-03T10:00:00\n",)], "t string")
+    assert df.select(event_time("t")).first()[0] is None

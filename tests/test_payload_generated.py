@@ -9,7 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shopstream.operators.bronze import parse_messages
+from shopstream.operators.bronze import is_json_object, parse_messages
 from shopstream.schemas import PAYLOAD_FIELDS
 from tests.messages import messages_df
 
@@ -73,3 +73,14 @@ def test_parse_matches_reference(spark):
         got = {n: row[n] for n in names}
         assert got == want, (payloads[row["offset"]], got, want)
     assert bronze.where(F.col("event_timestamp").isNotNull()).count() == 0
+
+
+def test_only_one_whole_object_is_an_event(spark):
+    """Made-up payloads at the edges of what counts as one JSON object."""
+    good = ['\t\n {"event_id": "a"} ', '{"event_id": "b", "event_id": "a"}', '{}']
+    bad = ['{"event_id": "a"} trailing', '{"event_id": "a"}, {"event_id": "b"}', '[{"event_id": "a"}]', '"a"', "", None, "NaN"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    found = {r["i"] for r in df.where(is_json_object(F.col("t"))).collect()}
+    assert found == set(range(len(good)))
+    numbers = parse_messages(messages_df(spark, ['{"event_id": "a", "price": NaN}', '{"event_id": "a", "price": "Infinity"}']))
+    assert [r["price"] for r in numbers.collect()] == [None, None]

@@ -2,8 +2,11 @@
 
     python -m shopstream job fct_conversion_funnel /data/shop --output /lake/reports/funnel
     python -m shopstream refresh --bronze /lake/bronze --silver /lake/silver --gold /lake/gold
+    python -m shopstream silver --bronze /lake/bronze --silver /lake/silver
+    python -m shopstream gold --silver /lake/silver --gold /lake/gold
     python -m shopstream checks --silver /lake/silver
     python -m shopstream ingest --source /landing/shop_events --bronze /lake/bronze
+    python -m shopstream ingest --kafka broker:9092 --topic shop_events --bronze /lake/bronze
 """
 
 from __future__ import annotations
@@ -38,11 +41,23 @@ def main(argv: list[str] | None = None) -> None:
     ref.add_argument("--gold", required=True)
     ref.add_argument("--run-id", default=None)
 
+    slv = sub.add_parser("silver", help="only upsert Silver from Bronze")
+    slv.add_argument("--bronze", required=True)
+    slv.add_argument("--silver", required=True)
+
+    gld = sub.add_parser("gold", help="only check stored Silver and rebuild Gold from it")
+    gld.add_argument("--silver", required=True)
+    gld.add_argument("--gold", required=True)
+
     chk = sub.add_parser("checks", help="run the data checks on stored Silver; exit 1 on failure")
     chk.add_argument("--silver", required=True)
 
     ing = sub.add_parser("ingest", help="stream messages from a landing folder into Bronze")
-    ing.add_argument("--source", required=True)
+    source = ing.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="landing folder or glob of message files")
+    source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers; needs the Kafka connector")
+    ing.add_argument("--topic", default="shop_events")
+    ing.add_argument("--starting-offsets", default="latest", help="where the first start begins")
     ing.add_argument("--bronze", required=True)
     ing.add_argument("--checkpoint", default=None)
     ing.add_argument("--once", action="store_true", help="process what is there, then stop")
@@ -63,6 +78,14 @@ def main(argv: list[str] | None = None) -> None:
         run_id = args.run_id or run_time.strftime("%Y-%m-%dT%H")
         refresh.hourly_refresh(spark, args.bronze, args.silver, args.gold, run_id,
                                run_time).show(truncate=False)
+    elif args.command == "silver":
+        from shopstream.plans import refresh
+        refresh.silver_refresh(spark, spark.read.parquet(args.bronze), args.silver).show(truncate=False)
+    elif args.command == "gold":
+        from shopstream.operators.quality import assert_checks_pass
+        from shopstream.plans import refresh
+        assert_checks_pass(refresh.run_data_checks(spark, args.silver))
+        refresh.gold_build(spark, args.silver, args.gold).show(truncate=False)
     elif args.command == "checks":
         from shopstream.operators.quality import DataCheckError, assert_checks_pass
         from shopstream.plans import refresh
@@ -73,11 +96,13 @@ def main(argv: list[str] | None = None) -> None:
         except DataCheckError as err:
             raise SystemExit(f"data checks failed: {err}") from err
     else:
+        from shopstream.sources.messages import kafka_stream
         from shopstream.streaming import ingest
+        source = args.source or kafka_stream(spark, args.kafka, args.topic, args.starting_offsets)
         if args.once:
-            ingest.run_bronze_ingest(spark, args.source, args.bronze, args.checkpoint)
+            ingest.run_bronze_ingest(spark, source, args.bronze, args.checkpoint)
         else:
-            ingest.start_bronze_ingest(spark, args.source, args.bronze,
+            ingest.start_bronze_ingest(spark, source, args.bronze,
                                        args.checkpoint).awaitTermination()
 
 

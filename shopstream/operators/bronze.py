@@ -36,7 +36,8 @@ def parse_object(text, schema) -> Column:
     """
     elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
                            {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
-    return F.when(F.size(elements) == 1, elements[0])
+    # inside the lambda the parsed array has a name, so each use does not parse again
+    return F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == 1, parsed[0]))[0]
 
 
 def is_json_object(text) -> Column:

@@ -54,7 +54,7 @@ def start_bronze_ingest(spark: SparkSession, source: str | DataFrame, bronze_pat
     return writer.start(bronze_path)
 
 
-def run_bronze_ingest(spark: SparkSession, source: str, bronze_path: str,
+def run_bronze_ingest(spark: SparkSession, source: str | DataFrame, bronze_path: str,
                       checkpoint: str | None = None, extra_fields=(),
                       max_files_per_trigger: int | None = None) -> None:
     """Process all available input and wait for it (scheduled or test runs).

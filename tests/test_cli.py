@@ -33,3 +33,12 @@ def test_ingest_once_appends_landed_messages(spark, workdir):
     main(["ingest", "--source", f"{landing}/*", "--bronze", bronze, "--once"])
     main(["ingest", "--source", f"{landing}/*", "--bronze", bronze, "--once"])
     assert spark.read.parquet(bronze).count() == len(GOLDEN)
+
+
+def test_silver_and_gold_run_as_steps_of_their_own(spark, workdir):
+    bronze, silver, gold = f"{workdir}/bronze", f"{workdir}/silver", f"{workdir}/gold"
+    parse_messages(messages_df(spark, GOLDEN)).write.parquet(bronze)
+    main(["silver", "--bronze", bronze, "--silver", silver])
+    for _ in range(2):  # a retry works from what is stored
+        main(["gold", "--silver", silver, "--gold", gold])
+    assert refresh.read_gold(spark, gold)["fct_conversion_funnel"].count() == 2

@@ -3,8 +3,12 @@
 from pyspark.sql import functions as F
 
 from shopstream.operators.bronze import parse_messages
+from shopstream.operators.cleaning import clean_events
+from shopstream.operators.silver import route_all
 from shopstream.plans.layers import Layers
-from shopstream.sources.publish import TYPE_FIELDS, encode_silver_events
+from shopstream.sources.messages import read_messages
+from shopstream.sources.publish import TYPE_FIELDS, encode_silver_events, write_messages
+from tests.messages import GOLDEN, messages_df
 
 
 def test_encoded_events_parse_back_to_silver(spark, sf001):
@@ -25,3 +29,12 @@ def test_encoded_events_parse_back_to_silver(spark, sf001):
     assert encoded.count() == sum(df.count() for df in silver.values())
     sample = encoded.where("event_type = 'page_view'").first()["value"].decode("utf-8")
     assert "quantity" not in sample and "session_id" in sample
+
+
+def test_written_messages_can_be_ingested(spark, workdir):
+    silver = route_all(clean_events(parse_messages(messages_df(spark, GOLDEN))))
+    write_messages(encode_silver_events(silver), f"{workdir}/topic")
+    messages = read_messages(spark, f"{workdir}/topic")
+    assert messages.select("partition", "offset").distinct().count() == messages.count()
+    again = route_all(clean_events(parse_messages(messages)))
+    assert {n: df.count() for n, df in again.items()} == {n: df.count() for n, df in silver.items()}

@@ -4,6 +4,7 @@
     python -m shopstream refresh --bronze /lake/bronze --silver /lake/silver --gold /lake/gold
     python -m shopstream silver --bronze /lake/bronze --silver /lake/silver
     python -m shopstream gold --silver /lake/silver --gold /lake/gold
+    python -m shopstream dashboards --gold /lake/gold --output /lake/dashboards
     python -m shopstream checks --silver /lake/silver
     python -m shopstream ingest --source /landing/shop_events --bronze /lake/bronze
     python -m shopstream ingest --kafka broker:9092 --topic shop_events --bronze /lake/bronze
@@ -49,6 +50,10 @@ def main(argv: list[str] | None = None) -> None:
     gld.add_argument("--silver", required=True)
     gld.add_argument("--gold", required=True)
 
+    dsh = sub.add_parser("dashboards", help="rebuild the dashboard tables from stored Gold")
+    dsh.add_argument("--gold", required=True)
+    dsh.add_argument("--output", required=True)
+
     chk = sub.add_parser("checks", help="run the data checks on stored Silver; exit 1 on failure")
     chk.add_argument("--silver", required=True)
 
@@ -86,6 +91,9 @@ def main(argv: list[str] | None = None) -> None:
         from shopstream.plans import refresh
         assert_checks_pass(refresh.run_data_checks(spark, args.silver))
         refresh.gold_build(spark, args.silver, args.gold).show(truncate=False)
+    elif args.command == "dashboards":
+        from shopstream.plans import refresh
+        refresh.publish_dashboards(spark, args.gold, args.output).show(truncate=False)
     elif args.command == "checks":
         from shopstream.operators.quality import DataCheckError, assert_checks_pass
         from shopstream.plans import refresh

@@ -227,3 +227,68 @@ def product_performance_full_catalog(catalog: DataFrame, stg_page_views: DataFra
                     zero_fill("total_cart_adds").alias("total_cart_adds"),
                     zero_fill("total_orders").alias("total_orders"),
                     zero_fill("total_revenue", 0.0).alias("total_revenue"))
+
+
+def abandoned_carts(staging: dict[str, DataFrame]) -> DataFrame:
+    """Cart adds that no order of the same user and product followed.
+
+    Only the latest order of a user and product matters, so the join sees one row
+    for each of them however often a product was ordered.
+    """
+    last = (staging["stg_orders"].groupBy("user_id", "product_id")
+            .agg(F.max("ordered_at").alias("_last_order")))
+    return (staging["stg_cart_events"].join(last, ["user_id", "product_id"], "left")
+            .where(F.col("_last_order").isNull() | (F.col("_last_order") < F.col("added_at")))
+            .select("event_id", "user_id", "product_id", "product_name", "quantity", "line_total", "added_at"))
+
+
+def order_journeys(staging: dict[str, DataFrame]) -> DataFrame:
+    """Each order with the latest view and cart add of its product by its user.
+
+    An as-of search in two steps, so that no sort holds more than one day of a user
+    and product: a window finds the latest step of the order's own day, and one row
+    for each day carries the latest step of the days before.
+    """
+    key = ["user_id", "product_id"]
+
+    def steps(name: str, at: str, step: str) -> DataFrame:
+        return (staging[name].where(F.col("product_id").isNotNull())
+                .select(*key, F.col(at).alias("at"), F.struct(F.col(at).alias("at"), "event_id").alias(step)))
+
+    orders = staging["stg_orders"].select(*key, F.col("ordered_at").alias("at"), "event_id", "order_id")
+    rows = (steps("stg_page_views", "viewed_at", "view")
+            .unionByName(steps("stg_cart_events", "added_at", "cart"), allowMissingColumns=True)
+            .unionByName(orders, allowMissingColumns=True)
+            .withColumn("day", F.to_date("at")))
+    so_far = (Window.partitionBy(*key, "day").orderBy("at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*key, "day").agg(F.max("view").alias("view"), F.max("cart").alias("cart"))
+              .select(*key, "day", F.max("view").over(earlier).alias("view_before"),
+                      F.max("cart").over(earlier).alias("cart_before")))
+    found = (rows.withColumn("view", F.max("view").over(so_far)).withColumn("cart", F.max("cart").over(so_far))
+             .where(F.col("event_id").isNotNull()).join(before, [*key, "day"], "left")
+             .withColumn("view", F.coalesce("view", "view_before"))
+             .withColumn("cart", F.coalesce("cart", "cart_before")))
+    seconds = lambda step: (F.unix_micros("at") - F.unix_micros(f"{step}.at")) / 1e6
+    return found.select("event_id", "order_id", "user_id", "product_id", F.col("at").alias("ordered_at"),
+                        F.col("view.event_id").alias("view_event_id"), F.col("cart.event_id").alias("cart_event_id"),
+                        seconds("view").alias("seconds_from_view"), seconds("cart").alias("seconds_from_cart"))
+
+
+def weekly_cohort_retention(staging: dict[str, DataFrame]) -> DataFrame:
+    """How many users of each first week are active in that and later weeks.
+
+    Activity shrinks to one row for each user and week before users are compared.
+    """
+    dates = [staging[name].select("user_id", F.trunc(day, "week").alias("week"))
+             for name, day in (("stg_page_views", "view_date"), ("stg_cart_events", "cart_date"),
+                               ("stg_orders", "order_date"))]
+    weeks = reduce(DataFrame.unionByName, dates).distinct()
+    active = (weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+              .withColumn("weeks_since", (F.date_diff("week", "cohort_week") / 7).cast("int"))
+              .groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("active_users")))
+    first = F.when(F.col("weeks_since") == 0, F.col("active_users"))
+    return (active.withColumn("cohort_size", F.max(first).over(Window.partitionBy("cohort_week")))
+            .select("cohort_week", "weeks_since", "cohort_size", "active_users",
+                    conversion_rate("active_users", "cohort_size").alias("retention_rate")))

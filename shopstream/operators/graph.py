@@ -1,86 +1,67 @@
 """Product co-view clusters: products linked by shared same-day viewers.
 
 Two products are linked when at least ``min_users`` distinct users each viewed
-both on one day.  Counting that naively pairs every two products inside every
-(user, day) group, which is quadratic in the largest group: a crawler viewing
-the whole catalog daily would produce catalog-squared pairs in one task.  The
-count is split exactly instead:
-
-* light users (every day-set at most ``max_group`` products): their day-sets
-  are expanded into pairs, at most ``max_group / 2`` pairs per view;
-* heavy users (some larger day-set) are never expanded.  For a pair that some
-  light user produced, heavy co-viewers are counted by joining the pair with
-  heavy memberships (user, day, product) on both products;
-* a pair with no light co-viewer needs at least ``min_users`` heavy ones.  For
-  every choice of that many distinct heavy users and one day of each, all
-  products in the intersection of their day-sets are pairwise linked, so that
-  intersection is one clique and is linked as a star around its least product.
-  With fewer heavy users than ``min_users`` this step produces nothing.
-
-Components are then found by min-label propagation with pointer jumping; each
-round is a few joins and aggregations, and the labels are checkpointed to the
+both on one day.  Counting that for all pairs inside every (user, day) group is
+quadratic in the largest group: a crawler viewing the whole catalog daily would
+produce catalog-squared pairs in one task.  Clusters need far fewer pairs:
+
+* first only pairs with a hub are counted, a hub being one of the most viewed
+  products of a (user, day) group.  That is a few pairs for each view, and joins
+  nearly all linked products into clusters;
+* a link that is still missing lies between two clusters.  So the second step
+  counts only pairs of products from different clusters, and of these none inside
+  the largest one.  Products with too few viewers for any link are left out before.
+
+Both steps count all viewers alike, so the clusters are exact whatever the sizes
+of the groups.  Components are found by min-label propagation with pointer jumping;
+each round is a few joins and aggregations, and the labels are checkpointed to the
 session's checkpoint folder so the lineage stays short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.session import shared_dir
 
+HUBS = 4  # for each user and day
 
-def _memberships(stg_page_views: DataFrame) -> DataFrame:
-    return (stg_page_views.where(F.col("product_id").isNotNull())
-            .select("user_id", F.col("view_date").alias("d"), F.col("product_id").alias("p"))
-            .distinct())
 
+def _memberships(stg_page_views: DataFrame, min_users: int) -> DataFrame:
+    """Distinct (user, day, product) with the product's number of viewers, if it has enough for a link."""
+    views = (stg_page_views.where(F.col("product_id").isNotNull())
+             .select("user_id", F.col("view_date").alias("d"), F.col("product_id").alias("p"))
+             .distinct())
+    viewers = (views.select("p", "user_id").distinct().groupBy("p").agg(F.count(F.lit(1)).alias("viewers"))
+               .where(F.col("viewers") >= min_users))
+    return views.join(viewers, "p")
 
-def coview_links(stg_page_views: DataFrame, min_users: int = 3,
-                 max_group: int = 64) -> DataFrame:
-    """Links (a, b), a < b, between products co-viewed by enough users.
 
-    Every returned link is a true link, and together they connect exactly the
-    linked products: cliques found among heavy users are returned as stars.
-    """
-    views = _memberships(stg_page_views)
-    sizes = views.groupBy("user_id", "d").agg(F.count(F.lit(1)).alias("n"))
-    heavy_users = (sizes.where(F.col("n") > max_group).select("user_id").distinct())
-    light = views.join(heavy_users, "user_id", "left_anti")
-    heavy = views.join(heavy_users, "user_id", "left_semi")
-
-    # pairs from light day-sets, with their distinct light co-viewers
-    left = light.select("user_id", "d", F.col("p").alias("a"))
-    right = light.select("user_id", "d", F.col("p").alias("b"))
-    light_pairs = (left.join(right, ["user_id", "d"]).where(F.col("a") < F.col("b"))
-                   .select("a", "b", "user_id").distinct()
-                   .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_light")))
-
-    # heavy co-viewers of those pairs, found through memberships of both products
-    undecided = light_pairs.where(F.col("n_light") < min_users)
-    ha = heavy.select(F.col("user_id").alias("h"), "d", F.col("p").alias("a"))
-    hb = heavy.select(F.col("user_id").alias("h"), "d", F.col("p").alias("b"))
-    heavy_counts = (undecided.select("a", "b").join(ha, "a").join(hb, ["h", "d", "b"], "left_semi")
-                    .select("a", "b", "h").distinct()
-                    .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_heavy")))
-    mixed = (undecided.join(heavy_counts, ["a", "b"])
-             .where(F.col("n_light") + F.col("n_heavy") >= min_users).select("a", "b"))
-    linked = light_pairs.where(F.col("n_light") >= min_users).select("a", "b").unionByName(mixed)
-
-    return linked.unionByName(_heavy_cliques(heavy, min_users)).distinct()
-
-
-def _heavy_cliques(heavy: DataFrame, min_users: int) -> DataFrame:
-    """Star links inside intersections of day-sets of ``min_users`` distinct heavy users."""
-    parts = [heavy.select("p", F.col("user_id").alias("h0"), F.col("d").alias("d0"))]
-    combo = parts[0]
-    for i in range(1, min_users):
-        nxt = heavy.select("p", F.col("user_id").alias(f"h{i}"), F.col("d").alias(f"d{i}"))
-        combo = combo.join(nxt, "p").where(F.col(f"h{i - 1}") < F.col(f"h{i}"))
-    key = [c for i in range(min_users) for c in (f"h{i}", f"d{i}")]
-    hub = combo.groupBy(*key).agg(F.min("p").alias("hub"))
-    stars = combo.join(hub, key).where(F.col("p") != F.col("hub"))
-    return stars.select(F.least("hub", "p").alias("a"), F.greatest("hub", "p").alias("b"))
+def _shared(left: DataFrame, right: DataFrame, wanted: Column, min_users: int) -> DataFrame:
+    """Pairs (a, b), a < b, of ``wanted`` products that enough users viewed on one day."""
+    return (left.join(right, ["user_id", "d"]).where(wanted)
+            .select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), "user_id").distinct()
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_users).select("a", "b"))
+
+
+def hub_links(views: DataFrame, min_users: int = 3) -> DataFrame:
+    """Links (a, b) between products and the hubs they were viewed with."""
+    popular = Window.partitionBy("user_id", "d").orderBy(F.col("viewers").desc(), "p")
+    hubs = (views.withColumn("place", F.row_number().over(popular)).where(F.col("place") <= HUBS)
+            .select("user_id", "d", F.col("p").alias("q")))
+    return _shared(views, hubs, F.col("p") != F.col("q"), min_users)
+
+
+def cross_links(views: DataFrame, clusters: DataFrame, min_users: int = 3) -> DataFrame:
+    """All links (a, b) between products of different ``clusters`` (node, component)."""
+    largest = (clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+               .orderBy(F.col("n").desc(), "component").first())
+    known = (views.join(clusters.withColumnRenamed("node", "p"), "p", "left")
+             .select("user_id", "d", "p", F.coalesce("component", "p").alias("c")))
+    inside = F.col("c") == F.lit(largest["component"] if largest else None)
+    outside = known.where(~F.coalesce(inside, F.lit(False))).select("user_id", "d", F.col("p").alias("q"), F.col("c").alias("e"))
+    return _shared(known, outside, F.col("c") != F.col("e"), min_users)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -113,10 +94,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels.select("node", F.col("label").alias("component"))
 
 
-def product_coview_components(stg_page_views: DataFrame, min_users: int = 3,
-                              max_group: int = 64) -> DataFrame:
+def product_coview_components(stg_page_views: DataFrame, min_users: int = 3) -> DataFrame:
     """One row per linked product: its component (least product id) and size."""
-    comps = connected_components(coview_links(stg_page_views, min_users, max_group))
+    shared_dir(stg_page_views.sparkSession)  # makes sure a checkpoint folder is set
+    views = _memberships(stg_page_views, min_users).checkpoint()
+    links = hub_links(views, min_users).checkpoint()
+    comps = connected_components(links)
+    missing = cross_links(views, comps, min_users).checkpoint()
+    if not missing.isEmpty():
+        comps = connected_components(links.unionByName(missing))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("product_id"), F.col("component").alias("component_id"),

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.functions import money_sum
 from shopstream.operators import (analytics, approx, audit, cleaning, dashboard, graph, marts,
                                   models, sessions)
 from shopstream.operators.quality import check_suite
@@ -23,7 +24,7 @@ from shopstream.plans.layers import (LATE_MESSAGES, SHOP_MESSAGES, Layers, read_
                                      table_path)
 from shopstream.session import configure, new_work_dir
 from shopstream.sources.messages import read_messages
-from shopstream.sources.publish import encode_silver_events
+from shopstream.sources.publish import TYPE_FIELDS, encode_silver_events
 
 
 def _layers(spark: SparkSession, data_dir: str, late: bool = False,
@@ -64,6 +65,11 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.duplicate_delivery_report(_layers(spark, data_dir).bronze_with_raw)
 
 
+def message_fate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered message by broker day and what became of it."""
+    return audit.message_fates(_layers(spark, data_dir).bronze)
+
+
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset gaps and repeated rows per topic partition: nothing lost or doubled."""
     configure(spark)
@@ -297,6 +303,21 @@ def repeat_customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.repeat_customer_stats(_layers(spark, data_dir).fct_orders)
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart adds without a later order, with their value, for reminders."""
+    return analytics.abandoned_carts(_layers(spark, data_dir, share=("product_id", "product_name")).staging)
+
+
+def order_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the view and the cart add that led to it."""
+    return analytics.order_journeys(_layers(spark, data_dir, share=("product_id",)).staging)
+
+
+def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each weekly cohort come back in later weeks."""
+    return analytics.weekly_cohort_retention(_layers(spark, data_dir, share=()).staging)
+
+
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, cart adds, orders and revenue per user and day."""
     layers = _layers(spark, data_dir, share=())
@@ -466,6 +487,51 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.gold_build(spark, lake.silver, lake.gold)
 
 
+def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the four dashboard tables, stored from the Gold marts."""
+    lake = Lake(spark)
+    lake.load_bronze(data_dir, SHOP_MESSAGES)
+    lake.refresh_silver()
+    refresh.gold_build(spark, lake.silver, lake.gold)
+    return refresh.publish_dashboards(spark, lake.gold, f"{lake.root}/dashboards")
+
+
+def stepwise_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue of the marts after each of two Gold steps.
+
+    Silver and Gold run as steps of their own.  The late backlog reaches Bronze before
+    the first Gold step, which reads stored Silver and so doesn't show it yet.
+    """
+    lake = Lake(spark)
+    lake.load_bronze(data_dir, SHOP_MESSAGES)
+    lake.refresh_silver()
+    lake.load_bronze(data_dir, LATE_MESSAGES)
+    parts = []
+    for step in (1, 2):
+        if step == 2:
+            lake.refresh_silver()
+        refresh.gold_build(spark, lake.silver, lake.gold)
+        for name, df in refresh.read_gold(spark, lake.gold).items():
+            revenue = money_sum("revenue" if name == "fct_orders" else "total_revenue")
+            parts.append(df.agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(revenue, F.lit(0.0)).alias("total_revenue"))
+                         .select(F.lit(step).alias("gold_step"), F.lit(name).alias("table_name"), "n_rows", "total_revenue"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def silver_replay_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events of Silver tables rebuilt from messages made of saved ones."""
+    lake = Lake(spark)
+    lake.load_bronze(data_dir, SHOP_MESSAGES)
+    lake.refresh_silver()
+    rebuilt = Lake(spark, "rebuilt-lake")
+    refresh.replay_silver(spark, lake.silver, f"{rebuilt.root}/topic", rebuilt.bronze, rebuilt.silver)
+    tables = refresh.read_silver(spark, rebuilt.silver)
+    events = [df.withColumn("event_type", F.lit(TYPE_FIELDS[name][0])) for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events).select(
+        "event_type", "event_id", "user_id", "session_id", "product_id", "product_name", "category", "quantity", "price",
+        "line_total", "order_id", "total_amount", "payment_method", "status", "is_failed", "event_timestamp")
+
+
 def hourly_refresh(spark: SparkSession, data_dir: str, run_id: str = "hourly",
                    run_time: _dt.datetime | None = None) -> DataFrame:
     """One scheduled refresh over a fresh lake.

@@ -530,6 +530,94 @@ UNION ALL SELECT 'fct_conversion_funnel', count(*) FROM funnel
 UNION ALL SELECT 'dim_product_performance', count(*) FROM products"""
 
 
+ABANDONED_CARTS_SQL = LAYERS + """
+SELECT event_id, user_id, product_id, product_name, quantity, line_total, added_at
+FROM stg_cart_events c
+WHERE NOT EXISTS (SELECT 1 FROM stg_orders o WHERE o.user_id = c.user_id AND o.product_id = c.product_id
+                  AND o.ordered_at >= c.added_at)"""
+
+
+def _latest_step(step: str, table: str, at: str) -> str:
+    return f"""
+{step} AS (
+    SELECT o.event_id AS order_event, s.event_id AS step_event, epoch_us(o.ordered_at) - epoch_us(s.{at}) AS us
+    FROM stg_orders o JOIN {table} s
+      ON o.user_id = s.user_id AND o.product_id = s.product_id AND s.{at} <= o.ordered_at
+    QUALIFY row_number() OVER (PARTITION BY o.event_id ORDER BY s.{at} DESC, s.event_id DESC) = 1
+)"""
+
+
+ORDER_JOURNEYS_SQL = (LAYERS + "," + _latest_step("last_view", "stg_page_views", "viewed_at") + ","
+                      + _latest_step("last_cart", "stg_cart_events", "added_at") + """
+SELECT o.event_id, o.order_id, o.user_id, o.product_id, o.ordered_at, v.step_event, c.step_event, v.us / 1e6, c.us / 1e6
+FROM stg_orders o LEFT JOIN last_view v ON v.order_event = o.event_id
+                  LEFT JOIN last_cart c ON c.order_event = o.event_id""")
+
+WEEKLY_COHORT_RETENTION_SQL = LAYERS + f""",
+activity AS (
+    SELECT user_id, view_date AS day FROM stg_page_views
+    UNION ALL SELECT user_id, cart_date FROM stg_cart_events
+    UNION ALL SELECT user_id, order_date FROM stg_orders
+),
+cohort AS (SELECT user_id, CAST(date_trunc('week', min(day)) AS DATE) AS cohort_week FROM activity GROUP BY 1),
+size AS (SELECT cohort_week, count(*) AS cohort_size FROM cohort GROUP BY 1),
+active AS (
+    SELECT cohort_week, CAST(date_diff('day', cohort_week, CAST(date_trunc('week', day) AS DATE)) // 7 AS INTEGER) AS weeks_since,
+           count(DISTINCT user_id) AS active_users
+    FROM activity JOIN cohort USING (user_id) GROUP BY 1, 2
+)
+SELECT cohort_week, weeks_since, cohort_size, active_users, {_rate('active_users', 'cohort_size')}
+FROM active JOIN size USING (cohort_week)"""
+
+MESSAGE_FATES_SQL = LAYERS + """,
+survivors AS (SELECT *, row_number() OVER (PARTITION BY event_id
+                  ORDER BY kafka_timestamp DESC, "partition" DESC, "offset" DESC) AS copy_rank FROM valid),
+fates AS (
+    SELECT kafka_timestamp, 'quarantined' AS fate FROM bronze
+    WHERE event_id IS NULL OR user_id IS NULL OR event_type IS NULL OR event_timestamp IS NULL
+    UNION ALL
+    SELECT kafka_timestamp, CASE
+        WHEN copy_rank > 1 THEN 'superseded'
+        WHEN event_type = 'page_view' THEN 'page_views'
+        WHEN event_type = 'add_to_cart' THEN CASE WHEN quantity IS NULL OR price IS NULL THEN 'incomplete' ELSE 'cart_events' END
+        WHEN event_type = 'order_placed' THEN CASE WHEN order_id IS NULL OR total_amount IS NULL THEN 'incomplete' ELSE 'orders' END
+        ELSE 'unrouted' END
+    FROM survivors
+)
+SELECT CAST(kafka_timestamp AS DATE), fate, count(*) FROM fates GROUP BY 1, 2"""
+
+DASHBOARD_POINTS_SQL = f"""
+SELECT 'dash_total_revenue', CAST(order_date AS VARCHAR), revenue FROM ({TOTAL_REVENUE_TREND_SQL})
+UNION ALL SELECT 'dash_revenue_by_category', category, revenue FROM ({REVENUE_BY_CATEGORY_SQL})
+UNION ALL SELECT 'dash_funnel_stages', stage, CAST(users AS DOUBLE) FROM ({FUNNEL_STAGES_SQL})
+UNION ALL SELECT 'dash_product_ranking', product_id, total_revenue FROM ({PRODUCT_RANKING_SQL})"""
+
+
+def _gold_totals(layers: str, step: int) -> str:
+    return layers + _FUNNEL_BODY + _PRODUCT_BODY + f"""
+SELECT {step} AS gold_step, 'fct_orders' AS table_name, count(*) AS n_rows, coalesce({_money('revenue')}, 0.0) AS total_revenue
+FROM fct_orders
+UNION ALL SELECT {step}, 'fct_conversion_funnel', count(*), coalesce({_money('total_revenue')}, 0.0) FROM funnel
+UNION ALL SELECT {step}, 'dim_product_performance', count(*), coalesce({_money('total_revenue')}, 0.0) FROM products"""
+
+
+STEPWISE_REFRESH_SQL = f"SELECT * FROM ({_gold_totals(LAYERS, 1)}) UNION ALL SELECT * FROM ({_gold_totals(_BOTH, 2)})"
+
+SILVER_REPLAY_SQL = LAYERS + """
+SELECT 'page_view' AS event_type, event_id, user_id, session_id, product_id, product_name, category, NULL AS quantity,
+       NULL AS price, NULL AS line_total, NULL AS order_id, NULL AS total_amount, NULL AS payment_method, NULL AS status,
+       NULL AS is_failed, viewed_at AS event_timestamp
+FROM stg_page_views
+UNION ALL
+SELECT 'add_to_cart', event_id, user_id, NULL, product_id, product_name, category, quantity, price, line_total,
+       NULL, NULL, NULL, NULL, NULL, added_at
+FROM stg_cart_events
+UNION ALL
+SELECT 'order_placed', event_id, user_id, NULL, product_id, product_name, category, quantity, price, NULL,
+       order_id, total_amount, payment_method, status, is_failed, ordered_at
+FROM stg_orders"""
+
+
 # Job name -> reference query.
 BY_JOB = {
     "cleaning_audit": CLEANING_AUDIT_SQL,
@@ -582,4 +670,11 @@ BY_JOB = {
     "late_event_restatement": LATE_RESTATEMENT_SQL,
     "incremental_gold_by_day": INCREMENTAL_FUNNEL_SQL,
     "gold_build": GOLD_BUILD_SQL,
+    "abandoned_carts": ABANDONED_CARTS_SQL,
+    "order_journeys": ORDER_JOURNEYS_SQL,
+    "weekly_cohort_retention": WEEKLY_COHORT_RETENTION_SQL,
+    "message_fate_audit": MESSAGE_FATES_SQL,
+    "dashboard_publish": DASHBOARD_POINTS_SQL,
+    "stepwise_refresh": STEPWISE_REFRESH_SQL,
+    "silver_replay_rebuild": SILVER_REPLAY_SQL,
 }

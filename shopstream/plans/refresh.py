@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstream.operators import dashboard
 from shopstream.operators.audit import bronze_availability
 from shopstream.operators.bronze import parse_messages
 from shopstream.operators.cleaning import clean_events
@@ -29,7 +30,9 @@ from shopstream.operators.quality import assert_checks_pass, run_checks
 from shopstream.operators.silver import route_all
 from shopstream.operators.staging import register_staging_views, staging_relations
 from shopstream.schemas import AUDIT_COLUMNS, GOLD_TABLES, SILVER_TABLES
+from shopstream.sources.publish import encode_silver_events, write_messages
 from shopstream.sources.tables import read_table, upsert_table, validate_keys, write_table
+from shopstream.streaming.ingest import read_bronze, run_bronze_ingest
 
 
 def _now() -> _dt.datetime:
@@ -90,6 +93,47 @@ def gold_build(spark: SparkSession, silver_root: str, gold_root: str) -> DataFra
     return table_counts(read_gold(spark, gold_root))
 
 
+# Stored dashboard tables, each with the columns of its chart's labels and values.
+CHARTS = {
+    "dash_total_revenue": ("order_date", "revenue"),
+    "dash_revenue_by_category": ("category", "revenue"),
+    "dash_funnel_stages": ("stage", "users"),
+    "dash_product_ranking": ("product_id", "total_revenue"),
+}
+
+
+def publish_dashboards(spark: SparkSession, gold_root: str, dashboard_root: str) -> DataFrame:
+    """Rebuild the four dashboard tables from stored Gold alone.
+
+    Each replaces its predecessor once it is complete.  Returns their points as
+    (chart, label, value), read from the stored tables.
+    """
+    gold = read_gold(spark, gold_root)
+    tables = {
+        "dash_total_revenue": dashboard.total_revenue_trend(gold["fct_orders"]),
+        "dash_revenue_by_category": dashboard.revenue_by_category(gold["fct_orders"]),
+        "dash_funnel_stages": dashboard.funnel_stages(gold["fct_conversion_funnel"]),
+        "dash_product_ranking": dashboard.product_ranking(gold["dim_product_performance"]),
+    }
+    for name, df in tables.items():
+        write_table(df, f"{dashboard_root}/{name}")
+    points = [read_table(spark, f"{dashboard_root}/{name}").select(
+        F.lit(name).alias("chart"), F.col(label).cast("string").alias("label"), F.col(value).cast("double").alias("value"))
+        for name, (label, value) in CHARTS.items()]
+    return reduce(DataFrame.unionByName, points)
+
+
+def replay_silver(spark: SparkSession, saved_silver: str, topic_path: str, bronze_path: str, silver_root: str) -> None:
+    """Rebuild Silver at ``silver_root`` from a saved one, by way of messages.
+
+    Every saved event is stored as a message at ``topic_path`` and ingested into
+    Bronze as a stream, from which Silver is refreshed like after any delivery.
+    """
+    write_messages(encode_silver_events(read_silver(spark, saved_silver)), topic_path)
+    run_bronze_ingest(spark, topic_path, bronze_path)
+    silver_refresh(spark, read_bronze(spark, bronze_path), silver_root)
+
+
 def run_data_checks(spark: SparkSession, silver_root: str) -> DataFrame:
     return run_checks(staging_relations(read_silver(spark, silver_root)))
 

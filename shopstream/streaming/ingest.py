@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.bronze import parse_messages
 from shopstream.session import configure
-from shopstream.sources.messages import message_stream
+from shopstream.sources.messages import ENVELOPE_COLUMNS, message_stream
 
 
 def default_checkpoint(bronze_path: str) -> str:
@@ -69,6 +69,18 @@ def run_bronze_ingest(spark: SparkSession, source: str | DataFrame, bronze_path:
         raise query.exception()
 
 
+def backfill_missing(retained: DataFrame, bronze_path: str, landing: str) -> None:
+    """Hand messages that Bronze lacks to its ingest once more.
+
+    ``retained`` are the topic's messages; partition and offset tell them apart.  The
+    missing ones are added to the ``landing`` folder that the ingest reads, so the next
+    run appends them under its own checkpoint, and a second backfill finds none.
+    """
+    known = read_bronze(retained.sparkSession, bronze_path).select("partition", "offset").distinct()
+    missing = retained.join(known, ["partition", "offset"], "left_anti").dropDuplicates(["partition", "offset"])
+    missing.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(landing)
+
+
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """All committed Bronze rows; files of a widened schema are merged by name."""
     return spark.read.option("mergeSchema", "true").parquet(bronze_path)

@@ -5,6 +5,7 @@ import pytest
 from shopstream.__main__ import main
 from shopstream.operators.bronze import parse_messages
 from shopstream.plans import refresh
+from shopstream.sources.tables import read_table
 from tests.messages import GOLDEN, event, messages_df
 
 
@@ -18,6 +19,8 @@ def test_refresh_then_checks(spark, workdir):
     parse_messages(messages_df(spark, GOLDEN)).write.parquet(bronze)
     main(["refresh", "--bronze", bronze, "--silver", silver, "--gold", gold, "--run-id", "t1"])
     assert refresh.read_gold(spark, gold)["fct_conversion_funnel"].count() == 2
+    main(["dashboards", "--gold", gold, "--output", f"{workdir}/dashboards"])
+    assert read_table(spark, f"{workdir}/dashboards/dash_funnel_stages").count() == 3
     main(["checks", "--silver", silver])
     reused = event("order_placed", "e16", "u2", "2024-01-01T15:00:00", "A", 1, 19.99, "o1", 19.99,
                    "success")

@@ -6,7 +6,7 @@ import random
 
 import pandas as pd
 
-from shopstream.operators.graph import coview_links, product_coview_components
+from shopstream.operators.graph import _memberships, hub_links, product_coview_components
 from shopstream.plans.layers import Layers
 
 
@@ -56,11 +56,10 @@ def test_small_groups_and_heavy_users_agree_with_brute_force(spark):
     views = _views(spark, rows)
     pdf = pd.DataFrame(rows, columns=["user_id", "view_date", "product_id"])
     want_links, want = brute_force(pdf, 3)
-    got_links = {(r["a"], r["b"]) for r in coview_links(views, 3, max_group=10).collect()}
-    # heavy-only cliques come back as stars, so the links span the same components
-    assert got_links <= want_links
+    got_links = {(r["a"], r["b"]) for r in hub_links(_memberships(views, 3), 3).collect()}
+    assert got_links and got_links <= want_links
     got = {r["product_id"]: (r["component_id"], r["component_size"])
-           for r in product_coview_components(views, 3, max_group=10).collect()}
+           for r in product_coview_components(views, 3).collect()}
     assert got == want
 
 
@@ -73,8 +72,23 @@ def test_chain_needs_many_hops(spark):
     assert got == {f"P{i:02d}": ("P00", 30) for i in range(30)}
 
 
+def test_links_without_a_hub_are_found(spark):
+    # made-up viewers of one popular group each, who share pairs of rare products
+    day, popular = dt.date(2025, 2, 3), [f"H{i}" for i in range(12)]
+    rows = [(f"fan{i}", day, p) for i in range(30) for p in popular]
+    for pair in range(3):
+        for u in range(3):
+            own = popular[4 * u:4 * u + 4]  # other hubs for each viewer, so no hub links the pair
+            rows += [(f"u{pair}-{u}", day, p) for p in [*own, f"R{pair}a", f"R{pair}b"]]
+    pdf = pd.DataFrame(rows, columns=["user_id", "view_date", "product_id"])
+    _, want = brute_force(pdf, 3)
+    assert want["R0b"] == ("R0a", 2)
+    got = {r["product_id"]: (r["component_id"], r["component_size"])
+           for r in product_coview_components(_views(spark, rows), 3).collect()}
+    assert got == want
+
+
 def test_matches_brute_force_on_the_data(spark, data_root):
-    # at this scale the crawler's day-sets exceed the light bound
     views = Layers.from_folder(spark, f"{data_root}/sf0.1").staging["stg_page_views"]
     pdf = views.select("user_id", "view_date", "product_id").toPandas()
     _, want = brute_force(pdf, 3)

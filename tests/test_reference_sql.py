@@ -53,7 +53,9 @@ def test_job_matches_reference(spark, duck, sf001, name):
 # Rows with nulls, repeats and repeated keys, where such a folder is provided.
 ODD_JOBS = ["cleaning_audit", "fct_orders", "fct_conversion_funnel", "dim_product_performance",
             "malformed_message_quarantine", "duplicate_delivery_report", "user_sessions",
-            "user_sequential_funnel", "product_performance_full_catalog", "ingest_lag_profile"]
+            "user_sequential_funnel", "product_performance_full_catalog", "ingest_lag_profile",
+            "abandoned_carts", "order_journeys", "weekly_cohort_retention", "message_fate_audit",
+            "dashboard_publish", "stepwise_refresh", "silver_replay_rebuild"]
 
 
 @pytest.mark.parametrize("name", ODD_JOBS)

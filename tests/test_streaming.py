@@ -39,6 +39,20 @@ def test_restart_resumes_without_loss_or_repeats(spark, workdir):
     assert min(stamps[o] for o in range(9, 19)) > max(stamps[o] for o in range(9))
 
 
+def test_backfill_appends_only_what_bronze_lacks(spark, workdir):
+    landing, bronze = f"{workdir}/landing", f"{workdir}/bronze"
+    retained = messages_df(spark, [*GOLDEN, None, ""])
+    retained = retained.unionByName(retained.where("offset = 3"))
+    retained.where("offset >= 9").coalesce(1).write.parquet(landing)
+    ingest.run_bronze_ingest(spark, landing, bronze)
+    for _ in range(2):  # the second backfill finds nothing missing
+        ingest.backfill_missing(retained, bronze, landing)
+        ingest.run_bronze_ingest(spark, landing, bronze)
+        assert _rows(ingest.read_bronze(spark, bronze)) == _rows(parse_messages(messages_df(spark, [*GOLDEN, None, ""])))
+    stamps = {r["offset"]: r["ingested_at"] for r in ingest.read_bronze(spark, bronze).collect()}
+    assert min(stamps[o] for o in range(9)) > stamps[9]
+
+
 def test_schema_widening_mid_stream(spark, workdir):
     landing, bronze = f"{workdir}/landing", f"{workdir}/bronze"
     _land(spark, landing, GOLDEN[:3], 0, "part1")

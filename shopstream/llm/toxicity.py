@@ -4,10 +4,9 @@ Labels say which documents are toxic, not which words.  So a word is labelled to
 for training if it, or its beginning, is common among toxic documents and nearly
 absent from clean ones.  The chain then learns from these labelled tokens what toxic
 words look like and how they follow each other.  For each token of a text,
-forward-backward gives the marginal probability of being toxic; the highest marginal
-and the sum of their squares give the document's score, and tokens of at least one half
-give the offending offsets.  Squared, the many tiny marginals of a long clean text don't
-add up to a toxic one.
+forward-backward gives the marginal probability of being toxic.  Tokens of at least one
+half give the offending offsets; their summed marginals and the highest of all give the
+document's score.  The many tiny marginals of a long clean text don't add up to a toxic one.
 
 The model is fitted on the driver on a sample of labelled documents whose size is a
 parameter.  It is a few arrays of fixed size, and scoring runs over all texts.
@@ -119,7 +118,7 @@ def _summaries(words: FlatWords, toxic: np.ndarray) -> np.ndarray:
     most, some = np.zeros(texts), np.diff(words.first) > 0
     if len(toxic):
         most[some] = np.maximum.reduceat(toxic, words.first[:-1][some])
-    return np.stack([np.ones(texts), most, np.log1p(np.bincount(words.text, toxic ** 2, texts))], axis=1)
+    return np.stack([np.ones(texts), most, np.log1p(np.bincount(words.text, toxic * (toxic >= 0.5), texts))], axis=1)
 
 
 def _unlike(words: FlatWords, hashes: np.ndarray) -> np.ndarray:

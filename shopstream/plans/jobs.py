@@ -469,13 +469,14 @@ def silver_merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.refresh_silver()
     before = refresh.read_silver(spark, lake.silver)
     lake.load_bronze(data_dir, LATE_MESSAGES)
-    batches = Layers.from_bronze(spark.read.parquet(lake.bronze)).silver
-    # compare against the pinned previous versions, then apply the upsert
+    run_time = refresh._now()
+    lake.refresh_silver(run_time)
+    batches = refresh.upserted_rows(spark, lake.silver, run_time)
+    # the versions from before the upsert stay readable
     parts = [refresh.merge_metrics(before[name], batches[name])
              .select(F.lit(name).alias("table_name"), "*") for name in before]
     metrics = f"{lake.root}/merge_metrics"
     refresh.write_table(reduce(DataFrame.unionByName, parts), metrics)
-    lake.refresh_silver()
     return refresh.read_table(spark, metrics)
 
 
@@ -587,7 +588,9 @@ def incremental_gold_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     funnel_path = f"{lake.gold}/fct_conversion_funnel"
     before = refresh.read_silver(spark, lake.silver)
     lake.load_bronze(data_dir, LATE_MESSAGES)
-    batches = Layers.from_bronze(spark.read.parquet(lake.bronze)).silver
+    run_time = refresh._now()
+    lake.refresh_silver(run_time)
+    batches = refresh.upserted_rows(spark, lake.silver, run_time)
     new_ids = (Layers.from_folder(spark, data_dir, (LATE_MESSAGES,)).bronze
                .where(F.col("event_id").isNotNull()).select("event_id"))
     days = None
@@ -596,7 +599,6 @@ def incremental_gold_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         days = d if days is None else days.unionByName(d)
     touched_path = f"{lake.root}/touched_days"
     days.distinct().write.parquet(touched_path)
-    lake.refresh_silver()
     staging = register_staging_views(spark, refresh.read_silver(spark, lake.silver))
     funnel = refresh.read_table(spark, funnel_path)
     updated = refresh.refresh_funnel_days(funnel, staging, spark.read.parquet(touched_path))

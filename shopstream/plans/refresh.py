@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstream.functions import processed_at
 from shopstream.operators import dashboard
 from shopstream.operators.audit import bronze_availability
 from shopstream.operators.bronze import parse_messages
@@ -163,6 +164,16 @@ def hourly_refresh(spark: SparkSession, bronze_path: str, silver_root: str, gold
 
 # Change tracking between Silver versions ---------------------------------------
 
+def upserted_rows(spark: SparkSession, silver_root: str, run_time: _dt.datetime) -> dict[str, DataFrame]:
+    """The rows that the refresh stamped with ``run_time`` put into current Silver.
+
+    Read from the stored tables, so that comparing a run with earlier versions
+    doesn't clean Bronze again.
+    """
+    return {name: df.where(F.col("processed_at") == processed_at(run_time))
+            for name, df in read_silver(spark, silver_root).items()}
+
+
 def _row_digest(df: DataFrame, key: str, *extra) -> DataFrame:
     """Key plus a digest of every non-audit column (nulls encoded distinctly)."""
     cols = [c for c in df.columns if c not in AUDIT_COLUMNS and c != key]

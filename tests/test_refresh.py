@@ -123,3 +123,16 @@ def test_merge_metrics_counts(spark):
         "event_id string, v int, ingested_at string, processed_at string")
     row = refresh.merge_metrics(target, batch).first()
     assert tuple(row) == (1, 1, 2, 4)
+
+
+def test_rows_a_run_leaves_alone_are_not_among_its_upserted_ones(spark, workdir):
+    bronze, silver, _ = _lake(workdir)
+    _append(spark, bronze, GOLDEN, 0)
+    refresh.silver_refresh(spark, spark.read.parquet(bronze), silver, RUN1)
+    before = refresh.read_silver(spark, silver)
+    # e5 comes again as a page view, so its old order stays without a new delivery
+    _append(spark, bronze, [event("page_view", "e5", "u1", "2024-01-01T10:03:00", "A")], 400)
+    refresh.silver_refresh(spark, spark.read.parquet(bronze), silver, RUN2)
+    upserted = refresh.upserted_rows(spark, silver, RUN2)
+    counts = {name: tuple(refresh.merge_metrics(before[name], upserted[name]).first()) for name in before}
+    assert counts == {"page_views": (1, 0, 4, 5), "cart_events": (0, 0, 1, 1), "orders": (0, 0, 3, 4)}

@@ -3,57 +3,79 @@
 Documents of a source are cut into blocks of equal size.  If a source has the share
 w of all slots, its k-th block is released at slot floor(k / w) and due by
 ceil((k + 1) / w), and in each slot the released block that is due first goes next.
-Up to any slot each source then has less than one block more or less than its share.
+Up to any slot each source then has less than one block more or less than its share,
+however long the mix is.
 
-Shares are whole numbers of slots in a period, so the schedule repeats: it is worked
-out for one period on the driver, and every document finds its slot from its number
-within its source.
+One task works the schedule out block by block from the sources' sizes and holds only
+the next block of each; every document finds its slot from its number within its source.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm.storage import stored
 
 BLOCK_ROWS = 32
-PERIOD_SLOTS = 1000
 TEMPERATURE = 0.7
 COUNTED_ROWS = 1000
+BATCH_BLOCKS = 1 << 16
 
 
-def period_schedule(shares: dict[str, int]) -> list[str]:
-    """The source of each slot of one period; ``shares`` are its numbers of slots."""
-    period = sum(shares.values())
-    waiting = [(0, -(-period // n), source, 0) for source, n in sorted(shares.items()) if n > 0]
+def block_schedule(weights: dict[str, float], blocks: dict[str, int]) -> Iterator[tuple[str, int, bool]]:
+    """(source, block number, on target) for each slot; ``blocks`` are the sources' numbers of blocks.
+
+    Once a source has run out the weights can't hold any more, and the others go on in
+    their proportions.  Sources without a weight come after all others.
+    """
+    exact = {s: Fraction(w) for s, w in sorted(weights.items()) if w > 0}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    units = {s: int(w * scale) for s, w in exact.items()}  # whole numbers, so that times are exact
+    period = sum(units.values())
+    waiting = [(0, -(-period // n), source, 0) for source, n in units.items()]
     heapq.heapify(waiting)
     released: list[tuple[int, str, int]] = []
-    schedule = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+    time, on_target = 0, True
+    while waiting or released:
+        if not released:
+            time = max(time, waiting[0][0])
+        while waiting and waiting[0][0] <= time:
             _, due, source, k = heapq.heappop(waiting)
             heapq.heappush(released, (due, source, k))
         _, source, k = heapq.heappop(released)
-        schedule.append(source)
-        if k + 1 < shares[source]:
-            n = shares[source]
-            heapq.heappush(waiting, ((k + 1) * period // n, -(-(k + 2) * period // n), source, k + 1))
-    return schedule
+        time += 1
+        if k == blocks[source]:
+            on_target = False
+            continue
+        yield source, k, on_target
+        n = units[source]
+        heapq.heappush(waiting, ((k + 1) * period // n, -(-(k + 2) * period // n), source, k + 1))
+    rest = {s: 1.0 for s in weights if s not in units}
+    if rest:
+        yield from ((source, k, on_target and not units) for source, k, on_target in block_schedule(rest, blocks))
+
+
+def scheduled_blocks(docs: DataFrame, weights: dict[str, float], blocks: dict[str, int]) -> DataFrame:
+    """(source, block, slot, on_target) for every block of every source."""
 
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            slots, first = block_schedule(weights, blocks), 0
+            while part := list(islice(slots, BATCH_BLOCKS)):
+                source, block, on_target = zip(*part)
+                yield pa.record_batch({"source": pa.array(source, pa.string()), "block": pa.array(block, pa.int64()),
+                                       "slot": pa.array(range(first, first + len(part)), pa.int64()), "on_target": pa.array(on_target)})
+                first += len(part)
 
-def whole_shares(weights: dict[str, float], period: int = PERIOD_SLOTS) -> dict[str, int]:
-    """Weights as whole numbers of slots that add up to ``period``, at least one for each source."""
-    period = max(period, 2 * len(weights))
-    total = sum(weights.values())
-    free = period - len(weights)
-    exact = {s: w / total * free for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
+    return docs.sparkSession.range(0, 1, 1, 1).mapInArrow(schedule, "source string, block long, slot long, on_target boolean")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_column: str = "doc_id",
@@ -61,12 +83,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     """``docs`` with a column ``mix``: slot, place in the block, and whether the weights still hold.
 
     Sorting by slot and place gives the mix.  Every row is kept.  Once a source has run
-    out its slots stay empty and the other sources go on in their proportions;
-    ``on_target`` is true before the first such slot.  Without ``weights`` a source's
+    out the other sources go on in their proportions; ``on_target`` is true before the
+    first slot that a source lacks a block for.  Without ``weights`` a source's
     weight is its number of rows to the power of 0.7, which favours small sources.
-    A source that ``weights`` leave out gets the least share.  Rows without a source
+    A source that ``weights`` leave out comes after all others.  Rows without a source
     are one more source; repeated rows and missing ids have places of their own.  The
-    driver holds one number for each source and one period of the schedule.
+    driver holds one number for each source.
     """
     source = F.coalesce(F.col(source_column).cast("string"), F.lit(""))
     rows = docs.select("*", F.struct(source.alias("source"), F.xxhash64(id_column).alias("order")).alias(result_column))
@@ -79,28 +101,19 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     if not sizes:
         return docs.withColumn(result_column, F.struct(F.lit(0).cast("long").alias("slot"), F.lit(0).alias("place"), F.lit(True).alias("on_target")))
     weights = {s: (weights.get(s, 0) if weights else n ** TEMPERATURE) for s, n in sizes.items()}
-    shares = whole_shares(weights if sum(weights.values()) > 0 else dict.fromkeys(sizes, 1))
-    places: dict[str, list[int]] = {s: [] for s in shares}
-    for slot, s in enumerate(period_schedule(shares)):
-        places[s].append(slot)
-    period = sum(shares.values())
-    slot_of = lambda s, block: block // shares[s] * period + places[s][block % shares[s]]
-    first_gap = min(slot_of(s, -(-n // block_rows)) for s, n in sizes.items())
+    weights = weights if sum(weights.values()) > 0 else dict.fromkeys(sizes, 1)
+    blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
+    plan = stored(scheduled_blocks(docs, weights, blocks), "block-slots").select(F.struct("*").alias("_plan"))
 
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = stored(counts.select("source", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin")), "source-begins")
     begins = begins.select(F.struct("source", "part", "begin").alias("_begin"))
-    plan = F.broadcast(docs.sparkSession.createDataFrame(  # one row for each source
-        [((s, p),) for s, p in places.items()], "_plan struct<source: string, places: array<int>>"))
     own = Window.partitionBy(at["source"], at["part"]).orderBy(at["order"], F.col(id_column))
     rows = rows.withColumn(result_column, at.withField("number", F.row_number().over(own) - 1))
-    begin, own_places = F.col("_begin"), F.col("_plan")["places"]
-    rows = (rows.join(begins, (begin["source"] == at["source"]) & (begin["part"] == at["part"]))
-            .join(plan, F.col("_plan")["source"] == at["source"]))
+    begin, planned = F.col("_begin"), F.col("_plan")
+    rows = rows.join(begins, (begin["source"] == at["source"]) & (begin["part"] == at["part"]))
     number = begin["begin"] + at["number"]
-    block = F.floor(number / block_rows)
-    share = F.size(own_places)
-    slot = F.floor(block / share) * period + F.element_at(own_places, (block % share + 1).cast("int"))
+    rows = rows.join(plan, (planned["source"] == at["source"]) & (planned["block"] == F.floor(number / block_rows)))
     return rows.withColumn(result_column, F.struct(
-        slot.cast("long").alias("slot"), (number % block_rows).cast("int").alias("place"),
-        (slot < first_gap).alias("on_target"))).drop("_begin", "_plan")
+        planned["slot"].alias("slot"), (number % block_rows).cast("int").alias("place"),
+        planned["on_target"].alias("on_target"))).drop("_begin", "_plan")

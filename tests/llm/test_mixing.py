@@ -1,22 +1,30 @@
+from itertools import islice
+
 import pytest
 
 from shopstream.llm import mixing
 from tests.llm import rows
 
 
-@pytest.mark.parametrize("shares", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 997, "b": 1, "c": 1, "d": 1}, {f"s{i}": i + 1 for i in range(40)}])
-def test_every_prefix_is_less_than_one_block_off(shares):
-    schedule, period = mixing.period_schedule(shares), sum(shares.values())
-    done = dict.fromkeys(shares, 0)
-    for slot, source in enumerate(schedule, 1):
+@pytest.mark.parametrize("weights", [
+    {"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 997, "b": 1, "c": 1, "d": 1}, {f"s{i}": i + 1 for i in range(40)},
+    {"a": 19, **{f"s{i}": 2 for i in range(19)}}, {"a": 999, **{f"s{i}": 2 for i in range(999)}}, {"a": 10**6, "b": 1, "c": 3**0.5}])
+def test_every_prefix_is_less_than_one_block_off(weights):
+    total, slots = sum(weights.values()), 6000
+    done, schedule = dict.fromkeys(weights, 0), mixing.block_schedule(weights, dict.fromkeys(weights, slots))
+    for slot, (source, block, on_target) in enumerate(islice(schedule, slots), 1):
+        assert on_target and block == done[source]
         done[source] += 1
-        assert all(abs(done[s] * period - slot * n) < period for s, n in shares.items())
-    assert done == shares
+        if slot % 7 == 0 or len(weights) < 50:
+            assert all(abs(done[s] - slot * w / total) < 1 for s, w in weights.items())
 
 
-def test_shares_add_up():
-    shares = mixing.whole_shares({"a": 1e9, "b": 1, "c": 0})
-    assert sum(shares.values()) == mixing.PERIOD_SLOTS and min(shares.values()) == 1
+def test_every_block_has_a_slot():
+    blocks = {"a": 3, "b": 50, "c": 2, "d": 1}
+    schedule = list(mixing.block_schedule({"a": 1e9, "b": 1, "c": 0, "d": 0}, blocks))
+    assert sorted(x[:2] for x in schedule) == [(s, k) for s, n in blocks.items() for k in range(n)]
+    assert [x[2] for x in schedule] == [True] * 3 + [False] * 53
+    assert {x[0] for x in schedule[-3:]} == {"c", "d"}
 
 
 def test_documents_follow_the_weights(spark):
@@ -30,7 +38,7 @@ def test_documents_follow_the_weights(spark):
     assert len(on_target) > 3000 and order[:len(on_target)] == on_target
     for i, r in enumerate(on_target, 1):
         done[r["source"]] += 1
-        assert all(abs(done[s] - i * w) <= 20 for s, w in weights.items())  # a block, and the slots' rounding
+        assert all(abs(done[s] - i * w) <= 10 for s, w in weights.items())  # a block
 
 
 def test_odd_rows(spark):

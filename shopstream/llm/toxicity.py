@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.storage import stored
 from shopstream.llm.words import BYTE_VALUES, FlatWords, as_bytes, pieces, run_hashes
 
 SAMPLE_TOXIC = 1500
@@ -194,14 +195,22 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ToxicityModel:
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           label_column: str = "toxic", clean: int = SAMPLE_CLEAN, toxic: int = SAMPLE_TOXIC) -> ToxicityModel:
-    """Fit a model on up to ``toxic`` toxic and ``clean`` clean rows of ``labels`` (id, label)."""
-    label = F.col(label_column)
-    picked = [labels.where((label == value) & F.col(id_column).isNotNull()).select(id_column, label.cast("int").alias("label"))
-              .orderBy(F.xxhash64(id_column), id_column).limit(most) for value, most in ((0, clean), (1, toxic))]
+    """Fit a model on up to ``toxic`` toxic and ``clean`` clean rows of ``labels`` (id, label).
+
+    Only documents of up to ``SAMPLE_CHARACTERS`` are picked.  If that leaves one class
+    without any, though documents of both are labelled, it is an error.
+    """
+    text, label = F.col(text_column), F.col(label_column).cast("int")
+    short = docs.where(F.length(text) <= SAMPLE_CHARACTERS).select(id_column, text.cast("binary").alias("text"))
+    labelled = labels.where(label.isin(0, 1)).select(id_column, label.alias("label"))
+    usable = stored(labelled.join(short.select(id_column), id_column, "left_semi"), "usable-labels")
+    picked = [usable.where(F.col("label") == value).orderBy(F.xxhash64(id_column), id_column).limit(most)
+              for value, most in ((0, clean), (1, toxic))]
     sample = F.broadcast(picked[0].unionByName(picked[1]))  # at most clean + toxic rows
-    text = F.col(text_column)
-    rows = (docs.where(F.length(text) <= SAMPLE_CHARACTERS).select(id_column, text.cast("binary").alias("text"))
-            .join(sample, id_column).orderBy(id_column).limit(clean + toxic).select("text", "label").collect())
+    rows = short.join(sample, id_column).orderBy(id_column).limit(clean + toxic).select("text", "label").collect()
+    if len({r["label"] for r in rows}) < 2:
+        if labelled.join(docs.select(id_column), id_column, "left_semi").select("label").distinct().count() == 2:
+            raise ValueError(f"no labelled text of up to {SAMPLE_CHARACTERS} characters was found for one of the two classes")
     return fit([bytes(r["text"]) for r in rows], np.array([r["label"] == 1 for r in rows], bool))
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.llm import queries, toxicity
@@ -56,3 +57,12 @@ def test_odd_rows(spark):
     assert scored.where("score is null or score >= 0.5").count() == 0
     assert toxicity.score_documents(docs.limit(0), never).collect() == []
     assert toxicity.train(docs.limit(0), docs.limit(0).select("doc_id", F.lit(0).alias("toxic"))).bias < 0
+
+
+def test_long_texts_are_replaced_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: toxic.tolist())
+    docs = rows.documents(spark, ["word " * (5000 if i % 2 else 5) for i in range(40)])
+    labels = lambda toxic: spark.createDataFrame([(i, int(toxic(i))) for i in range(40)], "doc_id long, toxic int")
+    assert sorted(toxicity.train(docs, labels(lambda i: i < 20), clean=8, toxic=8)) == [False] * 8 + [True] * 8
+    with pytest.raises(ValueError):
+        toxicity.train(docs, labels(lambda i: i % 2), clean=8, toxic=8)

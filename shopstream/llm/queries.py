@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import byte_bpe, embeddings, host_quality, mixing, secrets, simhash, substrings, toxicity
+from shopstream.llm import (byte_bpe, embeddings, host_quality, mixing, secrets, simhash, substrings, suffix_repeats,
+                            target_sampling, token_alignment, toxicity)
 
 HOLDOUT_PARTS = 5
 
@@ -79,3 +80,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's slot in a mix of all sources by tempered weights."""
     return mixing.mix_sources(read(spark, folder, "documents")).select("doc_id", "source", "mix.*")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document's bytes without strings that stand earlier."""
+    return suffix_repeats.remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the tenth that is drawn by it."""
+    return target_sampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level tokens align with its sentence pieces."""
+    return token_alignment.align_tokens(read(spark, folder, "documents"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shopstream.llm.words import BYTE_VALUES, as_bytes, mix
 
 MATCH_BYTES = 100
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 16
 PIECE_BITS = 21  # a place within a piece; three of them fit a sort key
 PIECE_BYTES = 1 << PIECE_BITS - 1
 GROUP_BYTES = 16 << 20
@@ -38,7 +38,9 @@ SLOT_BITS = 20
 SAMPLED_TEXTS = 2000
 COMMON_SHARE = 0.02
 
-DEALT = "dealt long, known boolean, anchors binary, ids binary, starts binary, sizes binary, text binary"
+LEVEL = 3  # of compression
+DEALT = "dealt long, known boolean, runs binary, text binary"
+RUN = (np.uint32, np.int64, np.int64, np.uint8)  # part of the anchor, id, first place and number of starts
 
 
 def suffix_order(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,6 +176,22 @@ def _joined(held: list):
             np.array([len(p) for p in parts], np.int64))
 
 
+def packed_runs(*columns: np.ndarray) -> bytes:
+    """The columns of ``RUN`` one after the other; ids and places as steps, which compress well."""
+    anchors, ids, places, sizes = columns
+    return b"".join(np.ascontiguousarray(c.astype(kind)).tobytes()
+                    for c, kind in zip((anchors, np.diff(ids, prepend=0), np.diff(places, prepend=0), sizes), RUN))
+
+
+def unpacked_runs(packed: bytes) -> list[np.ndarray]:
+    n, at, columns = len(packed) // sum(np.dtype(k).itemsize for k in RUN), 0, []
+    for kind in RUN:
+        columns.append(np.frombuffer(packed, kind, n, at))
+        at += columns[-1].nbytes
+    anchors, ids, places, sizes = columns
+    return [anchors, np.cumsum(ids), np.cumsum(places), sizes.astype(np.int64)]
+
+
 def _dealer(length: int, groups: int, common: np.ndarray):
     """Settles repeats within pieces and deals out the rest by anchor."""
     position = np.uint64((1 << PIECE_BITS) - 1)
@@ -182,22 +200,17 @@ def _dealer(length: int, groups: int, common: np.ndarray):
         """One row for each value of ``dealt``, which is given for each run of starts."""
         order = np.argsort(dealt, kind="stable")
         edges = np.append(_run_heads(dealt[order]), len(order))
-        packer = zstandard.ZstdCompressor(level=1)
         at, n = heads[order], sizes[order]
-        content = [b""] * (len(edges) - 1)
+        packer = zstandard.ZstdCompressor(level=LEVEL)
+        joined, ends = b"", np.zeros(len(order), np.int64)
         if not known:
             ends = np.cumsum(n + length - 1)
             joined = text[_spread(starts[at], n + length - 1)].tobytes()
-            cuts = np.append(0, ends)[edges].tolist()
-            content = [packer.compress(joined[a:b]) for a, b in zip(cuts, cuts[1:])]
-
-        def column(values):
-            offsets = (edges * values.itemsize).astype(np.int32)
-            return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-
-        return pa.record_batch({"dealt": dealt[order][edges[:-1]].astype(np.int64), "known": pa.array(np.full(len(edges) - 1, known)),
-                                "anchors": column(anchors[at]), "ids": column(ids[at]), "starts": column(places[at]),
-                                "sizes": column(n.astype(np.uint8)), "text": pa.array(content, pa.binary())})
+        cuts = np.append(0, ends)[edges].tolist()
+        runs = [packer.compress(packed_runs(anchors[at[a:b]], ids[at[a:b]], places[at[a:b]], n[a:b])) for a, b in zip(edges, edges[1:])]
+        return pa.record_batch({"dealt": dealt[order][edges[:-1]].astype(np.int64), "known": pa.array(np.full(len(runs), known)),
+                                "runs": pa.array(runs, pa.binary()),
+                                "text": pa.array([packer.compress(joined[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,18 +237,17 @@ def _dealer(length: int, groups: int, common: np.ndarray):
 
 
 def _group_settler(length: int):
-    def read(table: pa.Table, name: str, kind) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    def read(table: pa.Table) -> list[np.ndarray]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        parts = [unpacked_runs(unpack(r)) for r in table["runs"].to_pylist()] or [unpacked_runs(b"")]
+        return [np.concatenate(c) for c in zip(*parts)]
 
     def settle(group: pa.Table) -> pa.Table:
         """(id, start, size) of all runs of repeated starts, also of those that were known before."""
-        known = group.filter(group["known"])
-        out = [(read(known, "ids", np.int64), read(known, "starts", np.int64), read(known, "sizes", np.uint8).astype(np.int64))]
+        out = [read(group.filter(group["known"]))[1:]]
         rest = group.filter(pc.invert(group["known"]))
-        anchors, ids, starts, sizes = (read(rest, c, k) for c, k in (("anchors", np.uint64), ("ids", np.int64), ("starts", np.int64), ("sizes", np.uint8)))
-        unpacker = zstandard.ZstdDecompressor()
-        text = np.frombuffer(b"".join(map(unpacker.decompress, rest["text"].to_pylist())), np.uint8)
-        sizes = sizes.astype(np.int64)
+        anchors, ids, starts, sizes = read(rest)
+        text = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, rest["text"].to_pylist())), np.uint8)
         begins = np.cumsum(sizes + length - 1) - (sizes + length - 1)
         order = np.argsort(anchors, kind="stable")
         heads = _run_heads(anchors[order])

@@ -73,6 +73,8 @@ class Aligner:
         self.second_bytes = {i: _piece_bytes(self.second, i) for i in range(self.second.get_piece_size())}
         if any(b" " in p.lstrip(b" ") for p in self.second_bytes.values()):
             raise ValueError("the piece vocabulary has pieces that reach across blanks")
+        self.first_sizes, self.second_sizes = (np.array([len(known.get(i, b"")) for i in range(max(known) + 1)])
+                                               for known in (self.first_bytes, self.second_bytes))
         self.forget()
 
     def forget(self) -> None:
@@ -107,9 +109,8 @@ class Aligner:
         whole = self._encode(" ".join(strings))
         each = [whole] if whole else [self._encode(s) for s in strings]
         valid = np.array([e is not None for e in each]) if not whole else np.ones(len(strings), bool)
-        a, b = (np.fromiter(chain.from_iterable(e[k] for e in each if e), np.int64) for k in (0, 1))
-        ends_a = np.cumsum(np.fromiter((len(self.first_bytes[i]) for i in a.tolist()), np.int64, len(a)))
-        ends_b = np.cumsum(np.fromiter((len(self.second_bytes[i]) for i in b.tolist()), np.int64, len(b)))
+        a, b = (np.array(list(chain.from_iterable(e[k] for e in each if e)), np.int64) for k in (0, 1))
+        ends_a, ends_b = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
         ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
         string_ends = np.cumsum([len(s.encode()) + 1 if v else 0 for s, v in zip(strings, valid)])
@@ -118,9 +119,9 @@ class Aligner:
         tally = lambda values: np.bincount(owner, values, len(strings)).astype(np.int64)
         self.sizes = np.concatenate([self.sizes, np.stack([tally(n_a), tally(n_b), tally(np.ones(len(ends))), tally(n_a * n_b)], 1)])
 
-        spelled = iter(self._spelled(a, b, group_a, group_b, n_a, n_b))
-        groups = np.bincount(owner, n_a + n_b, len(strings)).astype(np.int64).tolist()
-        self.groups += ["".join(next(spelled) for _ in range(n))[:-1] if v else None for n, v in zip(groups, valid)]
+        spelled = self._spelled(a, b, group_a, group_b, n_a, n_b)
+        cuts = np.cumsum([0, *np.bincount(owner, n_a + n_b, len(strings))]).astype(np.int64).tolist()
+        self.groups += ["".join(spelled[i:j])[:-1] if v else None for i, j, v in zip(cuts, cuts[1:], valid.tolist())]
 
         pair_owner, pairs, weights = self._pairs(a, b, group_a, group_b, owner)
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.bincount(pair_owner, minlength=len(strings)))])

@@ -25,6 +25,8 @@ from shopstream.plans.layers import (LATE_MESSAGES, SHOP_MESSAGES, Layers, read_
 from shopstream.session import configure, new_work_dir
 from shopstream.sources.messages import read_messages
 from shopstream.sources.publish import TYPE_FIELDS, encode_silver_events
+from shopstream.sources.tables import filesystem_path
+from shopstream.streaming.ingest import read_bronze
 
 
 def _layers(spark: SparkSession, data_dir: str, late: bool = False,
@@ -441,9 +443,18 @@ class Lake:
                               self.bronze)
 
     def refresh_silver(self, run_time: _dt.datetime | None = None) -> DataFrame:
-        return refresh.silver_refresh(self.spark, self.spark.read.parquet(self.bronze),
+        return refresh.silver_refresh(self.spark, read_bronze(self.spark, self.bronze),
                                       self.silver, run_time)
 
+    def remove_own(self, paths: list[str]) -> None:
+        """Delete files and folders of this lake, which this object has made itself."""
+        for path in paths:
+            fs, p = filesystem_path(self.spark, path)
+            own = fs.makeQualified(filesystem_path(self.spark, self.root)[1]).toString()
+            if not fs.makeQualified(p).toString().startswith(f"{own}/"):
+                raise ValueError(f"{path} is not part of this lake")
+            fs.delete(p, True)
+
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full Silver refresh over a fresh Bronze; returns the table sizes."""
@@ -488,6 +499,24 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.gold_build(spark, lake.silver, lake.gold)
 
 
+def user_erasure(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+    """Rows of each stored table before and after a user's events are erased.
+
+    By default it is the user with the most events.  The files that held the user are deleted.
+    """
+    lake = Lake(spark)
+    lake.load_bronze(data_dir, SHOP_MESSAGES)
+    lake.refresh_silver()
+    refresh.gold_build(spark, lake.silver, lake.gold)
+    if user_id is None:
+        busiest = (cleaning.clean_events(read_bronze(spark, lake.bronze)).groupBy("user_id").count()
+                   .orderBy(F.desc("count"), "user_id").first())
+        user_id = busiest["user_id"] if busiest else ""
+    erasure = refresh.erase_user(spark, lake.bronze, lake.silver, lake.gold, user_id)
+    lake.remove_own(erasure.superseded)
+    return erasure.counts
+
+
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the four dashboard tables, stored from the Gold marts."""
     lake = Lake(spark)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,9 @@ from shopstream.operators.quality import assert_checks_pass, run_checks
 from shopstream.operators.silver import route_all
 from shopstream.operators.staging import register_staging_views, staging_relations
 from shopstream.schemas import AUDIT_COLUMNS, GOLD_TABLES, SILVER_TABLES
+from shopstream.sources import bronze_files
 from shopstream.sources.publish import encode_silver_events, write_messages
-from shopstream.sources.tables import read_table, upsert_table, validate_keys, write_table
+from shopstream.sources.tables import read_table, superseded_versions, upsert_table, validate_keys, write_table
 from shopstream.streaming.ingest import read_bronze, run_bronze_ingest
 
 
@@ -135,6 +137,45 @@ def replay_silver(spark: SparkSession, saved_silver: str, topic_path: str, bronz
     silver_refresh(spark, read_bronze(spark, bronze_path), silver_root)
 
 
+class Erasure(NamedTuple):
+    counts: DataFrame  # table_name, rows_before, rows_after
+    superseded: list[str]  # files and folders that still hold the user
+
+
+def erase_user(spark: SparkSession, bronze_path: str, silver_root: str, gold_root: str, user_id: str) -> Erasure:
+    """Take all events of a user out of Bronze, Silver and Gold.
+
+    Only Bronze files with rows of the user are written anew.  Silver loses the user's
+    events; where another user's copy of such an event is left in Bronze, that copy takes
+    its place, as in a refresh from nothing.  Gold is rebuilt.  The user is listed first,
+    so that no later refresh brings the events back.
+
+    The old files are named in the result and no longer read, but hold the user until
+    they are removed, which is left to the owner of the storage.
+    """
+    def stored() -> dict[str, DataFrame]:
+        return {"bronze": read_bronze(spark, bronze_path), **read_silver(spark, silver_root), **read_gold(spark, gold_root)}
+
+    before = {row["table_name"]: row["n_rows"] for row in table_counts(stored()).collect()}
+    files = bronze_files.files_of_user(spark, bronze_path, user_id)
+    bronze_files.list_erased_user(spark, bronze_path, user_id)
+    if files:
+        held = bronze_files.read_files(spark, files)
+        of_user = F.col("user_id").eqNullSafe(user_id)
+        erased = held.where(of_user & F.col("event_id").isNotNull()).select("event_id").distinct()
+        bronze_files.replace_files(spark, bronze_path, files, held.where(~of_user))
+        copies = clean_events(read_bronze(spark, bronze_path).join(erased, "event_id", "left_semi").select(*held.columns))
+        batches = route_all(copies, _now())
+        for name, table in read_silver(spark, silver_root).items():
+            kept = table.join(erased, "event_id", "left_anti").select(*table.columns)
+            write_table(kept.unionByName(batches[name]), f"{silver_root}/{name}")
+        gold_build(spark, silver_root, gold_root)
+    rows = [(row["table_name"], before[row["table_name"]], row["n_rows"]) for row in table_counts(stored()).collect()]
+    tables = [f"{silver_root}/{name}" for name in SILVER_TABLES] + [f"{gold_root}/{name}" for name in GOLD_TABLES]
+    old = [folder for table in tables for folder in superseded_versions(spark, table)]
+    return Erasure(spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint"), files + old)
+
+
 def run_data_checks(spark: SparkSession, silver_root: str) -> DataFrame:
     return run_checks(staging_relations(read_silver(spark, silver_root)))
 
@@ -152,7 +193,7 @@ def hourly_refresh(spark: SparkSession, bronze_path: str, silver_root: str, gold
     Returns one row per table written, with ``run_id`` and ``run_time``.
     """
     bronze_availability(spark, bronze_path).collect()
-    silver_refresh(spark, spark.read.parquet(bronze_path), silver_root, run_time)
+    silver_refresh(spark, read_bronze(spark, bronze_path), silver_root, run_time)
     assert_checks_pass(run_data_checks(spark, silver_root))
     gold_build(spark, silver_root, gold_root)
     tables = {**read_silver(spark, silver_root), **read_gold(spark, gold_root)}

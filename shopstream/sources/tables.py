@@ -78,6 +78,19 @@ def current_version_path(spark: SparkSession, table_path: str) -> str | None:
     return None
 
 
+def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Folder names of all complete versions, oldest first."""
+    names = [f"v{version:08d}" for version in _versions(spark, table_path)]
+    return [name for name in names if path_exists(spark, f"{table_path}/{name}/{SUCCESS_MARKER}")]
+
+
+def superseded_versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of all versions but the current one."""
+    current = current_version_path(spark, table_path)
+    folders = [f"{table_path}/v{version:08d}" for version in _versions(spark, table_path)]
+    return [folder for folder in folders if folder != current]
+
+
 def table_exists(spark: SparkSession, table_path: str) -> bool:
     return current_version_path(spark, table_path) is not None
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.bronze import parse_messages
 from shopstream.session import configure
+from shopstream.sources import bronze_files
 from shopstream.sources.messages import ENVELOPE_COLUMNS, message_stream
 
 
@@ -82,5 +83,5 @@ def backfill_missing(retained: DataFrame, bronze_path: str, landing: str) -> Non
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """All committed Bronze rows; files of a widened schema are merged by name."""
-    return spark.read.option("mergeSchema", "true").parquet(bronze_path)
+    """All committed Bronze rows but those of erased users; widened files are merged by name."""
+    return bronze_files.read_current(spark, bronze_path)

@@ -85,7 +85,8 @@ def main(argv: list[str] | None = None) -> None:
                                run_time).show(truncate=False)
     elif args.command == "silver":
         from shopstream.plans import refresh
-        refresh.silver_refresh(spark, spark.read.parquet(args.bronze), args.silver).show(truncate=False)
+        from shopstream.streaming.ingest import read_bronze
+        refresh.silver_refresh(spark, read_bronze(spark, args.bronze), args.silver).show(truncate=False)
     elif args.command == "gold":
         from shopstream.operators.quality import assert_checks_pass
         from shopstream.plans import refresh

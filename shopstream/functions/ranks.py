@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.session import new_work_dir
+
 
 def lower_median(df: DataFrame, keys: list[str], value: str, bucket_width: int) -> DataFrame:
     """Per group, the value at rank ceil(n / 2) in ascending order.
@@ -44,3 +46,24 @@ def lower_median(df: DataFrame, keys: list[str], value: str, bucket_width: int)
               .where((F.col("_upto") >= F.col("_rank"))
                      & (F.col("_upto") - F.col("_n") < F.col("_rank"))))
     return picked.select(*keys, F.col("_v").alias("median"))
+
+
+def numbered(df: DataFrame, column: str, order: list) -> DataFrame:
+    """``df`` with each row's place in a full sort by ``order``, from 1.
+
+    Spark sorts by ranges of values, so a row's place is its place within its task's
+    range plus the sizes of the ranges before; only these sizes reach the driver.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "numbered")
+    (df.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_within": F.monotonically_increasing_id()})
+     .write.parquet(path))
+    rows = spark.read.parquet(path)
+    sizes = {r["_range"]: r["count"] for r in rows.groupBy("_range").count().collect()}
+    before, total = [], 0
+    for part in sorted(sizes):
+        before.append((part, total + 1))
+        total += sizes[part]
+    starts = spark.createDataFrame(before, "_range int, _start long")
+    within = F.col("_within").bitwiseAND((1 << 33) - 1)
+    return rows.join(F.broadcast(starts), "_range").withColumn(column, F.col("_start") + within).drop("_range", "_within", "_start")

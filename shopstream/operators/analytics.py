@@ -40,7 +40,7 @@ def top_products_per_category(fct: DataFrame, top_n: int = 3) -> DataFrame:
     holding a large share of the products still sends only a few rows.
     """
     per_product = (fct.groupBy("category", "product_id")
-                   .agg(F.sum(money("revenue")).alias("_rev")))
+                   .agg(F.round(F.sum(money("revenue")), 2).alias("_rev")))  # equal cents are ties
     w = Window.partitionBy("category").orderBy(F.col("_rev").desc())
     return (per_product.withColumn("revenue_rank", F.rank().over(w).cast("int"))
             .where(F.col("revenue_rank") <= top_n)

@@ -18,6 +18,9 @@ from shopstream.functions import event_time
 from shopstream.schemas import PAYLOAD_NAMES, payload_schema
 
 
+END_OF_TEXT = "end of the message text"
+
+
 def decode_envelope(messages: DataFrame) -> DataFrame:
     """Payload as UTF-8 text beside the broker time, partition and offset."""
     return messages.select(
@@ -31,13 +34,16 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
 def parse_object(text, schema) -> Column:
     """JSON text as a struct; null unless it is one JSON object and nothing else.
 
-    As the only element of an array the object must end where the text ends, which
-    the parser would not check otherwise.  ``NaN`` and ``Infinity`` are not numbers.
+    The parser alone would not check what follows the object.  So the text is read as the
+    first element of an array whose second one is known: it is found there only if the
+    object ends where the text ends.  ``NaN`` and ``Infinity`` are not numbers.
+    ``schema`` must have an ``event_id``.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"event_id":"{END_OF_TEXT}"}}]')), T.ArrayType(schema),
                            {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
     # inside the lambda the parsed array has a name, so each use does not parse again
-    return F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == 1, parsed[0]))[0]
+    whole = lambda parsed: (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["event_id"] == END_OF_TEXT)
+    return F.transform(F.array(elements), lambda parsed: F.when(whole(parsed), F.get(parsed, F.lit(0))))[0]
 
 
 def is_json_object(text) -> Column:

@@ -120,8 +120,14 @@ def propensity_frame(staging: dict[str, DataFrame], fct: DataFrame) -> DataFrame
 
 def propensity_job(staging: dict[str, DataFrame], fct: DataFrame, cutoff: _dt.date,
                    model_path: str) -> DataFrame:
-    """Train on view days before ``cutoff``; score view days from ``cutoff`` on."""
+    """Train on view days before ``cutoff``; score view days from ``cutoff`` on.
+
+    Without any earlier day there is nothing to learn from, and no scores.
+    """
     frame = propensity_frame(staging, fct)
+    if frame.where(F.col("event_date") < F.lit(cutoff)).isEmpty():
+        return frame.select("user_id", "event_date", F.lit(0.0).alias("p_order"),
+                            F.col("label").cast("boolean").alias("ordered_within_day")).limit(0)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROPENSITY_NUMERIC, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),

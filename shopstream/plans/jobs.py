@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions import money_sum
-from shopstream.operators import (analytics, approx, audit, cleaning, dashboard, graph, marts,
-                                  models, sessions)
+from shopstream.operators import (analytics, approx, audiences, audit, cleaning, dashboard, graph, marts, name_history,
+                                  models, recommendations, sessions)
 from shopstream.operators.quality import check_suite
 from shopstream.operators.staging import register_staging_views
 from shopstream.plans import refresh
@@ -396,14 +396,26 @@ def payment_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_propensity_model(spark: SparkSession, data_dir: str,
                               scored_days: int = 7) -> DataFrame:
-    """Train on all but the last ``scored_days`` view days, score those days."""
+    """Train on all but the last ``scored_days`` view days, score those days; no views give no scores."""
     layers = _layers(spark, data_dir, share=())
-    last = layers.staging["stg_page_views"].agg(F.max("view_date")).first()[0]
+    last = layers.staging["stg_page_views"].agg(F.max("view_date")).first()[0] or _dt.date.today()
     cutoff = last - _dt.timedelta(days=scored_days - 1)
     model_path = new_work_dir(spark, "purchase_propensity_model")
     return models.propensity_job(layers.staging, layers.fct_orders, cutoff, model_path)
 
 
+# Views and orders before this day train the recommendations.
+RECOMMENDATION_CUTOFF = _dt.date(2025, 2, 24)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each user to look at next, by a model that is stored for later use."""
+    staging = _layers(spark, data_dir, share=("product_id",)).staging
+    path = new_work_dir(spark, "recommendation_model")
+    recommendations.train(staging["stg_page_views"].where(F.col("view_date") < RECOMMENDATION_CUTOFF), path)
+    return recommendations.recommend(spark, path, staging["stg_orders"].where(F.col("order_date") < RECOMMENDATION_CUTOFF))
+
+
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per category forecast for the next seven days."""
     return models.category_demand_forecast(_layers(spark, data_dir).fct_orders)
@@ -517,6 +529,28 @@ def user_erasure(spark: SparkSession, data_dir: str, user_id: str | None = None)
     return erasure.counts
 
 
+def product_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each product's name, stored, then corrected after the late backlog."""
+    lake = Lake(spark)
+    root = f"{lake.root}/product_names"
+    lake.load_bronze(data_dir, SHOP_MESSAGES)
+    lake.refresh_silver()
+    before = refresh.read_silver(spark, lake.silver)
+    name_history.build_history(before, root)
+    lake.load_bronze(data_dir, LATE_MESSAGES)
+    lake.refresh_silver()
+    delivered = Layers.from_folder(spark, data_dir, (LATE_MESSAGES,)).bronze.where("event_id is not null")
+    name_history.update_history(before, refresh.read_silver(spark, lake.silver), delivered, root)
+    return name_history.read_history(spark, root)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly audience sizes and overlaps, estimated from stored summaries of single days."""
+    path = new_work_dir(spark, "audience-days")
+    audiences.store_days(audiences.daily_summaries(_layers(spark, data_dir, share=()).staging), path)
+    return audiences.weekly_overlap(audiences.read_days(spark, path))
+
+
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the four dashboard tables, stored from the Gold marts."""
     lake = Lake(spark)

@@ -49,11 +49,16 @@ def read_files(spark: SparkSession, files: list[str]) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(*files)
 
 
+def stored_rows(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The rows of all files that make up the table now."""
+    if committed_versions(spark, _beside(bronze_path, "replacements")):
+        return read_files(spark, data_files(spark, bronze_path))
+    return spark.read.option("mergeSchema", "true").parquet(bronze_path)
+
+
 def read_current(spark: SparkSession, bronze_path: str) -> DataFrame:
     """All Bronze rows, without those of erased users."""
-    replaced = committed_versions(spark, _beside(bronze_path, "replacements"))
-    rows = (read_files(spark, data_files(spark, bronze_path)) if replaced
-            else spark.read.option("mergeSchema", "true").parquet(bronze_path))
+    rows = stored_rows(spark, bronze_path)
     erased = _beside(bronze_path, "erased_users")
     if table_exists(spark, erased):
         rows = rows.join(read_table(spark, erased), user_digest("user_id") == F.col("digest"), "left_anti")

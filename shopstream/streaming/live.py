@@ -21,6 +21,7 @@ from shopstream.operators.cleaning import clean_events
 from shopstream.operators.silver import route_all
 from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW, bronze_schema
 from shopstream.session import configure
+from shopstream.sources.daily_tables import read_days, upsert_days
 from shopstream.sources.tables import upsert_table
 
 
@@ -82,14 +83,17 @@ def run_silver_stream(spark: SparkSession, bronze_path: str, events_path: str,
                       checkpoint: str, available_now: bool = True,
                       processing_time: str = "1 minute",
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append each micro-batch's cleaned events to ``events_path``.
+    """Upsert each micro-batch's cleaned events by event id into the table at ``events_path``.
 
-    A batch costs what it holds, however large the history is.  Copies of an event
-    from several batches, or from a batch applied twice, stay side by side until
-    ``read_live_silver`` picks the survivor.
+    Only the days that hold an old or new copy of an event in the batch are written.  Of
+    several copies the same one survives as in a scheduled refresh, whatever the order of
+    deliveries, so a batch that is applied twice changes nothing.
     """
+    def survivors(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return clean_events(stored.unionByName(new))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        clean_events(batch).write.mode("append").parquet(events_path)
+        upsert_days(events_path, clean_events(batch), "event_id", "event_timestamp", survivors)
 
     writer = (bronze_as_stream(spark, bronze_path, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(apply))
@@ -98,12 +102,8 @@ def run_silver_stream(spark: SparkSession, bronze_path: str, events_path: str,
 
 def read_live_silver(spark: SparkSession, events_path: str,
                      run_time: _dt.datetime | None = None) -> dict[str, DataFrame]:
-    """The three Silver tables over all events streamed so far.
-
-    The survivor of an event id follows the same rule as in a scheduled refresh, so
-    both give the same rows whatever the order of deliveries.
-    """
-    return route_all(clean_events(spark.read.schema(bronze_schema()).parquet(events_path)), run_time)
+    """The three Silver tables over all events streamed so far, equal to those of a scheduled refresh."""
+    return route_all(read_days(spark, events_path, "event_id", bronze_schema()), run_time)
 
 
 # Redelivery dropped on the stream ---------------------------------------------------------

@@ -5,7 +5,8 @@ import json
 import random
 
 from shopstream.functions.ranks import lower_median
-from shopstream.operators import audit
+from shopstream.operators import analytics, audit
+from shopstream.plans import jobs
 from shopstream.schemas import ENVELOPE
 
 
@@ -49,3 +50,14 @@ def test_schema_drift_counts_unknown_top_level_fields(spark):
     got = {r["field_name"]: r["n_messages"] for r in audit.schema_drift_fields(
         spark.createDataFrame(rows, ENVELOPE)).collect()}
     assert got == {"referrer": 2, "app_version": 1, "nested": 1}
+
+
+def test_models_and_ranks_on_few_rows(spark, workdir):
+    def orders(*rows):
+        return spark.createDataFrame(rows, "category string, product_id string, revenue double")
+
+    # sums that differ by less than a cent are ties
+    top = analytics.top_products_per_category(orders(("c", "a", 10.001), ("c", "b", 10.004), ("c", "d", 9.0)))
+    assert {r["product_id"]: r["revenue_rank"] for r in top.collect()} == {"a": 1, "b": 1, "d": 3}
+    spark.createDataFrame([], ENVELOPE).write.parquet(f"{workdir}/shop_messages.parquet")
+    assert jobs.purchase_propensity_model(spark, workdir).collect() == []

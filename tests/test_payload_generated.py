@@ -78,7 +78,7 @@ def test_parse_matches_reference(spark):
 def test_only_one_whole_object_is_an_event(spark):
     """Made-up payloads at the edges of what counts as one JSON object."""
     good = ['\t\n {"event_id": "a"} ', '{"event_id": "b", "event_id": "a"}', '{}']
-    bad = ['{"event_id": "a"} trailing', '{"event_id": "a"}, {"event_id": "b"}', '[{"event_id": "a"}]', '"a"', "", None, "NaN"]
+    bad = ['{"event_id": "a"} trailing', '{"event_id": "a"}] junk', '{"event_id": "a"},{}] junk', '{"event_id": "a"}, {"event_id": "b"}', '[{"event_id": "a"}]', '"a"', "", None, "NaN"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
     found = {r["i"] for r in df.where(is_json_object(F.col("t"))).collect()}
     assert found == set(range(len(good)))

@@ -13,9 +13,7 @@ produce catalog-squared pairs in one task.  Clusters need far fewer pairs:
   the largest one.  Products with too few viewers for any link are left out before.
 
 Both steps count all viewers alike, so the clusters are exact whatever the sizes
-of the groups.  Components are found by min-label propagation with pointer jumping;
-each round is a few joins and aggregations, and the labels are checkpointed to the
-session's checkpoint folder so the lineage stays short.
+of the groups.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.operators.components import connected_components
 from shopstream.session import shared_dir
 
 HUBS = 4  # for each user and day
@@ -64,36 +63,6 @@ def cross_links(views: DataFrame, clusters: DataFrame, min_users: int = 3) -> Da
     return _shared(known, outside, F.col("c") != F.col("e"), min_users)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) where component is the least node id reachable.
-
-    Each round moves every label to the least label among a node and its
-    neighbours, then jumps each label to its own label (pointer jumping), which
-    shortens long chains geometrically.  Rounds repeat until no label changes.
-    """
-    spark = edges.sparkSession
-    shared_dir(spark)  # makes sure a checkpoint folder is set
-    # the edge list is read every round, so it is computed once and checkpointed
-    edges = edges.checkpoint()
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    labels = (both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
-              .withColumnRenamed("src", "node").checkpoint())
-    while True:
-        spread = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        stepped = (labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label")))
-        jumped = (stepped.join(stepped.select(F.col("node").alias("label"),
-                                              F.col("label").alias("label2")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-
-
 def product_coview_components(stg_page_views: DataFrame, min_users: int = 3) -> DataFrame:
     """One row per linked product: its component (least product id) and size."""
     shared_dir(stg_page_views.sparkSession)  # makes sure a checkpoint folder is set

@@ -1,18 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from shopstream.session import stored
 
-from pyspark.sql import DataFrame
-
-from shopstream.session import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read back.
-
-    It cuts the lineage at a point that survives lost executors, and lets a
-    result that several steps read be computed once.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

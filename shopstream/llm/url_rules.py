@@ -5,7 +5,8 @@ the longest fitting rule decides.  Addresses that redirect to each other or name
 other as canonical are one page under several names.  They form classes, the
 connected components of these links, and an address without a rule of its own takes
 over the decision of its class: allow if any of its addresses is explicitly allowed,
-else block if any is blocked, else allow.
+else block if any is blocked, else allow.  The rules judge all addresses of a class, also
+those that were never crawled, as blocked sites often are.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.components import connected_components
 from shopstream.llm.storage import stored
+from shopstream.operators.components import connected_components
 
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
+ADDRESS_PARTS = r"(?s)^([^/?]*)([^?]*)"
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 CANONICAL_TAG = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REFRESH_TAG = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
+HOST_SHARES = 16  # tasks that may judge the addresses of one host
 
 
 def url_part(url: Column, part: int) -> Column:
@@ -43,6 +47,31 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, url_path(url), url_part(url, 3)))
 
 
+def resolved(link: Column, page: Column) -> Column:
+    """``link``, as written in the markup of the page at the URL ``page``, as a full URL.
+
+    ``&amp;`` is read as ``&``; links of other schemes, such as ``mailto:``, are null.
+    """
+    link = F.replace(F.trim(link), F.lit("&amp;"), F.lit("&"))
+    origin = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    path = url_path(page)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^.*/", 0))
+    target = F.when(F.startswith(link, F.lit("/")), link).otherwise(F.concat(folder, link))
+    # "." and ".." in the path name this folder and the one above
+    steps = F.split(F.regexp_extract(target, r"(?s)^[^?#]*", 0), "/")
+    above = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == "..", above(done))
+                         .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    ends_in_folder = F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise("")
+    plain = F.concat(F.array_join(walked, "/"), ends_in_folder, F.regexp_extract(target, r"(?s)[?#].*$", 0))
+    return (F.when(F.contains(link, F.lit("://")) & F.rlike(link, F.lit(SCHEME)), link)
+            .when(F.startswith(link, F.lit("//")), F.concat(F.lit("http:"), link))
+            .when((link == "") | F.rlike(link, F.lit(SCHEME)) | (origin == ""), F.lit(None))
+            .when(F.startswith(link, F.lit("?")), F.concat(origin, path, link))
+            .when(F.startswith(link, F.lit("#")), F.concat(origin, path, url_part(page, 3), link))
+            .otherwise(F.concat(origin, plain)))
+
+
 def _host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """(host, rules) with all rules that fit a host, whatever the path."""
     labels = F.split("host", r"\.")
@@ -54,34 +83,44 @@ def _host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.collect_list("rule").alias("rules")))
 
 
+def judge_addresses(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """(address, rule, allows) of each address that a rule fits."""
+    part = lambda k: F.regexp_extract("address", ADDRESS_PARTS, k)
+    parted = addresses.select("address", part(1).alias("host"), part(2).alias("path"),
+                              F.pmod(F.xxhash64("address"), F.lit(HOST_SHARES)).alias("share"))
+    fitting = _host_rules(parted.select("host"), rules).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    best = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])))
+    return (parted.join(fitting, ["host", "share"]).select("address", best.alias("best")).where("best is not null")
+            .select("address", "best.rule", "best.allows"))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame, id_column: str = "page_id",
                url_column: str = "url", html_column: str = "html") -> DataFrame:
     """(id, host, path, rule, verdict, class_id) for every row of ``pages``.
 
     ``rules`` are (rule, verdict), a rule written as host and path, like
     ``example.com/a/``; ``redirects`` are (from_url, to_url).  Canonical links and
-    refresh redirects in the pages' markup count as well.  Of two rules of one length,
-    one that allows comes first.  Null urls and such without ``://`` have an empty host
-    and path, no rule and no class, and are allowed.  Links without a host are
-    ignored.  Repeated rows get equal verdicts; other columns are not read.
+    refresh redirects in the pages' markup count as well, also relative ones.  Of two
+    rules of one length, one that allows comes first.  Null urls and such without ``://``
+    have an empty host and path, no rule and no class, and are allowed.  Links that name
+    no host are ignored.  Repeated rows get equal verdicts, an empty table gives an empty
+    result, and other columns are not read.
     """
     url, html = F.col(url_column), F.coalesce(html_column, F.lit(""))
-    link = lambda tag: F.regexp_extract(html, tag, 1)
+    link = lambda tag: address(resolved(F.regexp_extract(html, tag, 1), url))
     read = stored(pages.select(
         F.col(id_column).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"), address(url).alias("address"),
-        address(link(CANONICAL_TAG)).alias("canonical"), address(link(REFRESH_TAG)).alias("refresh")), "page-addresses")
-    fitting = F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"]))
-    best = F.array_max(fitting)
-    judged = stored(read.join(_host_rules(read.select("host"), rules), "host", "left").select(
-        "id", "host", "path", "address", best["rule"].alias("rule"), best["allows"].alias("allows")), "judged-pages")
-
-    links = (redirects.select(address(F.col("from_url")).alias("a"), address(F.col("to_url")).alias("b"))
-             .unionByName(read.select(F.col("address").alias("a"), F.explode(F.array("canonical", "refresh")).alias("b"))))
-    classes = connected_components(links).withColumnRenamed("node", "address")
-    decided = stored(judged.where("allows is not null").groupBy("address").agg(F.max("allows").alias("allows"))
-                     .join(classes, "address").groupBy("component").agg(F.max("allows").alias("class_allows")), "class-decisions")
-    aliases = stored(classes.join(decided, "component", "left"), "aliases")
+        link(CANONICAL_TAG).alias("canonical"), link(REFRESH_TAG).alias("refresh")), "page-addresses")
+    links = stored(redirects.select(address(F.col("from_url")).alias("a"), address(resolved(F.col("to_url"), F.col("from_url"))).alias("b"))
+                   .unionByName(read.select(F.col("address").alias("a"), F.explode(F.array("canonical", "refresh")).alias("b")))
+                   .where("a <> b").distinct(), "address-links")
+    addresses = read.select("address").union(links.select("a")).union(links.select("b"))
+    judged = stored(judge_addresses(addresses.where("address is not null").distinct(), rules), "judged-addresses")
+
+    classes = stored(connected_components(links).withColumnRenamed("node", "address"), "address-classes")
+    decided = classes.join(judged, "address").groupBy("component").agg(F.max("allows").alias("class_allows"))
+    verdicts = judged.join(classes.join(decided, "component", "left"), "address", "full_outer")
     allows = F.coalesce("allows", "class_allows", F.lit(True))
-    return judged.join(aliases, "address", "left").select(
+    return read.join(verdicts, "address", "left").select(
         F.col("id").alias(id_column), "host", "path", "rule", F.when(allows, "allow").otherwise("block").alias("verdict"),
         F.col("component").alias("class_id"))

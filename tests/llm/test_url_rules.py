@@ -1,7 +1,11 @@
+import random
+import re
+from urllib.parse import urljoin
+
 from pyspark.sql import functions as F
 
 from shopstream.llm import url_rules
-from shopstream.llm.components import connected_components
+from shopstream.operators.components import connected_components
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
@@ -44,6 +48,48 @@ def test_decisions_reach_aliases_and_allow_comes_first(spark):
     assert verdicts == ["block", "block", "block", "allow", "allow", "block", "block"]
 
 
+def test_uncrawled_and_relative_targets_count(spark):
+    canonical = lambda href: f'<link rel="canonical" href="{href}">'
+    pages = [("http://a.example/", None), ("http://b.example/x/y?q", canonical("//spam.net/x")), ("http://c.example/x/y", canonical("/page")),
+             ("http://d.example/x/y", canonical("../z")), ("http://e.example/x", canonical("?a=1&amp;b=2")), ("http://f.example/x", canonical("mailto:a@spam.net"))]
+    moves = [("http://a.example/", "http://spam.net/1"), ("http://c.example/page", "http://spam.net/2"), ("http://d.example/z", "http://spam.net/3"),
+             ("http://e.example/x?a=1&b=2", "http://spam.net/4")]
+    assert [v for *_, v in judge(spark, pages, moves)] == ["block"] * 5 + ["allow"]
+
+
+def test_resolved_links(spark):
+    page = "https://h.example/a/b/c?q#f"
+    # link: full URL, by the rules for relative references
+    cases = {link: urljoin(page, link) for link in ("d", "./d", "../d", "../../d", "../../../d", "/d/./e/../g", "?y", "#s", "d/", ".", "..", "//o.example/x", "http://o.example")}
+    frame = spark.createDataFrame([(link, page) for link in cases], "link string, page string")
+    got = {r[0]: r[1] for r in frame.select("link", url_rules.address(url_rules.resolved(F.col("link"), F.col("page")))).collect()}
+    plain = lambda url: url.split("://")[1].split("#")[0]
+    assert got == {link: plain(url) for link, url in cases.items()}
+
+
+def test_random_links_match_a_plain_search(spark):
+    pick = random.Random(9)
+    hosts = ["x.net", "a.example.net", "example.com", "m.example.com", "b.org", "c.example", "d.example", "e.example", "f.example"]
+    urls = [f"http://{h}{p}" for h in hosts for p in ("/", "/en/", "/de/1", "/fr/")]
+    pages, moves = [(u, None) for u in pick.sample(urls, 25)], [(pick.choice(urls), pick.choice(urls)) for _ in range(22)]
+
+    def ruled(url):
+        host, path = re.match("http://([^/]*)(.*)", url).groups()
+        fits = [(len(r), v == "allow", r) for r, v in RULES if f".{host}".endswith("." + r.split("/")[0]) and path.startswith(r[r.index("/"):])]
+        return max(fits, default=(0, None, None))[1:]
+
+    near = {u: {u} for u in urls}
+    for a, b in moves:
+        joined = near[a] | near[b]
+        near |= dict.fromkeys(joined, joined)
+    expected = []
+    for url, _ in pages:
+        own, others = ruled(url)[0], {ruled(u)[0] for u in near[url]} - {None}
+        expected.append("allow" if (own if own is not None else True in others or not others) else "block")
+    assert [v for *_, v in judge(spark, pages, moves)] == expected
+    assert {"allow", "block"} == set(expected)
+
+
 def test_components_of_long_chains_and_hubs(spark):
     chain = [(i, i + 1) for i in range(100, 200)] + [(7, i) for i in range(300, 400)] + [(5, 5), (None, 5), (399, 400)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}

@@ -87,15 +87,20 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     first slot that a source lacks a block for.  Without ``weights`` a source's
     weight is its number of rows to the power of 0.7, which favours small sources.
     A source that ``weights`` leave out comes after all others.  Rows without a source
-    are one more source; repeated rows and missing ids have places of their own.  The
+    are one more source; repeated rows and missing ids have places of their own.  A
+    column that is named like the result is replaced, and an empty table stays empty.  The
     driver holds one number for each source.
     """
+    docs = docs.drop(result_column)
     source = F.coalesce(F.col(source_column).cast("string"), F.lit(""))
-    rows = docs.select("*", F.struct(source.alias("source"), F.xxhash64(id_column).alias("order")).alias(result_column))
-    at = F.col(result_column)
+    # rows without an id are spread by what else they hold
+    plain = [c for c, kind in docs.dtypes if not any(part in kind for part in ("map<", "variant"))]
+    order = F.when(F.col(id_column).isNull(), F.xxhash64(*plain)).otherwise(F.xxhash64(id_column))
+    rows = docs.select(F.struct("*").alias("doc"), F.struct(source.alias("source"), order.alias("order")).alias("at"))
+    at = F.col("at")
     total = docs.count()
     parts = total // COUNTED_ROWS + 1
-    rows = rows.withColumn(result_column, at.withField("part", F.pmod(at["order"], F.lit(parts))))
+    rows = rows.withColumn("at", at.withField("part", F.pmod(at["order"], F.lit(parts))))
     counts = stored(rows.groupBy(at["source"].alias("source"), at["part"].alias("part")).agg(F.count(F.lit(1)).alias("n")), "source-counts")
     sizes = {r["source"]: r["n"] for r in counts.groupBy("source").agg(F.sum("n").alias("n")).collect()}
     if not sizes:
@@ -103,17 +108,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, id_col
     weights = {s: (weights.get(s, 0) if weights else n ** TEMPERATURE) for s, n in sizes.items()}
     weights = weights if sum(weights.values()) > 0 else dict.fromkeys(sizes, 1)
     blocks = {s: -(-n // block_rows) for s, n in sizes.items()}
-    plan = stored(scheduled_blocks(docs, weights, blocks), "block-slots").select(F.struct("*").alias("_plan"))
+    plan = stored(scheduled_blocks(docs, weights, blocks), "block-slots").select(F.struct("*").alias("planned"))
 
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = stored(counts.select("source", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin")), "source-begins")
-    begins = begins.select(F.struct("source", "part", "begin").alias("_begin"))
-    own = Window.partitionBy(at["source"], at["part"]).orderBy(at["order"], F.col(id_column))
-    rows = rows.withColumn(result_column, at.withField("number", F.row_number().over(own) - 1))
-    begin, planned = F.col("_begin"), F.col("_plan")
+    begins = begins.select(F.struct("source", "part", "begin").alias("first"))
+    own = Window.partitionBy(at["source"], at["part"]).orderBy(at["order"], F.col("doc")[id_column])
+    rows = rows.withColumn("at", at.withField("number", F.row_number().over(own) - 1))
+    begin, planned = F.col("first"), F.col("planned")
     rows = rows.join(begins, (begin["source"] == at["source"]) & (begin["part"] == at["part"]))
     number = begin["begin"] + at["number"]
     rows = rows.join(plan, (planned["source"] == at["source"]) & (planned["block"] == F.floor(number / block_rows)))
-    return rows.withColumn(result_column, F.struct(
+    return rows.select("doc.*", F.struct(
         planned["slot"].alias("slot"), (number % block_rows).cast("int").alias("place"),
-        planned["on_target"].alias("on_target"))).drop("_begin", "_plan")
+        planned["on_target"].alias("on_target")).alias(result_column))

@@ -29,7 +29,7 @@ SAMPLE_CLEAN = 3000
 SAMPLE_CHARACTERS = 20_000  # longer texts are left out of the sample
 PREFIX_BYTES = (None, 7, 6, 5, 4)
 SLOT_BITS = 18
-CHAIN_WORDS = 256  # longer texts are several chains
+CHAIN_WORDS = 256  # longer texts are computed in stretches, each knowing what its neighbours say
 STEPS = 30
 MIN_RATIO = 2.0  # toxic to clean texts with a feature
 CHANCE = 0.01  # of one feature looking toxic by accident
@@ -49,17 +49,48 @@ def token_slots(words: FlatWords) -> np.ndarray:
 
 @dataclass
 class Chains:
-    """The tokens of several texts as rows of at most ``CHAIN_WORDS``."""
+    """The tokens of several texts as rows of at most ``CHAIN_WORDS``; a long text has several rows."""
 
     row: np.ndarray
     column: np.ndarray
     length: np.ndarray
+    stretch: np.ndarray  # a row's number within its text
 
     @classmethod
     def of(cls, words: FlatWords) -> Chains:
         place = np.arange(len(words)) - words.first[words.text]
         row = np.cumsum(place % CHAIN_WORDS == 0) - 1
-        return cls(row, place % CHAIN_WORDS, np.bincount(row))
+        return cls(row, place % CHAIN_WORDS, np.bincount(row), place[place % CHAIN_WORDS == 0] // CHAIN_WORDS)
+
+
+def _carried(chains: Chains, odds: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What reaches each row from the rows before and after it in its text, as (state, row) weights.
+
+    A row acts on what comes in as a matrix of two states, the product of its tokens'
+    matrices, so rows are multiplied side by side and then passed on from row to row.
+    """
+    before, after = np.ones((2, len(chains.length))), np.ones((2, len(chains.length)))
+    later = np.flatnonzero(chains.stretch)
+    parts = np.union1d(later, later - 1)
+    if not len(parts):
+        return before, after
+    first = chains.stretch[parts] == 0
+    product = np.where(first, np.eye(2)[:, :, None], weights[:, :, None])  # (in, out, row)
+    for t in range(int(chains.length[parts].max())):
+        inside = chains.length[parts] > t
+        step = product if t == 0 else np.stack([product[:, 0] * weights[0, b] + product[:, 1] * weights[1, b] for b in (0, 1)], 1)
+        step = step * np.stack([np.ones(len(parts)), odds[t, parts]])
+        product = np.where(inside, step / step.sum((0, 1)), product)
+    at = np.zeros(len(chains.length), np.int64)
+    at[parts] = np.arange(len(parts))
+    by_stretch = np.split(later[np.argsort(chains.stretch[later], kind="stable")], np.cumsum(np.bincount(chains.stretch[later])[1:])[:-1])
+    for rows in by_stretch:
+        own = (before[:, None, rows - 1] * product[:, :, at[rows - 1]]).sum(0)
+        before[:, rows] = own / own.sum(0)
+    for rows in reversed(by_stretch):
+        own = (product[:, :, at[rows]] * after[None, :, rows]).sum(1)
+        after[:, rows - 1] = own / own.sum(0)
+    return before, after
 
 
 def marginals(chains: Chains, scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +104,10 @@ def marginals(chains: Chains, scores: np.ndarray, moves: np.ndarray) -> tuple[np
     odds[chains.column, chains.row] = np.exp(np.clip(scores, -30, 30))
     weights = np.exp(moves)
     ahead = np.empty((steps, 2, rows))
-    clean, toxic = np.ones(rows), odds[0] if steps else np.ones(rows)
+    before, last = _carried(chains, odds, weights)
+    begins = chains.stretch == 0
+    clean, toxic = (np.where(begins, 1, before[0] * weights[0, b] + before[1] * weights[1, b]) for b in (0, 1))
+    toxic = toxic * odds[0] if steps else toxic
     for t in range(steps):
         if t:
             clean, toxic = (clean * weights[0, 0] + toxic * weights[1, 0],
@@ -82,14 +116,14 @@ def marginals(chains: Chains, scores: np.ndarray, moves: np.ndarray) -> tuple[np
         clean, toxic = clean / total, toxic / total
         ahead[t] = clean, toxic
     result, expected = np.empty((steps, rows)), np.zeros((2, 2))
-    clean, toxic = np.ones(rows), np.ones(rows)
+    clean, toxic = last
     for t in range(steps - 1, -1, -1):
         if t < steps - 1:
             inside = chains.length > t + 1
             after = clean, toxic * odds[t + 1]
             pair = ahead[t][:, None] * weights[:, :, None] * np.stack(after)[None]
             expected += (pair * (inside / pair.sum((0, 1)))).sum(2)
-            clean, toxic = (np.where(inside, weights[a, 0] * after[0] + weights[a, 1] * after[1], 1) for a in (0, 1))
+            clean, toxic = (np.where(inside, weights[a, 0] * after[0] + weights[a, 1] * after[1], last[a]) for a in (0, 1))
             total = clean + toxic
             clean, toxic = clean / total, toxic / total
         both = ahead[t][1] * toxic

@@ -1,6 +1,7 @@
 from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.llm import mixing
 from tests.llm import rows
@@ -47,3 +48,16 @@ def test_odd_rows(spark):
     assert mixed.drop("mix").exceptAll(docs).count() == 0 and mixed.count() == docs.count()
     assert mixed.select("mix.slot", "mix.place").distinct().count() == docs.count()
     assert mixing.mix_sources(docs.limit(0)).collect() == []
+
+
+def test_columns_named_like_the_workings_stay(spark):
+    docs = rows.documents(spark).withColumns({c: F.lit("x") for c in ("mix", "_begin", "_plan", "doc", "at", "first", "planned")})
+    mixed = mixing.mix_sources(docs)
+    assert mixed.count() == docs.count() and set(mixed.columns) == set(docs.columns)
+    assert mixed.select("mix.slot", "_begin", "_plan", "doc", "at", "first", "planned").where("doc <> 'x' or _plan <> 'x'").isEmpty()
+
+
+def test_rows_without_an_id_are_spread(spark):
+    docs = spark.range(5000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a").alias("source"), F.concat(F.lit("text "), "id").alias("text"))
+    mixed = mixing.mix_sources(docs).select("mix.*")
+    assert mixed.distinct().count() == 5000

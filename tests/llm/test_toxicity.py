@@ -66,3 +66,12 @@ def test_long_texts_are_replaced_in_the_sample(spark, monkeypatch):
     assert sorted(toxicity.train(docs, labels(lambda i: i < 20), clean=8, toxic=8)) == [False] * 8 + [True] * 8
     with pytest.raises(ValueError):
         toxicity.train(docs, labels(lambda i: i % 2), clean=8, toxic=8)
+
+
+def test_long_texts_are_one_chain(monkeypatch):
+    pick = np.random.default_rng(4)
+    words = FlatWords([b" ".join([b"w"] * n) for n in (1000, 3, 256, 257, 0, 700)])
+    scores, moves = pick.normal(0, 2, len(words)), pick.normal(0, 3, (2, 2))
+    cut = toxicity.marginals(toxicity.Chains.of(words), scores, moves)[0]
+    monkeypatch.setattr(toxicity, "CHAIN_WORDS", 1 << 20)
+    assert np.allclose(cut, toxicity.marginals(toxicity.Chains.of(words), scores, moves)[0], atol=1e-9)

@@ -36,7 +36,8 @@ STRETCH_GROWTH = 4  # bytes dealt out for each byte of text, at most
 
 SLOT_BITS = 20
 SAMPLED_TEXTS = 2000
-COMMON_SHARE = 0.02
+SAMPLE_TASKS = 4
+COMMON_SHARE, LEAST_COMMON = 0.02, 10
 
 LEVEL = 3  # of compression
 DEALT = "dealt long, known boolean, runs binary, text binary"
@@ -216,7 +217,7 @@ def _dealer(length: int, groups: int, common: np.ndarray):
         for batch in batches:
             for text, ids, places, sizes in _stretches(batch, length):
                 hashes = anchor_hashes(text) >> np.uint64(1)
-                hashes |= common[(hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)] << np.uint64(63)
+                hashes |= common[(hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(63)
                 packed = hashes & ~position | np.arange(len(hashes), dtype=np.uint64)
                 least = least_in_window(packed, length - ANCHOR_BYTES + 1)
                 # the last places of a part have no string of full length
@@ -284,22 +285,20 @@ def common_anchors(texts: DataFrame, share: float) -> np.ndarray:
     """
     slots = 1 << SLOT_BITS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(slots, np.int64), 0
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(slots, np.int32), 0
         for batch in batches:
             for text in as_bytes(batch["text"]):
                 if len(text) >= ANCHOR_BYTES:
                     part = np.frombuffer(text[:PIECE_BYTES], np.uint8)
                     total[np.unique(anchor_hashes(part) >> np.uint64(1) & np.uint64(slots - 1)).astype(np.int64)] += 1
                 n += 1
-        often = np.flatnonzero(total > COMMON_SHARE * n / 4)
-        yield pa.record_batch({"slot": pa.array(np.append(often, -1)), "n": pa.array(np.append(total[often], n))})
+        yield pa.record_batch({"slot": pa.array(np.flatnonzero(total > max(COMMON_SHARE * n, LEAST_COMMON)))})
 
     sampled = texts.sample(share, 1) if share < 1 else texts
-    counted = sampled.select("text").mapInArrow(count, "slot long, n long")
-    found = {r["slot"]: r["n"] for r in counted.groupBy("slot").agg(F.sum("n").alias("n")).collect()}
-    marks, n = np.zeros(slots, np.uint64), found.pop(-1, 0)
-    marks[[s for s, times in found.items() if times > max(COMMON_SHARE * n, 10)]] = 1
+    found = sampled.select("text").repartition(SAMPLE_TASKS).mapInArrow(often, "slot long").distinct().toArrow()
+    marks = np.zeros(slots, np.uint8)
+    marks[found["slot"].to_numpy()] = 1
     return marks
 
 

@@ -312,11 +312,21 @@ def repeated_runs(texts: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
             .groupBy("dealt").applyInArrow(_group_settler(length), "id long, start long, size long"))
 
 
+def _text_packer():
+    """Compresses texts one by one, so that the join with their repeats moves less."""
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor(level=LEVEL)
+        return pa.array([packer.compress(t) for t in as_bytes(texts)], pa.binary())
+
+    return pack
+
+
 def _remover(length: int):
     @F.arrow_udf("struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
     def remove(texts: pa.Array, runs: pa.Array) -> pa.Array:
         sizes, removed, spans, kept = [], [], [], []
-        for text, own in zip(as_bytes(texts), runs):
+        for text, own in zip(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()), runs):
             sizes.append(len(text))
             change = np.zeros(len(text) + 1, np.int64)
             if own.is_valid:
@@ -348,5 +358,6 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES, id_column: str =
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
     found = (repeated_runs(rows.where("id is not null"), length)
              .groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("runs")))
-    judged = rows.join(found, "id", "left").withColumn("result", _remover(length)("text", "runs"))
+    packed = rows.select("id", _text_packer()("text").alias("text"))
+    judged = packed.join(found, "id", "left").withColumn("result", _remover(length)("text", "runs"))
     return judged.select(F.col("id").alias(id_column), "result.*")

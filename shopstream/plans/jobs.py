@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions import money_sum
-from shopstream.operators import (analytics, approx, audiences, audit, cleaning, dashboard, graph, marts, name_history,
-                                  models, recommendations, sessions)
+from shopstream.operators import (analytics, approx, attribution, audiences, audit, baskets, change_points, cleaning,
+                                  dashboard, graph, marts, models, name_history, recommendations, sessions)
 from shopstream.operators.quality import check_suite
 from shopstream.operators.staging import register_staging_views
 from shopstream.plans import refresh
@@ -551,6 +551,21 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.weekly_overlap(audiences.read_days(spark, path))
 
 
+def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of products that at least one daily basket in a thousand holds."""
+    return baskets.frequent_baskets(_layers(spark, data_dir).staging["stg_cart_events"])
+
+
+def revenue_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady daily revenue in each category."""
+    return change_points.revenue_change_points(_layers(spark, data_dir, share=("category",)).fct_orders)
+
+
+def journey_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share in bringing sessions to an order."""
+    return attribution.journey_attribution(_layers(spark, data_dir, share=("category",)).staging)
+
+
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the four dashboard tables, stored from the Gold marts."""
     lake = Lake(spark)

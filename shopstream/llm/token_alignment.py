@@ -37,7 +37,7 @@ FIRST_FILE, SECOND_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Strings parted by exactly one blank; other blanks stay inside them.
 STRINGS = re.compile(r"(?:^\s+)?\S+(?:(?! \S)\s+\S*)*")
 BLOCK_BYTES, BLOCK_TEXTS = 8 << 20, 1 << 13
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 PORTION = 1 << 16
 ID_BITS = 20
 ENTRY = np.dtype([("word", "u1"), ("plane", "u1"), ("bits", "<u8")])  # 64 documents of one plane

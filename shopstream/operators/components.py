@@ -22,6 +22,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either links to just one other or is only linked to."""
+    end = lambda name, links: F.struct(F.col(name).alias("node"), F.lit(links).alias("links"), F.lit(1 - links).alias("linked"))
+    nodes = edges.select(F.inline(F.array(end("a", 1), end("b", 0)))).groupBy("node").agg(F.sum("links").alias("links"), F.max("linked").alias("linked"))
+    return nodes.where("links > 1 or (links = 1 and linked = 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); component is the least node reachable.
 
@@ -35,9 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     stars = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "component-edges")
     while True:
-        several = stars.groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most")).where("least < most")
-        linked = stars.join(stars.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
-        if several.isEmpty() and linked.isEmpty():
+        if _are_stars(stars):
             roots = stars.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
         stars = stored(_small_star(_large_star(stars)), "component-stars")

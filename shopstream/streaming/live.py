@@ -11,6 +11,7 @@ new checkpoint over existing results loses or doubles anything.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from shopstream.operators.cleaning import clean_events
 from shopstream.operators.silver import route_all
 from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW, bronze_schema
 from shopstream.session import configure
-from shopstream.sources.daily_tables import read_days, upsert_days
+from shopstream.sources.daily_tables import DAY, read_days, upsert_days
 from shopstream.sources.tables import upsert_table
 
 
@@ -82,18 +83,20 @@ def run_hourly_event_counts(spark: SparkSession, bronze_path: str, result_path:
 def run_silver_stream(spark: SparkSession, bronze_path: str, events_path: str,
                       checkpoint: str, available_now: bool = True,
                       processing_time: str = "1 minute",
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None,
+                      follow: Callable[[DataFrame, list[_dt.date]], None] | None = None) -> StreamingQuery:
     """Upsert each micro-batch's cleaned events by event id into the table at ``events_path``.
 
     Only the days that hold an old or new copy of an event in the batch are written.  Of
     several copies the same one survives as in a scheduled refresh, whatever the order of
-    deliveries, so a batch that is applied twice changes nothing.
+    deliveries, so a batch that is applied twice changes nothing.  ``follow`` keeps derived
+    tables current, see ``upsert_days``; ``streaming.daily_views`` has some.
     """
     def survivors(stored: DataFrame, new: DataFrame) -> DataFrame:
         return clean_events(stored.unionByName(new))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_days(events_path, clean_events(batch), "event_id", "event_timestamp", survivors)
+        upsert_days(events_path, clean_events(batch), "event_id", "event_timestamp", survivors, follow)
 
     writer = (bronze_as_stream(spark, bronze_path, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(apply))
@@ -103,7 +106,7 @@ def run_silver_stream(spark: SparkSession, bronze_path: str, events_path: str,
 def read_live_silver(spark: SparkSession, events_path: str,
                      run_time: _dt.datetime | None = None) -> dict[str, DataFrame]:
     """The three Silver tables over all events streamed so far, equal to those of a scheduled refresh."""
-    return route_all(read_days(spark, events_path, "event_id", bronze_schema()), run_time)
+    return route_all(read_days(spark, events_path, bronze_schema()).drop(DAY), run_time)
 
 
 # Redelivery dropped on the stream ---------------------------------------------------------

@@ -1,6 +1,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from shopstream.sources.daily_tables import read_days, upsert_days
 
 SCHEMA = "id string, at timestamp, value int"
@@ -8,13 +10,13 @@ SCHEMA = "id string, at timestamp, value int"
 
 def files_by_day(spark, path):
     found = {}
-    for file in spark.read.parquet(path).inputFiles():
+    for file in read_days(spark, path, SCHEMA).inputFiles():
         found.setdefault(file.split("stored_day=")[1][:10], set()).add(file)
     return found
 
 
 def rows_of(spark, path):
-    return {r["id"]: (r["at"], r["value"]) for r in read_days(spark, path, "id").collect()}
+    return {r["id"]: (r["at"], r["value"]) for r in read_days(spark, path, SCHEMA).collect()}
 
 
 def test_updates_follow_a_dictionary_and_leave_other_days_alone(spark, workdir):
@@ -24,12 +26,12 @@ def test_updates_follow_a_dictionary_and_leave_other_days_alone(spark, workdir):
         days = range(10) if batch == 0 else [pick.randint(0, 9), pick.randint(0, 9)]
         rows = {f"k{pick.randint(0, 60)}": (start + dt.timedelta(days=pick.choice(days), hours=pick.randint(0, 23)), batch) for _ in range(40 if batch == 0 else 8)}
         before = files_by_day(spark, path) if batch else {}
-        touched = {str(at.date()) for at, _ in rows.values()} | {str(expected[k][0].date()) for k in rows if k in expected}
+        touched = {at.date() for at, _ in rows.values()} | {expected[k][0].date() for k in rows if k in expected}
         written = upsert_days(path, spark.createDataFrame([(k, *v) for k, v in rows.items()], SCHEMA), "id", "at")
         expected |= rows
         assert rows_of(spark, path) == expected and set(written) == touched
         after = files_by_day(spark, path)
-        assert all(after[d] == files for d, files in before.items() if d not in touched)
+        assert all(after[d] == files for d, files in before.items() if dt.date.fromisoformat(d) not in touched)
 
 
 def test_a_day_can_lose_all_its_rows(spark, workdir):
@@ -40,3 +42,21 @@ def test_a_day_can_lose_all_its_rows(spark, workdir):
         upsert_days(path, moved, "id", "at")
         assert rows_of(spark, path) == {"a": (late, 2), "b": (late, 1)}
     assert upsert_days(path, moved.limit(0), "id", "at") == []
+
+
+def test_a_failed_upsert_changes_nothing_and_can_be_repeated(spark, workdir):
+    path, early, late = f"{workdir}/table", dt.datetime(2025, 2, 3), dt.datetime(2025, 2, 5)
+    upsert_days(path, spark.createDataFrame([("a", early, 1), ("b", early, 1)], SCHEMA), "id", "at")
+    moved, seen = spark.createDataFrame([("a", late, 2)], SCHEMA), []
+
+    def fail_once(rows, days):
+        seen.append((sorted(r["id"] for r in rows.collect()), days))
+        if len(seen) == 1:
+            raise RuntimeError("lost")
+
+    with pytest.raises(RuntimeError):
+        upsert_days(path, moved, "id", "at", follow=fail_once)
+    assert rows_of(spark, path) == {"a": (early, 1), "b": (early, 1)}
+    upsert_days(path, moved, "id", "at", follow=fail_once)
+    assert rows_of(spark, path) == {"a": (late, 2), "b": (early, 1)}
+    assert seen[0] == seen[1] == (["a", "b"], [early.date(), late.date()])

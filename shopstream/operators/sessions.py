@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _events(staging: dict[str, DataFrame]) -> DataFrame:
+def staged_events(staging: dict[str, DataFrame]) -> DataFrame:
     return (staging["stg_page_views"].select("user_id", F.col("viewed_at").alias("ts"),
                                              F.lit("v").alias("kind"))
             .unionByName(staging["stg_cart_events"].select(
@@ -67,12 +67,46 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, bucket_seconds: int =
 
 def user_sessions(staging: dict[str, DataFrame], gap_seconds: int = 1800) -> DataFrame:
     """One row per session of each user across views, cart adds and orders."""
-    tagged = sessionize(_events(staging).where(F.col("ts").isNotNull()), gap_seconds)
-    return (tagged.groupBy("user_id", "session_start")
-            .agg(F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("n_events"),
-                 F.count_if(F.col("kind") == "v").alias("n_views"),
-                 F.count_if(F.col("kind") == "c").alias("n_cart_adds"),
-                 F.count_if(F.col("kind") == "o").alias("n_orders"))
-            .select("user_id", "session_start", "session_end", "n_events", "n_views",
-                    "n_cart_adds", "n_orders"))
+    tagged = sessionize(staged_events(staging).where(F.col("ts").isNotNull()), gap_seconds)
+    return (tagged.groupBy("user_id", "session_start").agg(F.max("ts").alias("session_end"), *_event_counts())
+            .select("user_id", "session_start", "session_end", *COUNTS))
+
+
+COUNTS = ["n_events", "n_views", "n_cart_adds", "n_orders"]
+
+
+def _event_counts():
+    return [F.count(F.lit(1)).alias("n_events"),
+            F.count_if(F.col("kind") == "v").alias("n_views"),
+            F.count_if(F.col("kind") == "c").alias("n_cart_adds"),
+            F.count_if(F.col("kind") == "o").alias("n_orders")]
+
+
+# Sessions kept as one part for each day -------------------------------------------------
+
+def session_parts(staging: dict[str, DataFrame], gap_seconds: int = 1800) -> DataFrame:
+    """The parts into which midnight cuts sessions, each from the events of its ``day`` alone."""
+    tagged = sessionize(staged_events(staging).where(F.col("ts").isNotNull()), gap_seconds)
+    return (tagged.groupBy("user_id", "session_start", F.to_date("ts").alias("day"))
+            .agg(F.min("ts").alias("part_start"), F.max("ts").alias("part_end"), *_event_counts())
+            .drop("session_start"))
+
+
+def join_parts(parts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Whole sessions from their parts, and whether each may still grow.
+
+    ``is_open`` is true while no more than the gap has passed since the session's end, by
+    the latest event time of any user.  A user has at most one part for each gap's length
+    of a day, so that even a user who never pauses makes a small group.
+    """
+    gap = gap_seconds * 1_000_000
+    latest = parts.agg(F.max(F.unix_micros("part_end"))).first()[0]
+    in_order = Window.partitionBy("user_id").orderBy("part_start")
+    pause = F.unix_micros("part_start") - F.unix_micros(F.lag("part_end").over(in_order))
+    numbered = (parts.withColumn("_begins", F.coalesce(pause > gap, F.lit(True)).cast("int"))
+                .withColumn("_session", F.sum("_begins").over(in_order)))
+    return (numbered.groupBy("user_id", "_session")
+            .agg(F.min("part_start").alias("session_start"), F.max("part_end").alias("session_end"),
+                 *[F.sum(c).alias(c) for c in COUNTS])
+            .withColumn("is_open", F.unix_micros("session_end") >= F.lit(latest) - gap)
+            .drop("_session"))

@@ -2,7 +2,8 @@
 
 The survivor of a repeated ``event_id`` is the copy with the latest broker
 time, then the highest partition, then the highest offset.  Copies with the
-same partition and offset are byte-identical, so the choice is deterministic.
+same partition and offset are byte-identical; of these the one ingested first
+stays, so the choice is deterministic.
 Deduplication follows the required-field filter and spans all event types.
 """
 
@@ -16,8 +17,8 @@ from shopstream.schemas import REQUIRED_FIELDS
 
 
 def survivor_order():
-    """Latest broker time first, then highest partition, then highest offset."""
-    return [F.col("kafka_timestamp").desc(), F.col("partition").desc(), F.col("offset").desc()]
+    """Latest broker time first, then highest partition and offset, then earliest ingest."""
+    return [F.col("kafka_timestamp").desc(), F.col("partition").desc(), F.col("offset").desc(), F.col("ingested_at")]
 
 
 def has_required_fields():

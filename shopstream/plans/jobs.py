@@ -529,6 +529,15 @@ def user_erasure(spark: SparkSession, data_dir: str, user_id: str | None = None)
     return erasure.counts
 
 
+def quarantine_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact, published although some order ids repeat; those orders wait in quarantine."""
+    lake = Lake(spark)
+    lake.load_bronze(data_dir, SHOP_MESSAGES)
+    lake.refresh_silver()
+    refresh.quarantine_refresh(spark, lake.silver, lake.gold, f"{lake.root}/quarantine")
+    return refresh.read_gold(spark, lake.gold)["fct_orders"]
+
+
 def product_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of each product's name, stored, then corrected after the late backlog."""
     lake = Lake(spark)

@@ -90,12 +90,32 @@ def gold_build(spark: SparkSession, silver_root: str, gold_root: str) -> DataFra
     Each mart is written completely as a new version before it replaces the
     previous one.  Returns each mart's row count after the build.
     """
-    staging = register_staging_views(spark, read_silver(spark, silver_root))
+    return _publish_marts(spark, register_staging_views(spark, read_silver(spark, silver_root)), gold_root)
+
+
+def _publish_marts(spark: SparkSession, staging: dict[str, DataFrame], gold_root: str) -> DataFrame:
     for name, df in gold_marts(staging).items():
         write_table(df, f"{gold_root}/{name}")
     return table_counts(read_gold(spark, gold_root))
 
 
+def quarantine_refresh(spark: SparkSession, silver_root: str, gold_root: str, quarantine: str) -> DataFrame:
+    """Rebuild Gold without the orders whose order id stands on more than one Silver order.
+
+    None of these is picked as the right one: all go, with all their columns, into the
+    table ``quarantine`` for review, and Silver keeps them.  The data checks run on what is
+    left, and a failure raises ``DataCheckError`` before Gold is touched.
+    """
+    silver = read_silver(spark, silver_root)
+    orders = silver["orders"]
+    repeated = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    write_table(orders.join(repeated, "order_id", "left_semi").select(*orders.columns), quarantine)
+    silver["orders"] = orders.join(read_table(spark, quarantine), "event_id", "left_anti").select(*orders.columns)
+    staging = staging_relations(silver)
+    assert_checks_pass(run_checks(staging))
+    return _publish_marts(spark, staging, gold_root)
+
+
 # Stored dashboard tables, each with the columns of its chart's labels and values.
 CHARTS = {
     "dash_total_revenue": ("order_date", "revenue"),
@@ -143,7 +163,7 @@ class Erasure(NamedTuple):
 
 
 def erase_user(spark: SparkSession, bronze_path: str, silver_root: str, gold_root: str, user_id: str) -> Erasure:
-    """Take all events of a user out of Bronze, Silver and Gold.
+    """Take all events of a user out of Bronze, its archive, Silver and Gold.
 
     Only Bronze files with rows of the user are written anew.  Silver loses the user's
     events; where another user's copy of such an event is left in Bronze, that copy takes
@@ -157,14 +177,18 @@ def erase_user(spark: SparkSession, bronze_path: str, silver_root: str, gold_roo
         return {"bronze": read_bronze(spark, bronze_path), **read_silver(spark, silver_root), **read_gold(spark, gold_root)}
 
     before = {row["table_name"]: row["n_rows"] for row in table_counts(stored()).collect()}
-    files = bronze_files.files_of_user(spark, bronze_path, user_id)
+    current = bronze_files.files_of_user(spark, bronze_files.data_files(spark, bronze_path), user_id)
+    archived = bronze_files.files_of_user(spark, bronze_files.archived_files(spark, bronze_path), user_id)
+    files = current + archived
     bronze_files.list_erased_user(spark, bronze_path, user_id)
     if files:
         held = bronze_files.read_files(spark, files)
         of_user = F.col("user_id").eqNullSafe(user_id)
         erased = held.where(of_user & F.col("event_id").isNotNull()).select("event_id").distinct()
-        bronze_files.replace_files(spark, bronze_path, files, held.where(~of_user))
-        copies = clean_events(read_bronze(spark, bronze_path).join(erased, "event_id", "left_semi").select(*held.columns))
+        others = [bronze_files.read_files(spark, part).where(~of_user) if part else None for part in (current, archived)]
+        bronze_files.replace_files(spark, bronze_path, files, held.limit(0) if others[0] is None else others[0], others[1])
+        delivered = read_bronze(spark, bronze_path).unionByName(bronze_files.read_archive(spark, bronze_path), allowMissingColumns=True)
+        copies = clean_events(delivered.join(erased, "event_id", "left_semi").select(*held.columns))
         batches = route_all(copies, _now())
         for name, table in read_silver(spark, silver_root).items():
             kept = table.join(erased, "event_id", "left_anti").select(*table.columns)

@@ -91,6 +91,12 @@ def superseded_versions(spark: SparkSession, table_path: str) -> list[str]:
     return [folder for folder in folders if folder != current]
 
 
+def next_version(spark: SparkSession, table_path: str) -> str:
+    """Folder name for a new version; names of failed writes are not used again."""
+    versions = _versions(spark, table_path)
+    return f"v{(versions[-1] + 1 if versions else 1):08d}"
+
+
 def table_exists(spark: SparkSession, table_path: str) -> bool:
     return current_version_path(spark, table_path) is not None
 
@@ -110,9 +116,7 @@ def write_table(df: DataFrame, table_path: str) -> str:
 
     The new version becomes current only once Spark has committed all of it.
     """
-    spark = df.sparkSession
-    versions = _versions(spark, table_path)
-    target = f"{table_path}/v{(versions[-1] + 1 if versions else 1):08d}"
+    target = f"{table_path}/{next_version(df.sparkSession, table_path)}"
     df.write.mode("errorifexists").parquet(target)
     return target
 

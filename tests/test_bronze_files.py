@@ -1,5 +1,7 @@
 """Bronze files replaced by merging and by erasing a user, beside a running ingest."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,27 @@ def test_erasure_leaves_what_a_refresh_without_the_user_makes(spark, sf001):
 def test_a_lake_removes_only_its_own_files(spark, workdir):
     with pytest.raises(ValueError, match="not part"):
         Lake(spark).remove_own([workdir])
+
+
+def test_archiving_keeps_every_row_once_and_silver_as_it_is(spark, streamed, sf001, workdir):
+    bronze, landing = streamed
+    silver, cutoff = f"{workdir}/silver", dt.datetime(2025, 2, 17)
+    everything = read_bronze(spark, bronze)
+    before = contents(everything)
+    expected_old = everything.where("kafka_timestamp < '2025-02-17'").count()
+    refresh.silver_refresh(spark, read_bronze(spark, bronze), silver)
+    rows = lambda: {n: contents(t.drop("processed_at")) for n, t in refresh.read_silver(spark, silver).items()}
+    stored = rows()
+    assert bronze_files.archive_before(spark, bronze, cutoff)
+    archive = bronze_files.read_archive(spark, bronze)
+    assert archive.count() == expected_old > 0
+    assert contents(archive.unionByName(read_bronze(spark, bronze))) == before
+    assert bronze_files.archive_before(spark, bronze, cutoff) == []
+    refresh.silver_refresh(spark, read_bronze(spark, bronze), silver)
+    assert rows() == stored
+    run_bronze_ingest(spark, landing, bronze)  # resumes, and has nothing to do
+    refresh.gold_build(spark, silver, f"{workdir}/gold")
+    user = archive.where("user_id is not null").groupBy("user_id").count().orderBy(F.desc("count")).first()["user_id"]
+    refresh.erase_user(spark, bronze, silver, f"{workdir}/gold", user)
+    left = bronze_files.read_files(spark, bronze_files.archived_files(spark, bronze))
+    assert left.count() == archive.where(~F.col("user_id").eqNullSafe(user)).count() < expected_old

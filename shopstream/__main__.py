@@ -8,6 +8,7 @@
     python -m shopstream checks --silver /lake/silver
     python -m shopstream ingest --source /landing/shop_events --bronze /lake/bronze
     python -m shopstream ingest --kafka broker:9092 --topic shop_events --bronze /lake/bronze
+    python -m shopstream follow --source /landing/shop_events --lake /lake
 """
 
 from __future__ import annotations
@@ -67,6 +68,11 @@ def main(argv: list[str] | None = None) -> None:
     ing.add_argument("--checkpoint", default=None)
     ing.add_argument("--once", action="store_true", help="process what is there, then stop")
 
+    fol = sub.add_parser("follow", help="carry messages from a landing folder through Bronze, Silver and Gold")
+    fol.add_argument("--source", required=True, help="landing folder or glob of message files")
+    fol.add_argument("--lake", required=True)
+    fol.add_argument("--once", action="store_true", help="process what is there, then stop")
+
     args = parser.parse_args(argv)
     spark = build_session("shopstream")
 
@@ -104,6 +110,11 @@ def main(argv: list[str] | None = None) -> None:
             assert_checks_pass(results)
         except DataCheckError as err:
             raise SystemExit(f"data checks failed: {err}") from err
+    elif args.command == "follow":
+        from shopstream.plans.continuous import run_continuous_refresh
+        run_continuous_refresh(spark, args.source, args.lake, available_now=args.once)
+        if not args.once:
+            spark.streams.awaitAnyTermination()
     else:
         from shopstream.sources.messages import kafka_stream
         from shopstream.streaming import ingest

@@ -136,3 +136,18 @@ def test_rows_a_run_leaves_alone_are_not_among_its_upserted_ones(spark, workdir)
     upserted = refresh.upserted_rows(spark, silver, RUN2)
     counts = {name: tuple(refresh.merge_metrics(before[name], upserted[name]).first()) for name in before}
     assert counts == {"page_views": (1, 0, 4, 5), "cart_events": (0, 0, 1, 1), "orders": (0, 0, 3, 4)}
+
+
+def test_orders_with_repeated_ids_wait_in_quarantine(spark, workdir):
+    silver, gold, quarantine = f"{workdir}/silver", f"{workdir}/gold", f"{workdir}/quarantine"
+    # made-up second order under an id that is taken
+    again = event("order_placed", "e30", "u3", "2024-01-04T08:00:00", "C", 1, 5.0, "o1", 5.0, "success")
+    refresh.silver_refresh(spark, parse_messages(messages_df(spark, [*GOLDEN, again])), silver)
+    stored = refresh.read_silver(spark, silver)["orders"]
+    for _ in range(2):
+        refresh.quarantine_refresh(spark, silver, gold, quarantine)
+        held = read_table(spark, quarantine)
+        assert held.columns == stored.columns and {r["event_id"] for r in held.collect()} == {"e5", "e30"}
+        assert {r["order_id"] for r in refresh.read_gold(spark, gold)["fct_orders"].collect()} == {"o2", "o3", "o4"}
+        assert {r["event_date"].day: r["total_orders"] for r in refresh.read_gold(spark, gold)["fct_conversion_funnel"].collect()} == {1: 0, 2: 2}
+    assert refresh.read_silver(spark, silver)["orders"].count() == 5

@@ -5,7 +5,8 @@ hash is the window's anchor (winnowing).  Equal windows have equal anchors, so
 documents that share a passage meet on its anchors.  Each anchor is extended to the
 left and right as far as the windows that chose it reach, and checked window by
 window against the other documents that meet there.  Overlapping matches join into
-maximal repeats when the words they cover are removed.
+maximal repeats when the words they cover are removed.  Of equal windows only those of
+the earliest document wait for others, so a passage in every document takes little memory.
 
 What is dealt out is one packed row for each piece of text and target partition: an
 anchor, its document and place, and five bytes for each window.  Before that, the
@@ -27,6 +28,7 @@ from shopstream.llm.words import FlatWords, as_bytes, mix, pieces, run_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
+HELD_WINDOWS = 1 << 21
 PACKED = "part int, known boolean, anchor binary, id binary, place binary, size binary, check_low binary, check_high binary"
 
 
@@ -108,41 +110,68 @@ def _packer(window: int, anchor_words: int, parts: int):
     return pack
 
 
+def _read(rows: pa.RecordBatch, column: str, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[column].to_pylist()), kind)
+
+
+def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Identity, document and place of each window in packed rows."""
+    size = _read(rows, "size", np.uint8).astype(np.int64)
+    run = np.repeat(np.arange(len(size)), size)
+    check = _read(rows, "check_low", np.uint32).astype(np.uint64) | (_read(rows, "check_high", np.uint8).astype(np.uint64) << np.uint64(32))
+    inner = np.arange(len(run)) - (np.cumsum(size) - size)[run]
+    return (_identity(_read(rows, "anchor", np.uint64)[run], check), _read(rows, "id", np.int64)[run],
+            _read(rows, "place", np.int32)[run] + inner.astype(np.int32))
+
+
+def split_repeats(same: np.ndarray, ids: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows have an equal one with a smaller id, and which must wait for others to compare with.
+
+    The latter are those with the least id so far, one for each place.
+    """
+    by = np.argsort(same)
+    heads = np.flatnonzero(np.diff(same[by], prepend=same[by[0]] ^ np.uint64(1)))
+    owners = ids[by]
+    later = owners > np.repeat(np.minimum.reduceat(owners, heads), np.diff(heads, append=len(by)))
+    least = by[~later]
+    _, once = np.unique(same[least] ^ mix(place[least].astype(np.uint64)), return_index=True)
+    return np.sort(by[later]), np.sort(least[once])
+
+
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, run) of windows that a smaller id has too; a run is its first word's place and its length."""
+    """(id, run) of windows that a smaller id has too; a run is its first word's place and its length.
+
+    A window is passed on as soon as an earlier document with it is known.  So what a task
+    holds grows with its different windows, not with the number of documents that share them.
+    """
 
     def ranges(ids, place, size):
         return pa.record_batch({"id": pa.array(ids), "run": pa.array((place.astype(np.int64) << 8) + size)})
 
-    read = lambda table, c, kind: np.frombuffer(b"".join(table[c].to_pylist()), kind)
-    held = []
+    def settled(windows):
+        same, ids, place = map(np.concatenate, zip(*windows))
+        found, waiting = split_repeats(same, ids, place)
+        own, at = ids[found], place[found]
+        # a run's length has eight bits
+        heads = np.flatnonzero((np.diff(own, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1) | (at % 128 == 0))
+        return ranges(own[heads], at[heads], np.diff(heads, append=len(found))), (same[waiting], ids[waiting], place[waiting])
+
+    held, n_held, n_settled = [], 0, 0
     for batch in batches:
         known = batch.filter(batch["known"])
         if known.num_rows:
-            yield ranges(read(known, "id", np.int64), read(known, "place", np.int32), read(known, "size", np.uint8))
-        rest = batch.filter(pc.invert(batch["known"]))
-        held.append([read(rest, c, kind) for c, kind in (
-            ("anchor", np.uint64), ("id", np.int64), ("place", np.int32), ("size", np.uint8),
-            ("check_low", np.uint32), ("check_high", np.uint8))])
-    if not held:
-        return
-    anchor, ids, place, size, low, high = map(np.concatenate, zip(*held))
-    del held
-    if not len(anchor):
-        return
-    run = np.repeat(np.arange(len(size)), size)
-    same = _identity(anchor[run], low.astype(np.uint64) | (high.astype(np.uint64) << np.uint64(32)))
-    del low, high
-    by = np.argsort(same)
-    heads = np.flatnonzero(np.diff(same[by], prepend=same[by[0]] ^ np.uint64(1)))
-    owners = ids[run[by]]
-    earliest = np.repeat(np.minimum.reduceat(owners, heads), np.diff(heads, append=len(by)))
-    found = np.sort(by[owners > earliest])
-    begins = np.concatenate([[0], np.cumsum(size.astype(np.int64))[:-1]])
-    head = _runs(found, run)
-    first = found[head]
-    yield ranges(ids[run[first]], place[run[first]] + (first - begins[run[first]]),
-                 np.diff(head, append=len(found)))
+            yield ranges(_read(known, "id", np.int64), _read(known, "place", np.int32), _read(known, "size", np.uint8))
+        windows = _unpacked(batch.filter(pc.invert(batch["known"])))
+        if len(windows[0]):
+            held.append(windows)
+            n_held += len(windows[0])
+        if n_held >= max(HELD_WINDOWS, 2 * n_settled):
+            found, waiting = settled(held)
+            held, n_held = [waiting], len(waiting[0])
+            n_settled = n_held
+            yield found
+    if n_held > n_settled:
+        yield settled(held)[0]
 
 
 def shared_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:

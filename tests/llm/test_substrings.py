@@ -1,6 +1,9 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from shopstream.llm import substrings
 from tests.llm import rows
 
@@ -52,3 +55,33 @@ def test_odd_rows(spark):
     [unnamed] = twice.where("doc_id is null").collect()
     assert unnamed["n_removed"] == 0
     assert substrings.remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_a_passage_in_every_document_waits_once():
+    same, place = np.arange(1, 101, dtype=np.uint64), np.arange(100, dtype=np.int32)
+    held, n_found = (same[:0], np.zeros(0, np.int64), place[:0]), 0
+    for first in range(5000, 0, -50):  # later documents come first
+        ids = np.repeat(np.arange(first, first + 50), 100)
+        windows = [np.concatenate(pair) for pair in zip(held, (np.tile(same, 50), ids, np.tile(place, 50)))]
+        found, waiting = substrings.split_repeats(*windows)
+        held = tuple(column[waiting] for column in windows)
+        n_found += len(found)
+        assert len(waiting) == 100 and set(held[1]) == {first}
+    assert n_found == 100 * 5000 - 100
+
+
+def test_windows_settled_in_steps_match_a_plain_search(monkeypatch):
+    monkeypatch.setattr(substrings, "HELD_WINDOWS", 50)
+    shared = [rows.prose(i, 30) for i in range(6)]
+    pick = random.Random(5)
+    texts = {i: " ".join(pick.choices(shared, k=3)) + " " + rows.prose(100 + i, 20) for i in range(60)}
+    order = pick.sample(sorted(texts), len(texts))
+    documents = [pa.record_batch({"id": pa.array([i], pa.int64()), "text": pa.array([texts[i].encode()])}) for i in order]
+    packed = substrings._packer(13, 5, 1)(iter(documents))
+    found = [(r["id"], r["run"]) for batch in substrings._matched(packed) for r in batch.to_pylist()]
+    words, first = {i: t.split() for i, t in texts.items()}, {}
+    for i in sorted(words):
+        for k in range(len(words[i]) - 12):
+            first.setdefault(tuple(words[i][k:k + 13]), i)
+    windows = {(i, tuple(words[i][k:k + 13])) for i, run in found for k in range(run >> 8, (run >> 8) + (run & 255))}
+    assert windows == {(i, w) for i in words for k in range(len(words[i]) - 12) if first[w := tuple(words[i][k:k + 13])] < i}

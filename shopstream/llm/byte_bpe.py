@@ -138,7 +138,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, id_column: str
     """(id, ids) for every row of ``docs``; ``ids`` is empty for null and empty texts.
 
     Special tokens' strings are ordinary text.  Repeated rows and missing ids stay
-    as they are; other columns are not read.
+    as they are, an empty table gives an empty result, and other columns are not read.
     """
     encode = encoder(read_vocabulary(vocabulary))
     return docs.select(F.col(id_column), encode(F.col(text_column)).alias("ids"))

@@ -95,7 +95,8 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``base_failed``: fewer than 50 words, or more than half of them in three-word
     windows that the text repeats.  ``kept``: neither that nor a rejected host.  Null
     and empty texts have no words and fail.  Documents without a host are judged as
-    documents of one host.  Other columns are not read.
+    documents of one host.  Repeated rows count once each for their host, missing ids
+    stay missing, an empty table gives an empty result, and other columns are not read.
     """
     measured = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
                            measures(F.col(text_column)).alias("m"))

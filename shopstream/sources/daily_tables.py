@@ -23,6 +23,7 @@ from shopstream.sources.tables import list_children, merge_by_key, read_table, t
 
 DAY = "stored_day"
 WRITE = "stored_write"
+BROADCAST_KEYS = 1 << 18
 
 Folders = dict[_dt.date, str]
 
@@ -38,16 +39,21 @@ def _read(spark: SparkSession, path: str, current: Folders, schema: StructType)
     columns = [field for field in schema.fields if field.name != DAY]
     schema = StructType(columns).add(WRITE, "string").add(DAY, "date")
     if not current:
-        return spark.createDataFrame([], schema).drop(WRITE)
+        return spark.createDataFrame([], schema).drop(WRITE).limit(0)  # the limit lets Spark drop joins with it
     folders = [f"{path}/rows/{WRITE}={write}/{DAY}={day}" for day, write in current.items()]
     return spark.read.schema(schema).option("basePath", f"{path}/rows").parquet(*folders).drop(WRITE)
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Rows shuffled so that few tasks hold rows of each day, and so write few files."""
+    return rows.hint("rebalance", DAY)
+
+
 def _write(rows: DataFrame, path: str) -> Folders:
     """Store rows by day in a folder of their own, not yet visible to readers."""
     write = f"w{uuid.uuid4().hex}"
     folder = f"{path}/rows/{WRITE}={write}"
-    rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(folder)
+    rows.write.partitionBy(DAY).parquet(folder)
     names = [name for name, _ in list_children(rows.sparkSession, folder) if name.startswith(f"{DAY}=")]
     return {_dt.date.fromisoformat(name.split("=")[1]): write for name in names}
 
@@ -62,11 +68,15 @@ def read_days(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return _read(spark, path, _current(spark, path), schema)
 
 
-def replace_days(path: str, rows: DataFrame, days: list[_dt.date]) -> None:
-    """Let ``rows``, which name their day as ``stored_day``, be all there is of ``days``."""
+def replace_days(path: str, rows: DataFrame, days: list[_dt.date], read_by_day: bool = False) -> None:
+    """Let ``rows``, which name their day as ``stored_day``, be all there is of ``days``.
+
+    ``read_by_day`` says that they come from a table stored by the same days without a
+    shuffle since.  Their tasks then hold few days each, and write them as they are.
+    """
     spark = rows.sparkSession
     kept = {day: write for day, write in _current(spark, path).items() if day not in days}
-    _publish(spark, path, kept | _write(rows, path))
+    _publish(spark, path, kept | _write(rows if read_by_day else _by_day(rows), path))
 
 
 def upsert_days(path: str, updates: DataFrame, key: str, time_column: str,
@@ -75,9 +85,11 @@ def upsert_days(path: str, updates: DataFrame, key: str, time_column: str,
     """Merge ``updates`` into the table by ``key`` and return the days that were written.
 
     These are the days of the updates and those that hold an old copy of one of their keys.
-    ``merge`` gets the stored rows of these days and the updates, and returns the rows to
-    keep; by default an update replaces the row with its key.  Finding old copies reads
-    the keys and days of the table, not its other columns.
+    ``merge`` gets the stored rows with a key of the updates, and the updates, and returns the
+    rows to keep; by default an update replaces the row with its key.  Finding old copies
+    reads the keys and days of the table, not its other columns, and all other rows of these
+    days are copied without a shuffle, unless very many have new copies.  ``updates`` is read
+    twice.
 
     ``follow`` keeps tables that are derived from this one.  It is called with all rows as
     they are about to stand and the days that change.  As the change is published only
@@ -85,16 +97,20 @@ def upsert_days(path: str, updates: DataFrame, key: str, time_column: str,
     """
     spark = updates.sparkSession
     merge = merge or (lambda old, new: merge_by_key(old, new, key))
-    updates = stored(updates, "day-upsert")
     current = _current(spark, path)
     table = _read(spark, path, current, updates.schema)
-    held = table.join(updates.select(key).distinct(), key, "left_semi").select(DAY)
-    days = updates.select(F.to_date(time_column).alias(DAY)).unionByName(held).distinct()
+    held = stored(table.join(updates.select(key).distinct(), key, "left_semi").select(key, DAY), "held-keys")
+    days = updates.select(F.to_date(time_column).alias(DAY)).unionByName(held.select(DAY)).distinct()
     touched = sorted(row[DAY] for row in days.collect())
     if not touched:
         return []
-    old = table.where(F.col(DAY).isin(touched)).drop(DAY)
-    written = _write(merge(old, updates).withColumn(DAY, F.to_date(time_column)), path)
+    old, keys = table.where(F.col(DAY).isin(touched)), held.select(key)
+    few = held.count() <= BROADCAST_KEYS
+    if few:
+        keys = F.broadcast(keys)
+    merged = merge(old.join(keys, key, "left_semi").select(*updates.columns), updates).withColumn(DAY, F.to_date(time_column))
+    kept = old.join(keys, key, "left_anti")
+    written = _write(kept.unionByName(_by_day(merged)) if few else _by_day(kept.unionByName(merged)), path)
     current = {day: write for day, write in current.items() if day not in touched} | written
     if follow:
         follow(_read(spark, path, current, updates.schema), touched)

@@ -60,3 +60,25 @@ def test_a_failed_upsert_changes_nothing_and_can_be_repeated(spark, workdir):
     upsert_days(path, moved, "id", "at", follow=fail_once)
     assert rows_of(spark, path) == {"a": (late, 2), "b": (early, 1)}
     assert seen[0] == seen[1] == (["a", "b"], [early.date(), late.date()])
+
+
+def test_only_rows_with_new_copies_are_merged(spark, workdir):
+    path, day = f"{workdir}/table", dt.datetime(2025, 2, 3)
+    upsert_days(path, spark.createDataFrame([(k, day, 1) for k in "abc"], SCHEMA), "id", "at")
+    seen = []
+
+    def merge(stored, new):
+        seen.extend(r["id"] for r in stored.collect())
+        return new
+
+    upsert_days(path, spark.createDataFrame([("b", day, 2), ("d", day, 2)], SCHEMA), "id", "at", merge)
+    assert seen == ["b"]
+    assert rows_of(spark, path) == {"a": (day, 1), "b": (day, 2), "c": (day, 1), "d": (day, 2)}
+
+
+def test_very_many_new_copies_are_merged_by_a_shuffle(spark, workdir, monkeypatch):
+    path, day = f"{workdir}/table", dt.datetime(2025, 2, 3)
+    monkeypatch.setattr("shopstream.sources.daily_tables.BROADCAST_KEYS", 1)
+    upsert_days(path, spark.createDataFrame([(k, day, 1) for k in "abc"], SCHEMA), "id", "at")
+    upsert_days(path, spark.createDataFrame([(k, day, 2) for k in "bcd"], SCHEMA), "id", "at")
+    assert rows_of(spark, path) == {"a": (day, 1), "b": (day, 2), "c": (day, 2), "d": (day, 2)}

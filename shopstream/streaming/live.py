@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.approx import distinct_estimate
-from shopstream.operators.cleaning import clean_events
+from shopstream.operators.cleaning import clean_events, filter_required_fields
 from shopstream.operators.silver import route_all
 from shopstream.schemas import ADD_TO_CART, ORDER_PLACED, PAGE_VIEW, bronze_schema
 from shopstream.session import configure
@@ -85,7 +85,7 @@ def run_silver_stream(spark: SparkSession, bronze_path: str, events_path: str,
                       processing_time: str = "1 minute",
                       max_files_per_trigger: int | None = None,
                       follow: Callable[[DataFrame, list[_dt.date]], None] | None = None) -> StreamingQuery:
-    """Upsert each micro-batch's cleaned events by event id into the table at ``events_path``.
+    """Upsert each micro-batch's valid events by event id into the table at ``events_path``.
 
     Only the days that hold an old or new copy of an event in the batch are written.  Of
     several copies the same one survives as in a scheduled refresh, whatever the order of
@@ -96,7 +96,7 @@ def run_silver_stream(spark: SparkSession, bronze_path: str, events_path: str,
         return clean_events(stored.unionByName(new))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_days(events_path, clean_events(batch), "event_id", "event_timestamp", survivors, follow)
+        upsert_days(events_path, filter_required_fields(batch), "event_id", "event_timestamp", survivors, follow)
 
     writer = (bronze_as_stream(spark, bronze_path, max_files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(apply))

@@ -4,11 +4,12 @@ All events below are made up for the tests.
 """
 
 import datetime as dt
+import json
 import random
 
 import pytest
 
-from shopstream.streaming import daily_views, ingest
+from shopstream.streaming import daily_views, ingest, live
 from tests.messages import event, messages_df
 
 START = dt.datetime(2025, 2, 3, 22, 0)
@@ -78,3 +79,21 @@ def test_views_equal_a_plain_count(spark, workdir, seed, cuts):
 def test_nothing_streamed_yet(spark, workdir):
     assert daily_views.read_live_sessions(spark, workdir).collect() == []
     assert daily_views.read_cart_answers(spark, workdir).collect() == []
+
+
+def test_copies_within_a_batch_are_compared_once(spark, workdir, monkeypatch):
+    """They reach the merge as they are, which picks the survivor together with the stored copy."""
+    rows = [payload("add_to_cart", "e1", "u1", START, "A"), payload("add_to_cart", "e1", "u1", START, "B"), "{broken"]
+    messages_df(spark, rows).write.parquet(f"{workdir}/landing")
+    ingest.run_bronze_ingest(spark, f"{workdir}/landing", f"{workdir}/bronze")
+    seen, upsert = [], live.upsert_days
+
+    def watched(path, updates, *settings):
+        seen.append(updates.count())
+        return upsert(path, updates, *settings)
+
+    monkeypatch.setattr(live, "upsert_days", watched)
+    daily_views.run_cart_answers(spark, f"{workdir}/bronze", f"{workdir}/carts")
+    assert seen == [2]
+    stored = daily_views.read_cart_answers(spark, f"{workdir}/carts").collect()
+    assert [r["product_id"] for r in stored] == [json.loads(rows[1])["product_id"]]

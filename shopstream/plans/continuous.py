@@ -70,7 +70,7 @@ def refresh_days(lake: str, events: DataFrame, days: list[_dt.date]) -> None:
         fresh = table.withColumn(DAY, F.to_date("event_timestamp"))
         differing = _differing_days(stored[name].where(on_days), fresh)
         if differing:
-            replace_days(f"{lake}/silver/{name}", fresh.where(F.col(DAY).isin(differing)), differing)
+            replace_days(f"{lake}/silver/{name}", fresh.where(F.col(DAY).isin(differing)), differing, read_by_day=True)
     stored = _read_silver_days(spark, lake)
     changed = gold_marts(staging_relations({name: table.where(on_days) for name, table in stored.items()}))
     for name, day in MARTS_BY_DAY.items():

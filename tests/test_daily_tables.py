@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from shopstream.sources.daily_tables import read_days, upsert_days
+from shopstream.sources.daily_tables import DAY, read_days, replace_days, upsert_days
 
 SCHEMA = "id string, at timestamp, value int"
 
@@ -82,3 +82,12 @@ def test_very_many_new_copies_are_merged_by_a_shuffle(spark, workdir, monkeypatc
     upsert_days(path, spark.createDataFrame([(k, day, 1) for k in "abc"], SCHEMA), "id", "at")
     upsert_days(path, spark.createDataFrame([(k, day, 2) for k in "bcd"], SCHEMA), "id", "at")
     assert rows_of(spark, path) == {"a": (day, 1), "b": (day, 2), "c": (day, 2), "d": (day, 2)}
+
+
+def test_rows_read_by_day_are_stored_as_they_are(spark, workdir):
+    days = [dt.datetime(2025, 2, d) for d in (3, 4, 5)]
+    upsert_days(f"{workdir}/table", spark.createDataFrame([(f"k{i}", days[i % 3], i) for i in range(30)], SCHEMA), "id", "at")
+    rows = read_days(spark, f"{workdir}/table", SCHEMA).where("value < 20")
+    replace_days(f"{workdir}/copy", rows, [d.date() for d in days], read_by_day=True)
+    assert rows_of(spark, f"{workdir}/copy") == {f"k{i}": (days[i % 3], i) for i in range(20)}
+    assert DAY in rows.columns and all(len(files) == 1 for files in files_by_day(spark, f"{workdir}/copy").values())

@@ -151,3 +151,14 @@ def test_orders_with_repeated_ids_wait_in_quarantine(spark, workdir):
         assert {r["order_id"] for r in refresh.read_gold(spark, gold)["fct_orders"].collect()} == {"o2", "o3", "o4"}
         assert {r["event_date"].day: r["total_orders"] for r in refresh.read_gold(spark, gold)["fct_conversion_funnel"].collect()} == {1: 0, 2: 2}
     assert refresh.read_silver(spark, silver)["orders"].count() == 5
+
+
+def test_erasure_needs_no_bronze_copy_of_each_event(spark, workdir):
+    bronze, silver, gold = _lake(workdir)
+    views = [event("page_view", f"e{i}", user, "2024-01-01T10:00:00", "A") for i, user in enumerate(["u1", "u1", "u2"])]
+    _append(spark, f"{workdir}/all", views, 0)
+    refresh.silver_refresh(spark, spark.read.parquet(f"{workdir}/all"), silver, RUN1)
+    refresh.gold_build(spark, silver, gold)
+    _append(spark, bronze, views[1:], 1)  # the first message is no longer kept
+    refresh.erase_user(spark, bronze, silver, gold, "u1")
+    assert [r["event_id"] for r in refresh.read_silver(spark, silver)["page_views"].collect()] == ["e2"]

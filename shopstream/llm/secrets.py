@@ -38,7 +38,7 @@ IDENTIFIERS = (b"password secret token api_key apikey private_key access_key cli
                b"function request response connection database application development production "
                b"ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz 0123456789 ")
 CONTEXT_CHARACTERS = 1000
-SAMPLED_TEXTS, LEARNT_IDENTIFIERS = 2000, 2000
+LEARNT_IDENTIFIERS = 2000
 
 # Words as they are written in names: single or joined capitalised words, capitals alone, short numbers.
 WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,})+|[A-Z]{2,}|[a-z]|[0-9]{1,4}")
@@ -55,14 +55,13 @@ def reads_as_words(candidate: str) -> bool:
 
 
 def common_identifiers(docs: DataFrame, text_column: str = "text") -> bytes:
-    """Names that several of some ``SAMPLED_TEXTS`` texts of the corpus hold, the most common last.
+    """Names that more than two texts of the whole corpus hold, the most common last.
 
     They prime the compression.  At most ``LEARNT_IDENTIFIERS`` are taken, and only such as
     read as words, so a key with many copies doesn't become one of them.
     """
-    share = min(1.0, SAMPLED_TEXTS / max(1, docs.count()))
     names = F.array_distinct(F.regexp_extract_all(text_column, F.lit(r"\b[A-Za-z][A-Za-z0-9_]{7,40}\b"), F.lit(0)))
-    counted = (docs.sample(share, 1).select(F.explode(names).alias("name")).groupBy("name").count().where("count > 2")
+    counted = (docs.select(F.explode(names).alias("name")).groupBy("name").count().where("count > 2")
                .orderBy(F.desc("count"), "name").limit(LEARNT_IDENTIFIERS).collect())
     return " ".join(row["name"] for row in reversed(counted) if reads_as_words(row["name"])).encode() + b" " + IDENTIFIERS
 

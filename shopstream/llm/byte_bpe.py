@@ -100,9 +100,11 @@ def encoder(tokens: list[bytes], pattern: str = SPLIT_PATTERN):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encode_text = _encoder(model, pattern).encode
-        ids = [encode_text(text or "") for text in texts.to_pylist()]
-        edges = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-        return pa.ListArray.from_arrays(edges, np.frombuffer(b"".join(ids), np.int32))
+        ids, edges = bytearray(), [0]
+        for text in texts:  # one by one, so that a batch stands in memory only once
+            ids += encode_text(text.as_py() or "")
+            edges.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(np.array(edges, np.int32), np.frombuffer(ids, np.int32))
 
     return encode.asNondeterministic()
 

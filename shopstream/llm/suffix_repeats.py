@@ -1,17 +1,19 @@
 """Removal of byte strings that stand earlier in the corpus, by longest previous factors.
 
 A text's longest previous factor at a place is the longest string that starts there and
-also starts somewhere before.  It is read off the suffix array: among the suffixes in
-order, the nearest ones on either side that start earlier share the most with it.  Here
-suffixes are sorted by as many bytes as a match must have, and equal ones by place.  So
-when such a match exists, the earlier place stands right before in that order, and the
-next smaller place can't share as much.
-
-Suffixes are sorted where they can match.  Every string of ``length`` bytes has an anchor,
-the run of ``ANCHOR_BYTES`` in it with the least hash, and equal strings have equal
-anchors.  Each task first settles the repeats within a piece of its texts, so that copies
-which many documents share leave it once.  What remains is dealt out by anchor, as
-stretches of text, and each group of anchors is settled in the same way.
+also starts somewhere before.  It is read off the order of suffixes: those that share the
+most with one another stand side by side there, and the earliest of them has the factor
+that the others repeat.
+
+Few suffixes need sorting.  Every string of ``length`` bytes has an anchor, the run of
+``ANCHOR_BYTES`` in it with the least hash, and equal strings have equal anchors at the
+same distance.  Neighbouring starts mostly have one anchor, so a run of them is sorted
+once: by the text from its anchor on, and by the text before it, read backwards.  What
+neighbours in both orders share tells which strings around their anchors are equal.
+
+Each task first settles the repeats within a piece of its texts, so that copies which many
+documents share leave it once.  What remains is dealt out by anchor, as stretches of text,
+and each group of anchors is settled in the same way.
 """
 
 from __future__ import annotations
@@ -41,59 +43,50 @@ COMMON_SHARE, LEAST_COMMON = 0.02, 10
 
 LEVEL = 3  # of compression
 DEALT = "dealt long, known boolean, runs binary, text binary"
-RUN = (np.uint32, np.int64, np.int64, np.uint8)  # part of the anchor, id, first place and number of starts
-
-
-def suffix_order(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """``starts`` sorted by the ``length`` bytes from there, then by place; and where a new string begins.
-
-    Suffixes are ranked by a few bytes first, and the ranks of two halves give those of
-    twice as many bytes.
-    """
-    n = len(text)
-    bits = (n + 1).bit_length()
-
-    def ranked(key: np.ndarray, at: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        if key_bits + bits <= 64:  # sorting whole values is far faster than sorting places by value
-            packed = np.sort(key << np.uint64(bits) | at.astype(np.uint64))
-            order, key = (packed & np.uint64((1 << bits) - 1)).astype(np.int64), packed >> np.uint64(bits)
-        else:
-            by = np.argsort(key, kind="stable")
-            order, key = at[by], key[by]
-        return order, np.diff(key, prepend=key[:1] ^ np.uint64(1)) != 0
-
-    used = np.bincount(text, minlength=256) > 0
-    codes, code_bits = np.cumsum(used).astype(np.uint64)[text], int(used.sum()).bit_length()
-    done = max(1, min((64 - bits) // code_bits, length))
-    key = np.zeros(n, np.uint64)
-    for k in range(done):
-        key <<= np.uint64(code_bits)
-        key[:n - k] |= codes[k:]
-    everywhere = np.arange(n)
-    at = everywhere if done < length else starts
-    order, new = ranked(key[at], at, done * code_bits)
-    while done < length:
-        rank = np.zeros(n + length, np.uint64)
-        rank[order] = np.cumsum(new)
-        step = min(done, length - done)
-        at = everywhere if done + step < length else starts  # the last ranks are needed there alone
-        order, new = ranked(rank[at] << np.uint64(bits) | rank[at + step], at, 2 * bits)
-        done += step
-    return order, new
-
-
-def repeats(text: np.ndarray, starts: np.ndarray, documents: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """Which of ``starts`` (ascending) have a previous factor of ``length`` bytes or more.
-
-    ``text`` holds its documents in order.  ``documents`` and ``places`` say where in the
-    corpus each start lies; a place that is given twice isn't earlier than itself.
+RUN = (np.uint8, np.int64, np.int64, np.uint8)  # bytes up to the anchor, id, first place and number of starts
+
+
+def suffix_order(text: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each place of ``at`` by the ``length`` bytes from there, and how many of these each rank shares with the one before."""
+    padded = np.concatenate([text, np.zeros(length, np.uint8)])
+    suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, length)[at])
+    order = np.argsort(suffixes.view(f"S{length}")[:, 0])
+    suffixes = suffixes[order]
+    differ = suffixes[1:] != suffixes[:-1]
+    shared = np.zeros(len(at), np.int64)
+    shared[1:] = np.where(differ.any(1), differ.argmax(1), length)
+    rank = np.empty(len(at), np.int64)
+    rank[order] = np.arange(len(at))
+    return rank, shared
+
+
+def repeats(text: np.ndarray, starts: np.ndarray, documents: np.ndarray, places: np.ndarray, length: int,
+            sizes: np.ndarray | int = 1, ahead: np.ndarray | int = 0) -> np.ndarray:
+    """Which starts have a previous factor of ``length`` bytes or more.
+
+    Each of ``starts`` begins a run of ``sizes`` starts, and the result has all of them, run
+    after run.  ``ahead`` is how far the run's anchor lies behind its first start; strings
+    are only compared if they have their anchors at the same place.  ``documents`` and
+    ``places`` say where in the corpus each run begins; a place that is given twice isn't
+    earlier than itself.
     """
-    found = np.zeros(len(starts), bool)
-    if len(starts):
-        order, new = suffix_order(text, starts, length)
-        at = np.searchsorted(starts, order)
-        first = at[np.flatnonzero(new)][np.cumsum(new) - 1]
-        found[at] = (documents[at] != documents[first]) | (places[at] != places[first])
+    sizes, ahead = (np.broadcast_to(np.asarray(v, np.int64), len(starts)) for v in (sizes, ahead))
+    found = np.zeros(sizes.sum(), bool)
+    if not len(starts):
+        return found
+    places, last = places + ahead, np.cumsum(sizes) - sizes + ahead
+    order = np.lexsort((places, documents))
+    documents, places, sizes, ahead, last, anchors = (v[order] for v in (documents, places, sizes, ahead, last, starts + ahead))
+    most = int(ahead.max())
+    after, shared_after = suffix_order(text, anchors, length)
+    before, shared_before = suffix_order(text[::-1], len(text) - anchors, max(1, most))
+    for n in range(most + 1):  # the starts that lie n bytes before their anchors
+        own = np.flatnonzero((ahead >= n) & (ahead - n < sizes))
+        string = np.cumsum(shared_before < n)[before[own]] * (len(order) + 1) + np.cumsum(shared_after < length - n)[after[own]]
+        by = np.argsort(string, kind="stable")
+        own, new = own[by], np.diff(string[by], prepend=-1) != 0
+        first = own[new][np.cumsum(new) - 1]
+        found[last[own] - n] = (documents[own] != documents[first]) | (places[own] != places[first])
     return found
 
 
@@ -109,6 +102,14 @@ def anchor_hashes(text: np.ndarray) -> np.ndarray:
     return mix(total[:max(0, len(text) - ANCHOR_BYTES + 1)])
 
 
+def anchors_at(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the ``ANCHOR_BYTES`` from some places of ``text``."""
+    if not len(at):
+        return np.zeros(0, np.uint64)
+    halves = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, ANCHOR_BYTES)[at]).view(np.uint64)
+    return mix(mix(halves[:, 0]) + halves[:, 1])
+
+
 def least_in_window(values: np.ndarray, window: int) -> np.ndarray:
     """The least of each ``window`` consecutive values."""
     size = 1
@@ -131,35 +132,24 @@ def _run_heads(*values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def _settle(text, starts, anchors, anchor_at, documents, places, length):
-    """``repeats`` for the starts whose anchor stands in several places; the others have none."""
-    found = np.zeros(len(starts), bool)
-    heads = _run_heads(anchor_at)
-    order = np.argsort(anchors[heads])
-    value = anchors[heads][order]
-    same = np.zeros(len(value) + 1, bool)
-    same[1:-1] = value[1:] == value[:-1]
-    shared = np.zeros(len(heads), bool)
-    shared[order] = same[1:] | same[:-1]
-    able = np.flatnonzero(np.repeat(shared, np.diff(heads, append=len(starts))))
-    if len(able):
-        change = np.zeros(len(text) + 1, np.int64)
-        np.add.at(change, starts[able], 1)
-        np.add.at(change, starts[able] + length, -1)
-        covered = np.cumsum(change[:-1]) > 0
-        moved = np.cumsum(covered) - 1
-        found[able] = repeats(text[covered], moved[starts[able]], documents[able], places[able], length)
-    return found
+def _several(values: np.ndarray) -> np.ndarray:
+    """Which values come more than once."""
+    order = np.argsort(values)
+    same = np.zeros(len(values) + 1, bool)
+    same[1:-1] = values[order[1:]] == values[order[:-1]]
+    several = np.empty(len(values), bool)
+    several[order] = same[1:] | same[:-1]
+    return several
 
 
 def _stretches(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Pieces of the batch's texts by id: joined bytes, and id, place and size of each part; long texts are cut with an overlap."""
     ids = batch["id"].to_numpy()
-    held, size = [], 0
-    texts = as_bytes(batch["text"])
+    texts, held, size = batch["text"], [], 0
     for k in np.argsort(ids, kind="stable").tolist():
-        for place in range(0, max(0, len(texts[k]) - length) + 1, PIECE_BYTES - length):
-            part = texts[k][place:place + PIECE_BYTES - 1]
+        text = texts[k].as_py() or b""
+        for place in range(0, max(0, len(text) - length) + 1, PIECE_BYTES - length):
+            part = text[place:place + PIECE_BYTES - 1]
             if len(part) < length:
                 continue
             if size + len(part) > PIECE_BYTES:
@@ -179,9 +169,9 @@ def _joined(held: list):
 
 def packed_runs(*columns: np.ndarray) -> bytes:
     """The columns of ``RUN`` one after the other; ids and places as steps, which compress well."""
-    anchors, ids, places, sizes = columns
+    ahead, ids, places, sizes = columns
     return b"".join(np.ascontiguousarray(c.astype(kind)).tobytes()
-                    for c, kind in zip((anchors, np.diff(ids, prepend=0), np.diff(places, prepend=0), sizes), RUN))
+                    for c, kind in zip((ahead, np.diff(ids, prepend=0), np.diff(places, prepend=0), sizes), RUN))
 
 
 def unpacked_runs(packed: bytes) -> list[np.ndarray]:
@@ -189,26 +179,27 @@ def unpacked_runs(packed: bytes) -> list[np.ndarray]:
     for kind in RUN:
         columns.append(np.frombuffer(packed, kind, n, at))
         at += columns[-1].nbytes
-    anchors, ids, places, sizes = columns
-    return [anchors, np.cumsum(ids), np.cumsum(places), sizes.astype(np.int64)]
+    ahead, ids, places, sizes = columns
+    return [ahead.astype(np.int64), np.cumsum(ids), np.cumsum(places), sizes.astype(np.int64)]
 
 
 def _dealer(length: int, groups: int, common: np.ndarray):
     """Settles repeats within pieces and deals out the rest by anchor."""
     position = np.uint64((1 << PIECE_BITS) - 1)
 
-    def rows(dealt, known, heads, sizes, anchors, ids, places, starts, text):
+    def rows(dealt, known, heads, sizes, anchor_at, ids, places, starts, text):
         """One row for each value of ``dealt``, which is given for each run of starts."""
         order = np.argsort(dealt, kind="stable")
         edges = np.append(_run_heads(dealt[order]), len(order))
         at, n = heads[order], sizes[order]
+        ahead = anchor_at[at] - starts[at]
         packer = zstandard.ZstdCompressor(level=LEVEL)
         joined, ends = b"", np.zeros(len(order), np.int64)
         if not known:
             ends = np.cumsum(n + length - 1)
             joined = text[_spread(starts[at], n + length - 1)].tobytes()
         cuts = np.append(0, ends)[edges].tolist()
-        runs = [packer.compress(packed_runs(anchors[at[a:b]], ids[at[a:b]], places[at[a:b]], n[a:b])) for a, b in zip(edges, edges[1:])]
+        runs = [packer.compress(packed_runs(ahead[a:b], ids[at[a:b]], places[at[a:b]], n[a:b])) for a, b in zip(edges, edges[1:])]
         return pa.record_batch({"dealt": dealt[order][edges[:-1]].astype(np.int64), "known": pa.array(np.full(len(runs), known)),
                                 "runs": pa.array(runs, pa.binary()),
                                 "text": pa.array([packer.compress(joined[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
@@ -218,21 +209,27 @@ def _dealer(length: int, groups: int, common: np.ndarray):
             for text, ids, places, sizes in _stretches(batch, length):
                 hashes = anchor_hashes(text) >> np.uint64(1)
                 hashes |= common[(hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(63)
-                packed = hashes & ~position | np.arange(len(hashes), dtype=np.uint64)
-                least = least_in_window(packed, length - ANCHOR_BYTES + 1)
+                hashes = hashes & ~position | np.arange(len(hashes), dtype=np.uint64)
+                least = least_in_window(hashes, length - ANCHOR_BYTES + 1)
                 # the last places of a part have no string of full length
                 starts = _spread(np.cumsum(sizes) - sizes, sizes - length + 1)
                 owner = np.repeat(np.arange(len(ids)), sizes - length + 1)
                 documents, place = ids[owner], starts - (np.cumsum(sizes) - sizes)[owner] + places[owner]
-                anchor, anchor_at = least[starts] >> np.uint64(PIECE_BITS), least[starts] & position
-                settled = _settle(text, starts, anchor, anchor_at, documents, place, length)
+                anchor, anchor_at = least[starts] >> np.uint64(PIECE_BITS), (least[starts] & position).astype(np.int64)
+                heads = _run_heads(anchor_at)
+                run = np.diff(heads, append=len(starts))
+                several = _several(anchor[heads])
+                heads, run = heads[several], run[several]
+                settled = np.zeros(len(starts), bool)
+                settled[_spread(heads, run)] = repeats(text, starts[heads], documents[heads], place[heads], length,
+                                                        run, anchor_at[heads] - starts[heads])
                 for known in (False, True):
                     own = np.flatnonzero(settled == known)
                     if len(own):
                         heads = _run_heads(anchor_at[own], own - np.arange(len(own)), owner[own])
                         run = np.diff(heads, append=len(own))
                         by = documents.astype(np.uint64) if known else anchor  # settled ones only pass through
-                        yield rows(mix(by[own[heads]]) % np.uint64(groups), known, own[heads], run, anchor, documents, place, starts, text)
+                        yield rows(mix(by[own[heads]]) % np.uint64(groups), known, own[heads], run, anchor_at, documents, place, starts, text)
 
     return deal
 
@@ -247,29 +244,26 @@ def _group_settler(length: int):
         """(id, start, size) of all runs of repeated starts, also of those that were known before."""
         out = [read(group.filter(group["known"]))[1:]]
         rest = group.filter(pc.invert(group["known"]))
-        anchors, ids, starts, sizes = read(rest)
+        ahead, ids, starts, sizes = read(rest)
         text = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, rest["text"].to_pylist())), np.uint8)
         begins = np.cumsum(sizes + length - 1) - (sizes + length - 1)
-        order = np.argsort(anchors, kind="stable")
-        heads = _run_heads(anchors[order])
-        several = np.repeat(np.diff(heads, append=len(order)) > 1, np.diff(heads, append=len(order)))
-        order, total = order[several], 0
-        ends = np.cumsum(sizes[order] + length - 1)
+        anchors = anchors_at(text, begins + ahead)
+        order = np.flatnonzero(_several(anchors))
+        order = order[np.argsort(anchors[order], kind="stable")]
+        ends, total, begin = np.cumsum(sizes[order] + length - 1), 0, 0
         last = np.append(_run_heads(anchors[order])[1:], len(order)) if len(order) else []
-        begin = 0
         for k, end in enumerate(last):  # anchors together, as many as fit a piece
             if k + 1 == len(last) or ends[last[k + 1] - 1] - total > PIECE_BYTES:
                 part = order[begin:end]
-                part = part[np.lexsort((starts[part], ids[part]))]
                 begin, total = end, ends[end - 1]
                 n = sizes[part]
                 own = text[_spread(begins[part], n + length - 1)]
-                at = _spread(np.cumsum(n + length - 1) - (n + length - 1), n)
-                documents, places = np.repeat(ids[part], n), _spread(starts[part], n)
-                found = np.flatnonzero(repeats(own, at, documents, places, length))
+                heads = np.cumsum(n + length - 1) - (n + length - 1)
+                found = np.flatnonzero(repeats(own, heads, ids[part], starts[part], length, n, ahead[part]))
                 if len(found):
-                    run = _run_heads(found - np.arange(len(found)), np.repeat(np.arange(len(part)), n)[found])
-                    out.append((documents[found[run]], places[found[run]], np.diff(run, append=len(found))))
+                    owner, places = np.repeat(np.arange(len(part)), n)[found], _spread(starts[part], n)[found]
+                    run = _run_heads(found - np.arange(len(found)), owner)
+                    out.append((ids[part][owner[run]], places[run], np.diff(run, append=len(found))))
         ids, starts, sizes = (np.concatenate(c) for c in zip(*out))
         return pa.table({"id": ids, "start": starts, "size": sizes})
 

@@ -37,6 +37,16 @@ def test_repeats_are_the_previous_factors_of_a_length(text, length):
     assert found.tolist() == [text.find(text[k:k + length]) < k for k in starts]
 
 
+def test_a_run_of_starts_is_sorted_once(monkeypatch):
+    order, places = suffix_repeats.suffix_order, []
+    monkeypatch.setattr(suffix_repeats, "suffix_order", lambda text, at, length: places.append(len(at)) or order(text, at, length))
+    passage = rows.prose(5, 500).encode()
+    deal = suffix_repeats._dealer(100, 4, np.zeros(1 << suffix_repeats.SLOT_BITS, np.uint8))
+    dealt = pa.Table.from_batches(deal(iter([pa.record_batch({"id": [1, 2], "text": [passage, passage]})])))
+    assert set(dealt["known"].to_pylist()) == {False, True}
+    assert 0 < sum(places) < len(passage) / 5
+
+
 def test_odd_texts_match_a_plain_search(spark):
     texts = [t if t is None or len(t) < 200_000 else t[:200_000] for t in rows.odd_texts()]
     assert removed(rows.documents(spark, texts)) == plain_removal(dict(enumerate(texts)))
